@@ -118,3 +118,35 @@ def decimal_places(c: Column, max_places: int = 22) -> Column:
     checks = [F.when(F.rint(c * F.lit(10.0 ** k)) / F.lit(10.0 ** k) == c, F.lit(k))
               for k in range(1, max_places + 1)]
     return F.coalesce(*checks, F.lit(max_places + 1)).cast("int")
+
+
+def shortest_text(c: Column) -> Column:
+    """Shortest round-trip text of a double in Python's layout: at least one
+    fractional digit ('3.0'), exponent form ('1e-05', '1.5e+16') below 1e-4 and
+    from 1e16, 'inf', '-inf', 'nan'.
+
+    Built from the JVM's digits with string functions, so it stays in codegen."""
+    a = F.abs(c).cast("string")
+    mant = F.regexp_extract(a, r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$", 1)
+    frac = F.regexp_extract(a, r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$", 2)
+    exp = F.coalesce(F.regexp_extract(a, r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$", 4).try_cast("int"), F.lit(0))
+    digits = F.concat(mant, frac)
+    lead = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", ""))
+    point = F.length(mant) + exp - lead
+    sig = F.regexp_replace(F.regexp_replace(digits, r"^0+", ""), r"0+$", "")
+    n = F.length(sig)
+    positional = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
+                  .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+                  .otherwise(F.concat(F.substring(sig, 1, point), F.lit("."), F.substr(sig, point + 1))))
+    e10 = point - 1
+    sci = F.concat(F.substring(sig, 1, 1),
+                   F.when(n > 1, F.concat(F.lit("."), F.substr(sig, F.lit(2)))).otherwise(F.lit("")),
+                   F.lit("e"), F.when(e10 < 0, F.lit("-")).otherwise(F.lit("+")),
+                   F.lpad(F.abs(e10).cast("string"), 2, "0"))
+    body = F.when(n == 0, F.lit("0.0")).when((e10 >= -4) & (e10 < 16), positional).otherwise(sci)
+    sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(c), F.lit("nan"))
+            .when(c == F.lit(float("inf")), F.lit("inf"))
+            .when(c == F.lit(float("-inf")), F.lit("-inf"))
+            .otherwise(F.concat(sign, body)))
