@@ -17,8 +17,6 @@ NAN_PATTERN = r"(?i)^[+-]?nan$"
 # First number inside free text (leftmost, greedy).
 EMBEDDED_NUMBER_PATTERN = r"[-+]?[0-9]*\.?[0-9]+"
 
-_POS_INF = F.lit(float("inf"))
-_NEG_INF = F.lit(float("-inf"))
 
 
 def strip_ws(c: Column) -> Column:
@@ -27,7 +25,7 @@ def strip_ws(c: Column) -> Column:
 
 
 def _infinity(s: Column) -> Column:
-    return F.when(s.startswith("-"), _NEG_INF).otherwise(_POS_INF)
+    return F.when(s.startswith("-"), F.lit(float("-inf"))).otherwise(F.lit(float("inf")))
 
 
 def strict_double(c: Column, trim: bool = True) -> Column:
@@ -70,8 +68,8 @@ def repair_number(c: Column) -> Column:
     low = F.lower(s)
     readable, value = _float_like(s)
     out_value = (F.when(c.isNull() | blank, F.lit(None).cast("double"))
-                 .when(low.isin("inf", "+inf", "infinity"), _POS_INF)
-                 .when(low.isin("-inf", "-infinity"), _NEG_INF)
+                 .when(low.isin("inf", "+inf", "infinity"), F.lit(float("inf")))
+                 .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
                  .when(s.startswith("<") | s.startswith(">"), F.lit(None).cast("double"))
                  .when(readable, value))
     unparsed = (F.when(c.isNull() | blank, F.lit(None).cast("string"))

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
 
 
 def ratio(a: str, b: str) -> float:
@@ -26,8 +27,7 @@ def ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
-@pandas_udf("double")
-def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
+def _ratio_batch(a: pd.Series, b: pd.Series) -> pd.Series:
     matcher = SequenceMatcher(None, "", "", autojunk=False)
     out = []
     for x, y in zip(a, b):
@@ -39,9 +39,15 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series(out, dtype="float64")
 
 
+_UDF = None
+
+
 def similarity(a: Column, b: Column) -> Column:
     """Column expression for ratio(a, b)."""
-    return _ratio_udf(a, b)
+    global _UDF
+    if _UDF is None:
+        _UDF = pandas_udf(_ratio_batch, DoubleType())
+    return _UDF(a, b)
 
 
 def may_reach(a: Column, b: Column, threshold: float) -> Column:

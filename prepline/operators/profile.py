@@ -26,11 +26,10 @@ from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import (DATETIME, NUMERIC, category_of, is_float,
                                       type_name)
 
-NULL_D = F.lit(None).cast("double")
-NULL_L = F.lit(None).cast("bigint")
-NULL_I = F.lit(None).cast("int")
-NULL_TS = F.lit(None).cast("timestamp_ntz")
-NULL_S = F.lit(None).cast("string")
+
+
+def _null(dtype: str) -> Column:
+    return F.lit(None).cast(dtype)
 
 
 def _pct(num: Column, den: Column) -> Column:
@@ -114,28 +113,28 @@ def _full_stats(df: DataFrame, quantiles: str = "exact") -> DataFrame:
         num = cat == NUMERIC
         ts = cat == DATETIME
         st = isinstance(f.dataType, T.StringType)
-        tmin, tmax = (F.col(p + "tmin"), F.col(p + "tmax")) if ts else (NULL_TS, NULL_TS)
+        tmin, tmax = (F.col(p + "tmin"), F.col(p + "tmax")) if ts else (_null("timestamp_ntz"), _null("timestamp_ntz"))
         structs.append(F.struct(
             F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
             F.lit(cat).alias("category"), F.lit(type_name(f.dataType)).alias("data_type"),
             rows.alias("count"), missing.alias("missing"),
             _pct(missing, rows).alias("missing_percent"),
-            (F.col(p + "min") if num else NULL_D).alias("min"),
-            (F.col(p + "max") if num else NULL_D).alias("max"),
-            (F.col(p + "mean") if num else NULL_D).alias("mean"),
-            (F.col(p + "median") if num else NULL_D).alias("median"),
-            (F.col(p + "std") if num else NULL_D).alias("std"),
-            (F.col(p + "zeros") if num else NULL_L).alias("zeros"),
-            (_pct(F.col(p + "zeros"), rows) if num else NULL_D).alias("zeros_percent"),
-            (F.col(p + "neg") if num else NULL_L).alias("negatives"),
-            (_pct(F.col(p + "neg"), rows) if num else NULL_D).alias("negatives_percent"),
+            (F.col(p + "min") if num else _null("double")).alias("min"),
+            (F.col(p + "max") if num else _null("double")).alias("max"),
+            (F.col(p + "mean") if num else _null("double")).alias("mean"),
+            (F.col(p + "median") if num else _null("double")).alias("median"),
+            (F.col(p + "std") if num else _null("double")).alias("std"),
+            (F.col(p + "zeros") if num else _null("bigint")).alias("zeros"),
+            (_pct(F.col(p + "zeros"), rows) if num else _null("double")).alias("zeros_percent"),
+            (F.col(p + "neg") if num else _null("bigint")).alias("negatives"),
+            (_pct(F.col(p + "neg"), rows) if num else _null("double")).alias("negatives_percent"),
             tmin.alias("min_time"), tmax.alias("max_time"),
-            (F.expr(f"timestampdiff(DAY, `{p}tmin`, `{p}tmax`)").cast("bigint") if ts else NULL_L).alias("range_days"),
-            (F.col(p + "lmin") if st else NULL_I).alias("min_length"),
-            (F.col(p + "lmax") if st else NULL_I).alias("max_length"),
-            (F.col(p + "lavg") if st else NULL_D).alias("avg_length"),
-            (F.col(p + "empty") if st else NULL_L).alias("empty_strings"),
-            (_pct(F.col(p + "empty"), rows - missing) if st else NULL_D).alias("empty_percent"),
+            (F.expr(f"timestampdiff(DAY, `{p}tmin`, `{p}tmax`)").cast("bigint") if ts else _null("bigint")).alias("range_days"),
+            (F.col(p + "lmin") if st else _null("int")).alias("min_length"),
+            (F.col(p + "lmax") if st else _null("int")).alias("max_length"),
+            (F.col(p + "lavg") if st else _null("double")).alias("avg_length"),
+            (F.col(p + "empty") if st else _null("bigint")).alias("empty_strings"),
+            (_pct(F.col(p + "empty"), rows - missing) if st else _null("double")).alias("empty_percent"),
         ))
     per_col = wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
     uniq = distinct_counts(df)

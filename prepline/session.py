@@ -13,6 +13,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Version of the layout of persisted job state; a new layout never resumes from
+# state written by an older one.
+STATE_LAYOUT = "layout-1"
+
 
 def build_session(master: str | None = None, app_name: str = "prepline",
                   shuffle_partitions: int | None = None,
@@ -67,7 +71,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, job: str, key: str) -> str:
     """Stable folder for a restartable job over one input (same key, same folder)."""
     safe = "".join(ch if ch.isalnum() or ch in "-_." else "_" for ch in key.strip("/"))
-    return f"{checkpoint_root(spark)}/prepline/{job}/{safe}"
+    return f"{checkpoint_root(spark)}/prepline/{STATE_LAYOUT}/{job}/{safe}"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
