@@ -174,3 +174,152 @@ def filter_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return filters.filter_summary(_m(spark, data_dir), rules, "measurement_id")
 
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TOKENS = "('None','NA','N/A','na','n/a','null','NULL','nan','NaN','')"
+_STRINGS = ["site_code", "site_name", "lab_name", "analyte", "unit", "result_text", "sampled_on_text", "qualifier",
+            "comments"]
+_FLOATS = ["result", "detection_limit", "depth_m"]
+
+STANDARDIZE_MISSING_TOKENS_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END AS {c}" if c in _STRINGS
+    else f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in _FLOATS else c
+    for c in ["measurement_id", "site_code", "site_name", "lab_name", "analyte", "unit", "sampled_at", "received_at",
+              "result", "detection_limit", "depth_m", "replicate", "result_text", "sampled_on_text", "qualifier",
+              "comments"]) + " FROM measurements"
+
+LOWERCASE_TEXT_COLUMNS_SQL = "SELECT " + ", ".join(
+    f"lower({c}) AS {c}" if c in _STRINGS else c
+    for c in ["measurement_id", "site_code", "site_name", "lab_name", "analyte", "unit", "sampled_at", "received_at",
+              "result", "detection_limit", "depth_m", "replicate", "result_text", "sampled_on_text", "qualifier",
+              "comments"]) + " FROM measurements"
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM measurements"
+
+DROP_ROWS_WITH_MISSING_SQL = """
+SELECT measurement_id, result, depth_m FROM measurements
+WHERE result IS NOT NULL AND NOT isnan(result) AND depth_m IS NOT NULL AND NOT isnan(depth_m)
+"""
+
+IMPUTE_MISSING_SQL = """
+WITH s AS (SELECT avg(CASE WHEN isnan(result) THEN NULL ELSE result END) AS mean,
+                  quantile_cont(CASE WHEN isnan(result) THEN NULL ELSE result END, 0.5) AS med FROM measurements)
+SELECT measurement_id,
+       CASE WHEN result IS NULL OR isnan(result) THEN s.mean ELSE result END AS result_mean,
+       CASE WHEN result IS NULL OR isnan(result) THEN s.med ELSE result END AS result_median,
+       CASE WHEN result IS NULL OR isnan(result) THEN 0.0 ELSE result END AS result_zero,
+       CASE WHEN depth_m IS NULL OR isnan(depth_m) THEN 0.5 ELSE depth_m END AS depth_custom,
+       coalesce(qualifier, 'N/A') AS qualifier_filled, coalesce(qualifier, '0') AS qualifier_zero
+FROM measurements, s
+"""
+
+IMPUTE_MODE_SQL = """
+WITH sm AS (SELECT site_name AS v FROM measurements WHERE site_name IS NOT NULL GROUP BY site_name
+            ORDER BY count(*) DESC, site_name LIMIT 1),
+     lm AS (SELECT lab_name AS v FROM measurements WHERE lab_name IS NOT NULL GROUP BY lab_name
+            ORDER BY count(*) DESC, lab_name LIMIT 1)
+SELECT measurement_id, coalesce(site_name, (SELECT v FROM sm)) AS site_name,
+       coalesce(lab_name, (SELECT v FROM lm)) AS lab_name
+FROM measurements
+"""
+
+_OUTLIER_COLUMNS = ["result", "detection_limit", "depth_m"]
+
+OUTLIER_BOUNDS_SQL = " UNION ALL ".join(
+    f"""SELECT * FROM (
+  WITH x AS (SELECT {c} AS v FROM measurements WHERE {c} IS NOT NULL AND NOT isnan({c})),
+  s AS (SELECT count(*) n, avg(v) m, stddev_pop(v) sp, stddev_samp(v) ss,
+               quantile_cont(v, 0.25) q1, quantile_cont(v, 0.75) q3 FROM x)
+  SELECT '{c}' AS column_name, 'zscore' AS method, s.n, s.m - 3 * s.ss AS lower, s.m + 3 * s.ss AS upper,
+         (SELECT count(*) FROM x WHERE s.sp > 0 AND abs(v - s.m) > 3 * s.sp) AS outliers,
+         100.0 * (SELECT count(*) FROM x WHERE s.sp > 0 AND abs(v - s.m) > 3 * s.sp) / s.n AS percent
+  FROM s WHERE s.n >= 3
+  UNION ALL
+  SELECT '{c}', 'iqr', s.n, s.q1 - 1.5 * (s.q3 - s.q1), s.q3 + 1.5 * (s.q3 - s.q1),
+         (SELECT count(*) FROM x WHERE v < s.q1 - 1.5 * (s.q3 - s.q1) OR v > s.q3 + 1.5 * (s.q3 - s.q1)),
+         100.0 * (SELECT count(*) FROM x WHERE v < s.q1 - 1.5 * (s.q3 - s.q1) OR v > s.q3 + 1.5 * (s.q3 - s.q1)) / s.n
+  FROM s WHERE s.n >= 3)""" for c in _OUTLIER_COLUMNS)
+
+REMOVE_OUTLIERS_SEQUENTIAL_SQL = """
+WITH a AS (SELECT measurement_id, result, depth_m FROM measurements),
+s1 AS (SELECT count(*) n, avg(result) m, stddev_pop(result) sp FROM a WHERE result IS NOT NULL AND NOT isnan(result)),
+b AS (SELECT a.* FROM a, s1 WHERE NOT (s1.n >= 3 AND s1.sp > 0 AND result IS NOT NULL AND NOT isnan(result)
+                                     AND abs(result - s1.m) > 3 * s1.sp)),
+s2 AS (SELECT count(*) n, avg(depth_m) m, stddev_pop(depth_m) sp FROM b WHERE depth_m IS NOT NULL AND NOT isnan(depth_m))
+SELECT b.* FROM b, s2 WHERE NOT (s2.n >= 3 AND s2.sp > 0 AND depth_m IS NOT NULL AND NOT isnan(depth_m)
+                                AND abs(depth_m - s2.m) > 3 * s2.sp)
+"""
+
+
+def _cap_sql(c: str, method: str) -> str:
+    lo = "s.m - 3 * s.ss" if method == "z" else "s.q1 - 1.5 * (s.q3 - s.q1)"
+    hi = "s.m + 3 * s.ss" if method == "z" else "s.q3 + 1.5 * (s.q3 - s.q1)"
+    return (f"(SELECT CASE WHEN s.n >= 3 AND mt.{c} IS NOT NULL AND NOT isnan(mt.{c}) "
+            f"THEN least(greatest(mt.{c}, {lo}), {hi}) ELSE mt.{c} END FROM "
+            f"(SELECT count(v) n, avg(v) AS m, stddev_samp(v) ss, quantile_cont(v, 0.25) q1, quantile_cont(v, 0.75) q3 "
+            f"FROM (SELECT CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS v FROM measurements)) s)")
+
+
+CAP_OUTLIERS_SQL = (f"SELECT measurement_id, {_cap_sql('result', 'z')} AS result_z, {_cap_sql('result', 'i')} AS result_iqr, "
+                    f"{_cap_sql('depth_m', 'z')} AS depth_z, {_cap_sql('depth_m', 'i')} AS depth_iqr FROM measurements mt")
+
+REPLACE_OUTLIERS_SQL = """
+WITH x AS (SELECT measurement_id, result, CASE WHEN isnan(result) THEN NULL ELSE result END AS v FROM measurements),
+s AS (SELECT count(v) n, avg(v) m, stddev_pop(v) sp, quantile_cont(v, 0.25) q1, quantile_cont(v, 0.75) q3 FROM x),
+f AS (SELECT x.*, s.n >= 3 AND v IS NOT NULL AND s.sp > 0 AND abs(v - s.m) > 3 * s.sp AS zo,
+             s.n >= 3 AND v IS NOT NULL AND (v < s.q1 - 1.5 * (s.q3 - s.q1) OR v > s.q3 + 1.5 * (s.q3 - s.q1)) AS io
+      FROM x, s),
+r AS (SELECT avg(v) FILTER (WHERE NOT zo) zm, quantile_cont(v, 0.5) FILTER (WHERE NOT zo) zd,
+             avg(v) FILTER (WHERE NOT io) im, quantile_cont(v, 0.5) FILTER (WHERE NOT io) id FROM f)
+SELECT measurement_id, CASE WHEN zo THEN r.zm ELSE result END AS z_mean, CASE WHEN zo THEN r.zd ELSE result END AS z_median,
+       CASE WHEN io THEN r.im ELSE result END AS iqr_mean, CASE WHEN io THEN r.id ELSE result END AS iqr_median
+FROM f, r
+"""
+
+REMOVE_DUPLICATES_KEEP_FIRST_SQL = """
+SELECT 'keys' AS subset, measurement_id, site_code, analyte, sampled_at, received_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_code, analyte, sampled_at ORDER BY received_at, measurement_id) AS rn
+  FROM measurements) WHERE rn = 1
+UNION ALL
+SELECT 'all', measurement_id, site_code, analyte, sampled_at, received_at FROM (SELECT DISTINCT * FROM measurements)
+"""
+
+ROUND_HALF_EVEN_SQL = """
+SELECT measurement_id, CAST(round_even(result * 100, 0) AS DOUBLE) / 100 AS result,
+       CAST(round_even(detection_limit * 100, 0) AS DOUBLE) / 100 AS detection_limit
+FROM measurements
+"""
+
+CHANGE_SAMPLES_SQL = """
+WITH s AS (SELECT quantile_cont(CASE WHEN isnan(result) THEN NULL ELSE result END, 0.25) rq1,
+                  quantile_cont(CASE WHEN isnan(result) THEN NULL ELSE result END, 0.75) rq3,
+                  quantile_cont(CASE WHEN isnan(depth_m) THEN NULL ELSE depth_m END, 0.25) dq1,
+                  quantile_cont(CASE WHEN isnan(depth_m) THEN NULL ELSE depth_m END, 0.75) dq3,
+                  count(CASE WHEN isnan(result) THEN NULL ELSE result END) rn,
+                  count(CASE WHEN isnan(depth_m) THEN NULL ELSE depth_m END) dn FROM measurements),
+c AS (SELECT 'result' AS column_name, measurement_id, received_at, result AS before,
+             least(greatest(result, rq1 - 1.5 * (rq3 - rq1)), rq3 + 1.5 * (rq3 - rq1)) AS after
+      FROM measurements, s WHERE rn >= 3 AND result IS NOT NULL AND NOT isnan(result)
+      UNION ALL
+      SELECT 'depth_m', measurement_id, received_at, depth_m,
+             least(greatest(depth_m, dq1 - 1.5 * (dq3 - dq1)), dq3 + 1.5 * (dq3 - dq1))
+      FROM measurements, s WHERE dn >= 3 AND depth_m IS NOT NULL AND NOT isnan(depth_m))
+SELECT column_name, CAST(sample_no AS INTEGER) AS sample_no, measurement_id, before, after FROM (
+  SELECT *, row_number() OVER (PARTITION BY column_name ORDER BY received_at, measurement_id) AS sample_no
+  FROM c WHERE before <> after) WHERE sample_no <= 3
+"""
+
+APPLY_VALUE_MAPPING_SQL = """
+WITH w AS (SELECT column_name, from_value, arg_max(to_value, rule_id) AS to_value FROM value_rules
+           WHERE from_value IS NOT NULL AND to_value IS NOT NULL GROUP BY column_name, from_value)
+SELECT measurement_id,
+  coalesce((SELECT to_value FROM w WHERE column_name = 'site_code' AND from_value = m.site_code), site_code) AS site_code,
+  coalesce((SELECT to_value FROM w WHERE column_name = 'site_name' AND from_value = m.site_name), site_name) AS site_name,
+  coalesce((SELECT to_value FROM w WHERE column_name = 'lab_name' AND from_value = m.lab_name), lab_name) AS lab_name,
+  coalesce((SELECT to_value FROM w WHERE column_name = 'analyte' AND from_value = m.analyte), analyte) AS analyte,
+  coalesce((SELECT to_value FROM w WHERE column_name = 'unit' AND from_value = m.unit), unit) AS unit,
+  coalesce((SELECT to_value FROM w WHERE column_name = 'qualifier' AND from_value = m.qualifier), qualifier) AS qualifier
+FROM measurements m
+"""

@@ -67,3 +67,58 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def cleaning_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.cleaning_suggestions(_m(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_COLUMNS = ["measurement_id", "site_code", "site_name", "lab_name", "analyte", "unit", "sampled_at", "received_at",
+            "result", "detection_limit", "depth_m", "replicate", "result_text", "sampled_on_text", "qualifier",
+            "comments"]
+_FLOATS = ["result", "detection_limit", "depth_m"]
+_STRINGS = ["site_code", "site_name", "lab_name", "analyte", "unit", "result_text", "sampled_on_text", "qualifier",
+            "comments"]
+_TOKENS = "('None','NA','N/A','na','n/a','null','NULL','nan','NaN','')"
+
+
+def _std(c: str) -> str:
+    """Token-standardised value of a column in SQL."""
+    if c in _STRINGS:
+        return f"(CASE WHEN {c} IN {_TOKENS} THEN NULL ELSE {c} END)"
+    if c in _FLOATS:
+        return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+    return c
+
+
+MISSING_VALUE_CHECK_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_std(c)} IS NULL) AS count, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {_std(c)} IS NULL) / count(*), 2) AS percent, "
+    f"round_even(100.0 * count(*) FILTER (WHERE {_std(c)} IS NULL) / count(*), 2) > 20 AS high FROM measurements"
+    for c in _COLUMNS) + ") WHERE count > 0"
+
+_LONG_STRINGS = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {_std(c)} AS value FROM measurements"
+                                   for c in _STRINGS)
+
+CASE_VARIATION_CHECK_SQL = f"""
+WITH v AS (SELECT DISTINCT column_name, value FROM ({_LONG_STRINGS}) WHERE value IS NOT NULL)
+SELECT column_name, lower(value) AS lower_value, list_sort(list(value)) AS variants, CAST(count(*) AS INTEGER) AS n_variants
+FROM v GROUP BY column_name, lower(value) HAVING count(*) >= 2
+"""
+
+LENGTH_VARIATION_CHECK_SQL = f"""
+WITH v AS (SELECT column_name, length(value) AS len, count(*) AS n FROM ({_LONG_STRINGS}) WHERE value IS NOT NULL
+           GROUP BY column_name, len),
+c AS (SELECT column_name, arg_max(len, n * 100000 - len) AS dominant_length, max(n) AS top, sum(n) AS total,
+             count(*) AS n_lengths FROM v GROUP BY column_name)
+SELECT column_name, CAST(dominant_length AS INTEGER) AS dominant_length,
+       round_even(100.0 * top / total, 2) AS dominant_percent, CAST(n_lengths AS INTEGER) AS n_lengths,
+       round_even(100.0 * top / total, 2) < 90 AS varies
+FROM c WHERE n_lengths > 1
+"""
+
+ZSCORE_OUTLIER_CHECK_SQL = "SELECT column_name, count, round_even(100.0 * count / n, 2) AS percent, " \
+    "round_even(100.0 * count / n, 2) > 5 AS high FROM (" + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, (SELECT count(*) FROM measurements, (SELECT avg({_std(c)}) m, "
+        f"stddev_pop({_std(c)}) s FROM measurements) st WHERE st.s > 0 AND abs({_std(c)} - st.m) / st.s > 3) AS count, "
+        f"(SELECT count({_std(c)}) FROM measurements) AS n"
+        for c in ["measurement_id", "result", "detection_limit", "depth_m", "replicate"]) + \
+    ") WHERE n > 10 AND count > 0"
