@@ -118,33 +118,74 @@ def decimal_places(c: Column, max_places: int = 22) -> Column:
     return F.coalesce(*checks, F.lit(max_places + 1)).cast("int")
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``body`` with ``value`` bound once (a one-element ``transform``), so
+    an intermediate result referenced many times is not copied into the plan."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
 def shortest_text(c: Column) -> Column:
     """Shortest round-trip text of a double in Python's layout: at least one
     fractional digit ('3.0'), exponent form ('1e-05', '1.5e+16') below 1e-4 and
     from 1e16, 'inf', '-inf', 'nan'.
 
-    Built from the JVM's digits with string functions, so it stays in codegen."""
-    a = F.abs(c).cast("string")
-    mant = F.regexp_extract(a, r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$", 1)
-    frac = F.regexp_extract(a, r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$", 2)
-    exp = F.coalesce(F.regexp_extract(a, r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$", 4).try_cast("int"), F.lit(0))
-    digits = F.concat(mant, frac)
-    lead = F.length(digits) - F.length(F.regexp_replace(digits, r"^0+", ""))
-    point = F.length(mant) + exp - lead
-    sig = F.regexp_replace(F.regexp_replace(digits, r"^0+", ""), r"0+$", "")
+    The JVM's digits are a correct but not always shortest reading (before Java
+    19), so they are rounded to 1..17 significant digits and the first rounding
+    that reads back as the same double is kept.  Only string and arithmetic
+    functions, so the expression stays in the JVM.  Exact for doubles whose
+    shortest form has up to 15 significant digits (every number read from a
+    text of that length); with 16-17 digits two readings can both round-trip
+    and the one chosen may differ in the last digit."""
+    pattern = r"^([0-9]+)\.([0-9]+)(E(-?[0-9]+))?$"
+
+    def parse(a):
+        txt = a.cast("string")
+        mant = F.regexp_extract(txt, pattern, 1)
+        digits = F.concat(mant, F.regexp_extract(txt, pattern, 2))
+        exp = F.coalesce(F.regexp_extract(txt, pattern, 4).try_cast("int"), F.lit(0))
+        stripped = F.regexp_replace(digits, r"^0+", "")
+        return F.struct(a.alias("a"), F.regexp_replace(stripped, r"0+$", "").alias("sig"),
+                        (F.length(mant) + exp - (F.length(digits) - F.length(stripped))).alias("point"))
+
+    def shortest(p):
+        # value = 0.<sig> * 10^point ; candidates m * 10^e with m of k digits
+        padded = F.rpad(p["sig"], 18, "0")
+        cands = []
+        for k in range(1, 18):
+            m = F.substring(padded, 1, k).try_cast("bigint") + \
+                (F.substring(padded, k + 1, 1).try_cast("int") >= 5).cast("bigint")
+            e = p["point"] - k
+            back = F.concat(m.cast("string"), F.lit("e"), e.cast("string")).try_cast("double")
+            cands.append(F.when((F.length(p["sig"]) >= k) & (back == p["a"]),
+                                F.struct(m.cast("string").alias("m"), e.alias("e"))))
+        return F.coalesce(*cands)
+
+    def render(b):
+        sig = F.regexp_replace(b["m"], r"0+$", "")
+        point = F.length(b["m"]) + b["e"]
+        return let(F.struct(sig.alias("sig"), point.alias("point")), _render)
+
+    body = let(let(let(F.abs(c), parse), shortest), render)
+    body = F.when(F.abs(c) == 0, F.lit("0.0")).otherwise(body)
+    sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(c), F.lit("nan"))
+            .when(c == F.lit(float("inf")), F.lit("inf"))
+            .when(c == F.lit(float("-inf")), F.lit("-inf"))
+            .otherwise(F.concat(sign, body)))
+
+
+def _render(s):
+    """Python layout of 0.<sig> * 10^point."""
+    sig, point = s["sig"], s["point"]
     n = F.length(sig)
     positional = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), sig))
                   .when(point >= n, F.concat(sig, F.repeat(F.lit("0"), point - n), F.lit(".0")))
                   .otherwise(F.concat(F.substring(sig, 1, point), F.lit("."), F.substr(sig, point + 1))))
     e10 = point - 1
+    e_txt = F.abs(e10).cast("string")
     sci = F.concat(F.substring(sig, 1, 1),
                    F.when(n > 1, F.concat(F.lit("."), F.substr(sig, F.lit(2)))).otherwise(F.lit("")),
                    F.lit("e"), F.when(e10 < 0, F.lit("-")).otherwise(F.lit("+")),
-                   F.lpad(F.abs(e10).cast("string"), 2, "0"))
-    body = F.when(n == 0, F.lit("0.0")).when((e10 >= -4) & (e10 < 16), positional).otherwise(sci)
-    sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    return (F.when(c.isNull(), F.lit(None).cast("string"))
-            .when(F.isnan(c), F.lit("nan"))
-            .when(c == F.lit(float("inf")), F.lit("inf"))
-            .when(c == F.lit(float("-inf")), F.lit("-inf"))
-            .otherwise(F.concat(sign, body)))
+                   F.when(F.abs(e10) < 10, F.concat(F.lit("0"), e_txt)).otherwise(e_txt))
+    return F.when((e10 >= -4) & (e10 < 16), positional).otherwise(sci)

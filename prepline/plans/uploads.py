@@ -107,3 +107,102 @@ def mapped_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped, _ = comp.mapped_rows(_t(spark, data_dir, "uploads"), _t(spark, data_dir, "upload_headers"),
                                  _t(spark, data_dir, "upload_rows"), _t(spark, data_dir, "header_templates"))
     return mapped
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EXT = "lower(CASE WHEN strpos(file_name, '.') > 0 THEN regexp_extract(file_name, '\\.([^.]*)$', 1) ELSE '' END)"
+_LOADED = f"""(SELECT u.* FROM uploads u WHERE {_EXT.replace('file_name', 'u.file_name')} IN ('csv','xls','xlsx','xlsm')
+              AND EXISTS (SELECT 1 FROM upload_headers h WHERE h.file_id = u.file_id))"""
+_STAGED = """(SELECT file_id, row_index, arg_min(cells, received_at) AS cells, min(received_at) AS received_at
+              FROM upload_rows GROUP BY file_id, row_index)"""
+
+DETECT_FILE_TYPE_SQL = f"""
+SELECT file_id, {_EXT} AS extension,
+       CASE WHEN {_EXT} = 'csv' THEN 'csv' WHEN {_EXT} IN ('xls','xlsx','xlsm') THEN 'excel' ELSE 'unknown' END AS file_type
+FROM uploads
+"""
+
+FILE_MANIFEST_SQL = f"""
+SELECT l.file_id, l.file_name AS filename, l.uploaded_at AS upload_date,
+       (SELECT count(DISTINCT row_index) FROM upload_rows r WHERE r.file_id = l.file_id) AS rows,
+       (SELECT count(*) FROM upload_headers h WHERE h.file_id = l.file_id) AS columns,
+       (SELECT list(header ORDER BY ordinal) FROM upload_headers h WHERE h.file_id = l.file_id) AS column_names
+FROM {_LOADED} l
+"""
+
+EXTENDED_FILE_MANIFEST_SQL = f"""
+WITH s AS {_STAGED},
+n AS (SELECT file_id, count(*) AS rows, count(*) - count(DISTINCT cells) AS dups FROM s GROUP BY file_id)
+SELECT h.file_id, h.ordinal, h.header,
+       coalesce((SELECT count(*) FROM s WHERE s.file_id = h.file_id
+                 AND (len(s.cells) < h.ordinal OR s.cells[h.ordinal] IS NULL
+                      OR s.cells[h.ordinal] IN ('None','NA','N/A','na','n/a','null','NULL','nan','NaN',''))), 0) AS missing,
+       coalesce(n.dups, 0) AS duplicate_rows
+FROM upload_headers h LEFT JOIN n ON n.file_id = h.file_id
+"""
+
+UPLOAD_BATCH_SUMMARY_SQL = f"""
+SELECT batch_id, count(*) AS file_count,
+       CAST(sum((SELECT count(DISTINCT row_index) FROM upload_rows r WHERE r.file_id = l.file_id)) AS BIGINT) AS total_rows,
+       list_sort(list(file_name)) AS file_names
+FROM {_LOADED} l GROUP BY batch_id
+"""
+
+HEADER_COMPARISON_MATRIX_SQL = """
+WITH h AS (SELECT h.*, u.batch_id FROM upload_headers h JOIN uploads u USING (file_id)),
+f AS (SELECT DISTINCT batch_id, file_id FROM h),
+n AS (SELECT DISTINCT batch_id, header FROM h WHERE header IS NOT NULL)
+SELECT n.batch_id, n.header, f.file_id,
+       CASE WHEN EXISTS (SELECT 1 FROM h WHERE h.file_id = f.file_id AND h.header = n.header) THEN 'Present'
+            ELSE 'Missing' END AS status
+FROM n JOIN f USING (batch_id)
+"""
+
+FILE_PREVIEW_SQL = f"""
+WITH s AS {_STAGED}
+SELECT file_id, 'head' AS position, CAST(rank AS INTEGER) AS rank, row_index, cells FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY row_index) AS rank FROM s) WHERE rank <= 10
+UNION ALL
+SELECT file_id, 'tail', CAST(rank AS INTEGER), row_index, cells FROM (
+  SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY row_index DESC) AS rank FROM s) WHERE rank <= 10
+"""
+
+TEMPLATE_VALIDATION_SQL = """
+WITH g AS (SELECT template_id, count(*) FILTER (WHERE sheet_name = 'Target header') AS sheet_rows,
+                  count(*) FILTER (WHERE sheet_name = 'Target header' AND header IS NOT NULL) AS targets
+           FROM header_templates GROUP BY template_id)
+SELECT template_id, targets > 0 AS valid,
+       CASE WHEN sheet_rows = 0 THEN 'Template is missing required sheets: Target header'
+            WHEN targets = 0 THEN 'Target header sheet is empty' ELSE 'Template file is valid' END AS message,
+       CASE WHEN targets > 0 THEN targets ELSE 0 END AS target_count,
+       template_id = (SELECT min(template_id) FROM g WHERE targets > 0) AS chosen
+FROM g
+"""
+
+_CHOSEN = """(SELECT ordinal, header FROM header_templates WHERE sheet_name = 'Target header' AND header IS NOT NULL
+              AND template_id = (SELECT min(template_id) FROM header_templates
+                                 WHERE sheet_name = 'Target header' AND header IS NOT NULL))"""
+
+TARGET_HEADERS_SQL = f"SELECT ordinal, header FROM {_CHOSEN}"
+
+NORMALIZE_HEADERS_SQL = """
+SELECT DISTINCT header, regexp_replace(lower(header), '[^a-z0-9]', '', 'g') AS normalized
+FROM upload_headers WHERE header IS NOT NULL
+"""
+
+EXACT_HEADER_MATCH_SQL = f"""
+SELECT h.file_id, h.ordinal, h.header, h.header AS target FROM upload_headers h
+WHERE h.header IN (SELECT header FROM {_CHOSEN})
+"""
+
+CASE_INSENSITIVE_HEADER_MATCH_SQL = f"""
+WITH t AS (SELECT lower(header) AS low, arg_max(header, ordinal) AS target FROM {_CHOSEN} GROUP BY lower(header))
+SELECT h.file_id, h.ordinal, h.header, t.target FROM upload_headers h JOIN t ON lower(h.header) = t.low
+"""
+
+FORMAT_COLUMN_NAMES_SQL = """
+WITH d AS (SELECT DISTINCT header FROM upload_headers WHERE header IS NOT NULL),
+c AS (SELECT header, replace(regexp_replace(header, '[^\\p{L}\\p{N}_\\s]', '', 'g'), ' ', '_') AS f FROM d)
+SELECT header, CASE WHEN regexp_matches(f, '^\\p{L}') THEN f ELSE 'col_' || f END AS formatted FROM c
+"""
