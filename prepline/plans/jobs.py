@@ -18,6 +18,7 @@ from prepline.functions.dates import parse_any
 from prepline.functions.numbers import strict_double
 from prepline.operators import clean
 from prepline.operators import compile as comp
+from prepline.operators import matching
 from prepline.operators import profile
 from prepline.plans.store import CommitLog
 from prepline.session import job_dir
@@ -65,6 +66,21 @@ def staged_upload_rows(spark: SparkSession, data_dir: str, out_dir: str | None =
     return CommitLog(spark, root).read_all("staged-", STAGED_SCHEMA).drop("batch_id")
 
 
+# ------------------------------------------------------------------ header mapping
+
+def auto_header_mapping(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole mapping job: choose the template (valid, smallest id), map every
+    file's headers by the exact / case-insensitive / fuzzy cascade and write the
+    mapping table; returns it read back."""
+    log = CommitLog(spark, out_dir or job_dir(spark, "header_mapping", data_dir))
+    templates = read_table(spark, data_dir, "header_templates")
+    validation = matching.validate_templates(templates)
+    log.write("template_choice", validation)
+    mapping = matching.auto_mapping(read_table(spark, data_dir, "upload_headers"), matching.target_headers(templates))
+    log.write("mapping", mapping)
+    return log.read("mapping")
+
+
 # ------------------------------------------------------------------ compile
 
 def _compile_inputs(spark: SparkSession, data_dir: str):
