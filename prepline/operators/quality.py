@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from prepline.functions.dates import parse_layout
 from prepline.functions.numbers import decimal_places
-from prepline.functions.similarity import may_reach, similarity
+from prepline.functions.similarity import edit_bound, may_reach, similarity
 from prepline.functions.tokens import standardize_missing
 from prepline.functions.types import NUMERIC, category_of, is_float, string_columns
 from prepline.operators.profile import date_layout_shares, numeric_shares, value_counts
@@ -205,34 +205,44 @@ def _pairs(ranked: DataFrame, threshold: float, on: list[str] | None = None) ->
     if on:
         pairs = pairs.select("column_name", "value1", "value2", "count1", "count2").dropDuplicates(
             ["column_name", "value1", "value2"])
+    pairs = pairs.where(edit_bound(F.col("value1"), F.col("value2"), threshold))
     scored = pairs.withColumn("similarity", similarity(F.col("value1"), F.col("value2")))
     return scored.where(F.col("similarity") >= threshold).select(
         "column_name", "value1", "value2", "count1", "count2", "similarity")
 
 
 def typo_candidates(df: DataFrame, exclude: tuple[str, ...] = (), threshold: float = 0.8,
-                    min_length: int = 3, q: int = 2, prefix: int = 3) -> DataFrame:
-    """Similar value pairs in string columns of any distinct count.
-
-    All pairs would be quadratic, so candidates are blocked: each distinct value
-    emits its ``prefix`` rarest q-grams (rarity counted per column), and only
-    values sharing an emitted q-gram are compared.  Similar texts share most of
-    their q-grams, so their rarest ones coincide; the ratio is then computed
-    exactly, so a reported pair is never wrong, only a rare true pair can be
-    missed.  Rarest-gram blocks stay small, which bounds the pairs per block."""
+                    min_length: int = 3) -> DataFrame:
+    """Similar value pairs in string columns of any distinct count, without an
+    all-pairs comparison.
+
+    Prefix filtering on character tokens: a value is the set of tokens
+    (character, occurrence number).  Every character of a matching block is a
+    shared token, so ratio >= t needs at least t*(la+lb)/2 shared tokens, and a
+    partner's length is at least t/(2-t)*la.  With tokens ordered by how rarely
+    they occur in the column, two values sharing that many tokens must share
+    one of their first ``la - need + 1`` tokens; only values sharing such a
+    prefix token are compared.  Rare tokens make small blocks, and the exact
+    ratio is computed on every candidate, so the result holds every pair with
+    ratio >= t and no other."""
     std = standardize_missing(df)
     cols = [c for c in string_columns(std) if c not in exclude]
-    vc = value_counts(std, cols)
-    ranked = vc.where(F.length("value") >= min_length)
-    grams = ranked.select("column_name", "value", "n", F.explode(F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length("value") - q + 1, F.lit(1))),
-        lambda i: F.substring("value", i, q)))).alias("gram"))
-    freq = grams.groupBy("column_name", "gram").agg(F.count(F.lit(1)).alias("__gf"))
-    wv = Window.partitionBy("column_name", "value").orderBy("__gf", "gram")
-    chosen = (grams.join(freq, ["column_name", "gram"])
-              .withColumn("__k", F.row_number().over(wv)).where(F.col("__k") <= prefix)
-              .drop("__gf", "__k"))
-    return _pairs(chosen, threshold, on=["gram"])
+    vc = value_counts(std, cols).where(F.length("value") >= min_length)
+    chars = vc.select("column_name", "value", "n",
+                      F.posexplode(F.split(F.col("value"), "")).alias("pos", "ch"))
+    occ = Window.partitionBy("column_name", "value", "ch").orderBy("pos")  # one value's characters
+    tokens = chars.withColumn("token", F.concat(F.col("ch"), F.lit("#"), F.row_number().over(occ).cast("string")))
+    freq = tokens.groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("__tf"))
+    la = F.length("value")
+    partner = F.ceil(F.lit(threshold / (2 - threshold)) * la - F.lit(1e-9))
+    need = F.ceil(F.lit(threshold / 2) * (la + partner) - F.lit(1e-9))
+    per_value = Window.partitionBy("column_name", "value").orderBy("__tf", "token")
+    # the token-frequency table is bounded by alphabet x longest value per column
+    prefix = (tokens.join(F.broadcast(freq), ["column_name", "token"])
+              .withColumn("__k", F.row_number().over(per_value))
+              .where(F.col("__k") <= la - need + 1)
+              .select("column_name", "value", "n", F.col("token").alias("gram")))
+    return _pairs(prefix, threshold, on=["gram"])
 
 
 # ------------------------------------------------------------------ outliers
