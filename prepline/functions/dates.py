@@ -38,6 +38,15 @@ DATE_LAYOUTS: list[tuple[str, str]] = [
 LAYOUT_NAMES = [name for name, _ in DATE_LAYOUTS]
 
 
+# Any accepted layout has this outline; text without it skips every parser.
+DATE_OUTLINE = r"^[0-9A-Za-z]{1,9}[-/][0-9A-Za-z]{1,9}[-/][0-9]{1,4}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+
+
+def maybe_date(c: Column) -> Column:
+    """Cheap test passed by every text some layout could read."""
+    return c.rlike(DATE_OUTLINE)
+
+
 def parse_layout(c: Column, layout: str) -> Column:
     """Timestamp (without time zone) read by one layout, NULL when it does not read
     the whole text."""

@@ -130,8 +130,8 @@ def shortest_text(c: Column) -> Column:
     from 1e16, 'inf', '-inf', 'nan'.
 
     The JVM's digits are a correct but not always shortest reading (before Java
-    19), so they are rounded to 1..17 significant digits and the first rounding
-    that reads back as the same double is kept.  Only string and arithmetic
+    19), so they are rounded to shorter lengths and the shortest rounding that
+    reads back as the same double is kept.  Only string and arithmetic
     functions, so the expression stays in the JVM.  Exact for doubles whose
     shortest form has up to 15 significant digits (every number read from a
     text of that length); with 16-17 digits two readings can both round-trip
@@ -148,17 +148,20 @@ def shortest_text(c: Column) -> Column:
                         (F.length(mant) + exp - (F.length(digits) - F.length(stripped))).alias("point"))
 
     def shortest(p):
-        # value = 0.<sig> * 10^point ; candidates m * 10^e with m of k digits
+        # value = 0.<sig> * 10^point ; candidates m * 10^e with m of k digits.  The
+        # JVM digits are at most a few digits longer than the shortest reading, so
+        # only the last four lengths are tried, shortest first.
         padded = F.rpad(p["sig"], 18, "0")
+        n = F.length(p["sig"])
         cands = []
-        for k in range(1, 18):
-            m = F.substring(padded, 1, k).try_cast("bigint") + \
-                (F.substring(padded, k + 1, 1).try_cast("int") >= 5).cast("bigint")
+        for j in (3, 2, 1, 0):
+            k = n - j
+            m = F.substring(padded, F.lit(1), k).try_cast("bigint") + \
+                (F.substring(padded, k + 1, F.lit(1)).try_cast("int") >= 5).cast("bigint")
             e = p["point"] - k
             back = F.concat(m.cast("string"), F.lit("e"), e.cast("string")).try_cast("double")
-            cands.append(F.when((F.length(p["sig"]) >= k) & (back == p["a"]),
-                                F.struct(m.cast("string").alias("m"), e.alias("e"))))
-        return F.coalesce(*cands)
+            cands.append(F.when((k >= 1) & (back == p["a"]), F.struct(m.cast("string").alias("m"), e.alias("e"))))
+        return F.coalesce(*cands, F.struct(p["sig"].alias("m"), (p["point"] - n).alias("e")))
 
     def render(b):
         sig = F.regexp_replace(b["m"], r"0+$", "")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from prepline.functions.dates import LAYOUT_NAMES, parse_layout
+from prepline.functions.dates import LAYOUT_NAMES, maybe_date, parse_layout
 from prepline.functions.numbers import is_strict_number
 from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import (DATETIME, NUMERIC, category_of, is_float,
@@ -176,33 +176,46 @@ def _best_layout_struct(shares: list[Column]) -> Column:
                         for k, s in enumerate(shares)])
 
 
-def date_layout_shares(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, best_layout, share, nonnull, parsed_nonnull) for string columns:
-    share is over all rows (NULL rows fail); parsed_nonnull is for the best layout."""
-    if not columns:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, best_layout string, share double, nonnull bigint, parsed_nonnull bigint")
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+def layout_aggs(columns: list[str], prefix: str = "__d") -> list[Column]:
+    """Aggregates behind ``layout_rows``: non-NULL count and per-layout parse
+    counts of each column (layouts tried only on text with a date outline)."""
+    aggs = []
     for i, c in enumerate(columns):
-        aggs.append(F.count(F.col(c)).alias(f"__{i}_nn"))
+        aggs.append(F.count(F.col(c)).alias(f"{prefix}{i}_nn"))
+        outline = maybe_date(F.col(c))
         for k, layout in enumerate(LAYOUT_NAMES):
-            aggs.append(F.count(parse_layout(F.col(c), layout)).alias(f"__{i}_{k}"))
-    wide = df.agg(*aggs)
+            aggs.append(F.count(F.when(outline, parse_layout(F.col(c), layout))).alias(f"{prefix}{i}_{k}"))
+    return aggs
+
+
+def layout_rows(wide: DataFrame, columns: list[str], rows_col: str = "__rows", prefix: str = "__d") -> DataFrame:
+    """(column_name, best_layout, share, nonnull, parsed_nonnull) from a one-row
+    aggregate holding ``layout_aggs``; share is over all rows (NULL rows fail) and
+    parsed_nonnull is for the best layout (ties to the earlier layout)."""
     layouts = F.array(*[F.lit(x) for x in LAYOUT_NAMES])
     structs = []
     for i, c in enumerate(columns):
-        counts = [F.col(f"__{i}_{k}") for k in range(len(LAYOUT_NAMES))]
-        best = _best_layout_struct([cnt / F.col("__rows") for cnt in counts])
+        counts = [F.col(f"{prefix}{i}_{k}") for k in range(len(LAYOUT_NAMES))]
+        best = _best_layout_struct([cnt / F.col(rows_col) for cnt in counts])
         best_k = -best["neg_k"]
         structs.append(F.struct(
             F.lit(c).alias("column_name"),
             F.element_at(layouts, best_k + 1).alias("best_layout"),
             best["share"].alias("share"),
-            F.col(f"__{i}_nn").alias("nonnull"),
+            F.col(f"{prefix}{i}_nn").alias("nonnull"),
             F.element_at(F.array(*counts), best_k + 1).alias("parsed_nonnull")))
     return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def date_layout_shares(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, best_layout, share, nonnull, parsed_nonnull) for string columns."""
+    if not columns:
+        return df.sparkSession.createDataFrame(
+            [], "column_name string, best_layout string, share double, nonnull bigint, parsed_nonnull bigint")
+    wide = df.agg(F.count(F.lit(1)).alias("__rows"), *layout_aggs(columns))
+    return layout_rows(wide, columns)
+
+
 def infer_date_columns(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Per column: timestamp columns pass, numbers never, text when one layout
     parses at least ``threshold`` of all rows."""
@@ -216,15 +229,23 @@ def infer_date_columns(df: DataFrame, threshold: float = 0.8) -> DataFrame:
     return shares.unionByName(fixed)
 
 
+def numeric_aggs(columns: list[str], prefix: str = "__n") -> list[Column]:
+    return [F.count_if(F.coalesce(is_strict_number(F.col(c)), F.lit(False))).alias(f"{prefix}{i}")
+            for i, c in enumerate(columns)]
+
+
+def numeric_rows(wide: DataFrame, columns: list[str], rows_col: str = "__rows", prefix: str = "__n") -> DataFrame:
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), (F.col(f"{prefix}{i}") / F.col(rows_col)).cast("double").alias("share"))
+        for i, c in enumerate(columns)])).alias("s")).select("s.*")
+
+
 def numeric_shares(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, share) of all rows that read as a plain number."""
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, share double")
-    aggs = [F.avg(F.when(is_strict_number(F.col(c)), 1).otherwise(0)).alias(f"__{i}") for i, c in enumerate(columns)]
-    wide = df.agg(*aggs)
-    return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__{i}").cast("double").alias("share"))
-        for i, c in enumerate(columns)])).alias("s")).select("s.*")
+    wide = df.agg(F.count(F.lit(1)).alias("__rows"), *numeric_aggs(columns))
+    return numeric_rows(wide, columns)
 
 
 def infer_numeric_columns(df: DataFrame, threshold: float = 0.8) -> DataFrame:

@@ -18,7 +18,7 @@ from prepline.functions.numbers import decimal_places
 from prepline.functions.similarity import edit_bound, may_reach, similarity
 from prepline.functions.tokens import standardize_missing
 from prepline.functions.types import NUMERIC, category_of, is_float, string_columns
-from prepline.operators.profile import date_layout_shares, numeric_shares, value_counts
+from prepline.operators.profile import layout_aggs, layout_rows, numeric_aggs, numeric_rows, value_counts
 
 
 def _empty(spark, schema: str) -> DataFrame:
@@ -29,32 +29,85 @@ def _explode_structs(wide: DataFrame, structs) -> DataFrame:
     return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+class Context:
+    """Inputs shared by the checks of one table: the token-standardised table, the
+    long pass of value counts over its string columns and the date-layout
+    shares.  With ``reuse=True`` the two derived tables are checkpointed to the
+    shared work folder once and every check reads them back, instead of each
+    check re-scanning the table."""
+
+    def __init__(self, df: DataFrame, reuse: bool = False):
+        self.df = df
+        self.std = standardize_missing(df)
+        self.strings = string_columns(self.std)
+        self.reuse = reuse
+        self.numeric = [f.name for f in self.std.schema.fields if category_of(f.dataType) == NUMERIC]
+        self._vc = None
+        self._wide = None
+
+    @property
+    def wide(self) -> DataFrame:
+        """One row from ONE scan: row count, NULL counts of every column, date-layout
+        and number parse counts of string columns, mean/std/count of numeric columns."""
+        if self._wide is None:
+            std = self.std
+            aggs = [F.count(F.lit(1)).alias("__rows")]
+            aggs += [F.count_if(F.col(c).isNull()).alias(f"__m{i}") for i, c in enumerate(std.columns)]
+            aggs += layout_aggs(self.strings) + numeric_aggs(self.strings)
+            for i, c in enumerate(self.numeric):
+                v = F.col(c).cast("double")
+                aggs += [F.avg(v).alias(f"__zm{i}"), F.stddev_pop(v).alias(f"__zs{i}"), F.count(v).alias(f"__zn{i}")]
+            wide = std.agg(*aggs)
+            self._wide = wide.checkpoint() if self.reuse else wide
+        return self._wide
+
+    @property
+    def vc(self) -> DataFrame:
+        if self._vc is None:
+            vc = value_counts(self.std, self.strings)
+            self._vc = vc.checkpoint() if self.reuse else vc
+        return self._vc
+
+    @property
+    def shares(self) -> DataFrame:
+        return layout_rows(self.wide, self.strings)
+
+    @property
+    def numeric_shares(self) -> DataFrame:
+        return numeric_rows(self.wide, self.strings)
+
+
+def _ctx(df: DataFrame, ctx: Context | None) -> Context:
+    if ctx is None:
+        from prepline.session import checkpoint_root
+        checkpoint_root(df.sparkSession)
+        return Context(df)
+    return ctx
+
+
 # ------------------------------------------------------------------ missing
 
-def missing_value_check(df: DataFrame, high_percent: float = 20.0) -> DataFrame:
+def missing_value_check(df: DataFrame, high_percent: float = 20.0, ctx: Context | None = None) -> DataFrame:
     """Per column with missing values: count, percent of rows (2 decimals), high flag."""
-    std = standardize_missing(df)
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_if(F.col(c).isNull()).alias(f"__{i}") for i, c in enumerate(std.columns)]
-    wide = std.agg(*aggs)
-    out = _explode_structs(wide, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__{i}").alias("count"),
-                 F.bround(F.lit(100.0) * F.col(f"__{i}") / F.col("__rows"), 2).alias("percent"))
-        for i, c in enumerate(std.columns)])
+    ctx = _ctx(df, ctx)
+    out = _explode_structs(ctx.wide, [
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("count"),
+                 F.bround(F.lit(100.0) * F.col(f"__m{i}") / F.col("__rows"), 2).alias("percent"))
+        for i, c in enumerate(ctx.std.columns)])
     return out.where(F.col("count") > 0).withColumn("high", F.col("percent") > high_percent)
 
 
 # ------------------------------------------------------------------ types
 
-def type_suggestions(std: DataFrame, threshold: float = 0.8) -> DataFrame:
+def type_suggestions(ctx: Context, threshold: float = 0.8) -> DataFrame:
     """(column_name, suggested_type, date_share, best_layout, numeric_share) for every
     string column; suggested_type NULL when neither test passes."""
-    strings = string_columns(std)
+    std, strings = ctx.std, ctx.strings
     if not strings:
         return _empty(std.sparkSession, "column_name string, suggested_type string, share double, "
                                         "best_layout string, numeric_share double")
-    dates = date_layout_shares(std, strings).select("column_name", "best_layout", "share")
-    nums = numeric_shares(std, strings).withColumnRenamed("share", "numeric_share")
+    dates = ctx.shares.select("column_name", "best_layout", "share")
+    nums = ctx.numeric_shares.withColumnRenamed("share", "numeric_share")
     # both sides hold one row per string column
     j = dates.join(F.broadcast(nums), "column_name")
     return j.select("column_name",
@@ -63,29 +116,27 @@ def type_suggestions(std: DataFrame, threshold: float = 0.8) -> DataFrame:
                     "share", "best_layout", "numeric_share")
 
 
-def type_mismatch_check(df: DataFrame, threshold: float = 0.8) -> DataFrame:
+def type_mismatch_check(df: DataFrame, threshold: float = 0.8, ctx: Context | None = None) -> DataFrame:
     """String columns whose values look like dates or numbers, with the type to use."""
-    std = standardize_missing(df)
-    return (type_suggestions(std, threshold).where(F.col("suggested_type").isNotNull())
+    ctx = _ctx(df, ctx)
+    return (type_suggestions(ctx, threshold).where(F.col("suggested_type").isNotNull())
             .select("column_name", F.lit("string").alias("current_type"), "suggested_type"))
 
 
 # ------------------------------------------------------------------ consistency
 
-def case_variation_check(df: DataFrame) -> DataFrame:
+def case_variation_check(df: DataFrame, ctx: Context | None = None) -> DataFrame:
     """Groups of distinct values that differ only in case, per string column."""
-    std = standardize_missing(df)
-    vc = value_counts(std, string_columns(std))
+    vc = _ctx(df, ctx).vc
     return (vc.groupBy("column_name", F.lower("value").alias("lower_value"))
             .agg(F.array_sort(F.collect_list("value")).alias("variants"))
             .withColumn("n_variants", F.size("variants"))
             .where(F.col("n_variants") >= 2))
 
 
-def length_variation_check(df: DataFrame, dominant_share: float = 90.0) -> DataFrame:
+def length_variation_check(df: DataFrame, dominant_share: float = 90.0, ctx: Context | None = None) -> DataFrame:
     """Per string column with more than one value length: dominant length and share."""
-    std = standardize_missing(df)
-    vc = value_counts(std, string_columns(std))
+    vc = _ctx(df, ctx).vc
     by_len = vc.groupBy("column_name", F.length("value").alias("len")).agg(F.sum("n").alias("n"))
     per_col = by_len.groupBy("column_name").agg(
         F.max_by("len", F.struct(F.col("n"), -F.col("len"))).alias("dominant_length"),
@@ -120,21 +171,22 @@ def decimal_places_check(df: DataFrame, dominant_share: float = 90.0) -> DataFra
                       ((F.col("__kinds") > 1) & (F.col("__dom_pct") < dominant_share)).alias("varies"))
 
 
-def date_format_check(df: DataFrame, threshold: float = 0.8, examples: int = 5) -> DataFrame:
+def date_format_check(df: DataFrame, threshold: float = 0.8, examples: int = 5,
+                      ctx: Context | None = None) -> DataFrame:
     """For string columns judged to hold dates: parse share of non-NULL values under
     the best layout and up to ``examples`` failing values.
 
     The date/no-date decision is a one-row-per-column aggregate collected to the
     driver; the failing examples then come from one bounded ``limit`` per date
     column, so no group of values is gathered into a single task."""
-    std = standardize_missing(df)
-    strings = string_columns(std)
+    ctx = _ctx(df, ctx)
+    std, strings = ctx.std, ctx.strings
     spark = df.sparkSession
     schema = ("column_name string, best_layout string, success_percent double, failed_count bigint, "
               "failed_examples array<string>")
     if not strings:
         return _empty(spark, schema)
-    shares = date_layout_shares(std, strings)
+    shares = ctx.shares
     decided = [r for r in shares.where(F.col("share") >= threshold).collect()
                if r["nonnull"] and 0 < r["parsed_nonnull"] < r["nonnull"]]
     if not decided:
@@ -155,15 +207,16 @@ def date_format_check(df: DataFrame, threshold: float = 0.8, examples: int = 5)
         F.coalesce("failed_examples", F.array().cast("array<string>")).alias("failed_examples"))
 
 
-def column_consistency(df: DataFrame, threshold: float = 0.8) -> DataFrame:
+def column_consistency(df: DataFrame, threshold: float = 0.8, ctx: Context | None = None) -> DataFrame:
     """One verdict per column: first of case, length, decimal, date-format variation."""
     spark = df.sparkSession
-    case = case_variation_check(df).select("column_name").distinct().withColumn("__case", F.lit(True))
-    length = (length_variation_check(df).where("varies").select("column_name")
+    ctx = _ctx(df, ctx)
+    case = case_variation_check(df, ctx=ctx).select("column_name").distinct().withColumn("__case", F.lit(True))
+    length = (length_variation_check(df, ctx=ctx).where("varies").select("column_name")
               .withColumn("__len", F.lit(True)))
     dec = (decimal_places_check(df).where("varies").select("column_name").distinct()
            .withColumn("__dec", F.lit(True)))
-    date = date_format_check(df, threshold).select("column_name").withColumn("__date", F.lit(True))
+    date = date_format_check(df, threshold, ctx=ctx).select("column_name").withColumn("__date", F.lit(True))
     cols = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __pos int")
     j = cols
     # every side holds at most one row per column
@@ -179,14 +232,13 @@ def column_consistency(df: DataFrame, threshold: float = 0.8) -> DataFrame:
 # ------------------------------------------------------------------ typos
 
 def potential_typos(df: DataFrame, max_distinct: int = 100, threshold: float = 0.8,
-                    min_length: int = 3) -> DataFrame:
+                    min_length: int = 3, ctx: Context | None = None) -> DataFrame:
     """Similar value pairs in string columns with 1..max_distinct distinct values.
 
     Values are ranked by count (descending, ties by text); every pair within such
     a column is at most max_distinct*(max_distinct-1)/2 pairs, checked first by a
     native length bound and then by the similarity ratio."""
-    std = standardize_missing(df)
-    vc = value_counts(std, string_columns(std))
+    vc = _ctx(df, ctx).vc
     small = (vc.groupBy("column_name").agg(F.count(F.lit(1)).alias("__d"))
              .where(F.col("__d") <= max_distinct).select("column_name"))
     # one row per string column on the broadcast side
@@ -248,27 +300,26 @@ def typo_candidates(df: DataFrame, exclude: tuple[str, ...] = (), threshold: flo
 # ------------------------------------------------------------------ outliers
 
 def zscore_outlier_check(df: DataFrame, min_values: int = 10, z: float = 3.0,
-                         high_percent: float = 5.0) -> DataFrame:
+                         high_percent: float = 5.0, ctx: Context | None = None) -> DataFrame:
     """Per numeric column with more than ``min_values`` present values, the count of
     values more than ``z`` population standard deviations from the mean.
 
-    Two passes: a one-row statistics aggregate, broadcast to every task, then a
-    counting aggregate; no per-column shuffle."""
-    num = [f.name for f in df.schema.fields if category_of(f.dataType) == NUMERIC]
+    Two passes: the one-row statistics aggregate (shared with the other checks),
+    broadcast to every task, then a counting aggregate; no per-column shuffle."""
+    ctx = _ctx(df, ctx)
+    num = ctx.numeric
     if not num:
         return _empty(df.sparkSession, "column_name string, count bigint, percent double, high boolean")
-    vals = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias(c) for c in num]
-    base = df.select(*vals)
-    stats = base.agg(*[e for i, c in enumerate(num) for e in (
-        F.avg(c).alias(f"__m{i}"), F.stddev_pop(c).alias(f"__s{i}"), F.count(c).alias(f"__n{i}"))])
+    base = ctx.std.select(*[F.col(c).cast("double").alias(c) for c in num])
+    stats = ctx.wide.select(*[F.col(f"__z{k}{i}") for i in range(len(num)) for k in ("m", "s", "n")])
     # the statistics side is exactly one row
     j = base.crossJoin(F.broadcast(stats))
-    counts = j.agg(*[F.count_if((F.col(f"__s{i}") > 0) &
-                                (F.abs(F.col(c) - F.col(f"__m{i}")) / F.col(f"__s{i}") > z)).alias(f"__o{i}")
+    counts = j.agg(*[F.count_if((F.col(f"__zs{i}") > 0) &
+                                (F.abs(F.col(c) - F.col(f"__zm{i}")) / F.col(f"__zs{i}") > z)).alias(f"__o{i}")
                      for i, c in enumerate(num)],
-                   *[F.first(F.col(f"__n{i}")).alias(f"__n{i}") for i in range(len(num))])
+                   *[F.first(F.col(f"__zn{i}")).alias(f"__zn{i}") for i in range(len(num))])
     out = _explode_structs(counts, [
-        F.struct(F.lit(c).alias("column_name"), F.col(f"__o{i}").alias("count"), F.col(f"__n{i}").alias("n"))
+        F.struct(F.lit(c).alias("column_name"), F.col(f"__o{i}").alias("count"), F.col(f"__zn{i}").alias("n"))
         for i, c in enumerate(num)])
     return (out.where((F.col("n") > min_values) & (F.col("count") > 0))
             .select("column_name", "count", F.bround(F.lit(100.0) * F.col("count") / F.col("n"), 2).alias("percent"))
@@ -277,16 +328,21 @@ def zscore_outlier_check(df: DataFrame, min_values: int = 10, z: float = 3.0,
 
 # ------------------------------------------------------------------ report
 
-def quality_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(per-column issue table, one-row summary)."""
+def quality_report(df: DataFrame, ctx: Context | None = None) -> tuple[DataFrame, DataFrame]:
+    """(per-column issue table, one-row summary).  The checks share one context
+    whose derived tables are checkpointed once."""
     spark = df.sparkSession
+    if ctx is None:
+        from prepline.session import checkpoint_root
+        checkpoint_root(spark)
+        ctx = Context(df, reuse=True)
     cols = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __pos int")
-    miss = missing_value_check(df).select("column_name", F.col("percent").alias("missing_percent"),
+    miss = missing_value_check(df, ctx=ctx).select("column_name", F.col("percent").alias("missing_percent"),
                                           F.col("high").alias("__hm"))
-    types = type_mismatch_check(df).select("column_name", "suggested_type")
-    cons = column_consistency(df).select("column_name", "issue_type")
-    typo = potential_typos(df).select("column_name").distinct().withColumn("__typo", F.lit(True))
-    outl = zscore_outlier_check(df).select("column_name", F.col("percent").alias("outlier_percent"),
+    types = type_mismatch_check(df, ctx=ctx).select("column_name", "suggested_type")
+    cons = column_consistency(df, ctx=ctx).select("column_name", "issue_type")
+    typo = potential_typos(df, ctx=ctx).select("column_name").distinct().withColumn("__typo", F.lit(True))
+    outl = zscore_outlier_check(df, ctx=ctx).select("column_name", F.col("percent").alias("outlier_percent"),
                                            F.col("high").alias("__ho"))
     j = cols
     for side in (miss, types, cons, typo, outl):  # each at most one row per column
@@ -302,8 +358,8 @@ def quality_report(df: DataFrame) -> tuple[DataFrame, DataFrame]:
                       *[v.alias(k) for k, v in flags.items()], "__pos")
     report = report.withColumn("issue_count", sum(F.col(k).cast("int") for k in flags).cast("int"))
     report = report.withColumn("critical", F.col("high_missing") | F.col("consistency_issue"))
-    report = report.orderBy("__pos").drop("__pos")
-    summary = report.agg(F.count_if(F.col("issue_count") > 0).alias("columns_with_issues"),
+    report = report.orderBy("__pos")
+    summary = report.drop("__pos").agg(F.count_if(F.col("issue_count") > 0).alias("columns_with_issues"),
                          F.sum("issue_count").cast("bigint").alias("total_issues"),
                          F.count_if("critical").alias("critical_issues"))
     return report, summary
@@ -313,33 +369,35 @@ PRIORITY_RANK = {"high": 1, "medium": 2, "low": 3}
 CATEGORY_RANK = {"missing_values": 1, "data_type": 2, "consistency": 3, "typos": 4, "outliers": 5}
 
 
-def cleaning_suggestions(df: DataFrame) -> DataFrame:
-    """Ranked suggestions derived from the checks (high priority first)."""
-    spark = df.sparkSession
-    cols = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __pos int")
-    miss = missing_value_check(df).select(
-        "column_name", F.lit("missing_values").alias("type"),
-        F.when(F.col("percent") > 50, "high").when(F.col("percent") > 20, "medium").otherwise("low").alias("priority"),
-        F.when(F.col("percent") > 50, "drop_column").when(F.col("percent") > 20, "handle_missing")
+def cleaning_suggestions(df: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """Ranked suggestions derived from the per-column issue table (high priority
+    first; then missing values, data type, consistency, typos, outliers; then
+    column position).  Built from the report so no check runs twice."""
+    if report is None:
+        report, _ = quality_report(df)
+    r = report
+    miss = r.where(F.col("missing_percent").isNotNull()).select(
+        "column_name", "__pos", F.lit("missing_values").alias("type"),
+        F.when(F.col("missing_percent") > 50, "high").when(F.col("missing_percent") > 20, "medium")
+         .otherwise("low").alias("priority"),
+        F.when(F.col("missing_percent") > 50, "drop_column").when(F.col("missing_percent") > 20, "handle_missing")
          .otherwise("standardize_missing").alias("action"))
-    types = type_mismatch_check(df).select("column_name", F.lit("data_type").alias("type"),
-                                           F.lit("high").alias("priority"), F.lit("convert_type").alias("action"))
-    cons = column_consistency(df).where(F.col("issue_type").isNotNull()).select(
-        "column_name", F.lit("consistency").alias("type"), F.lit("medium").alias("priority"),
+    types = r.where("type_issue").select("column_name", "__pos", F.lit("data_type").alias("type"),
+                                         F.lit("high").alias("priority"), F.lit("convert_type").alias("action"))
+    cons = r.where("consistency_issue").select(
+        "column_name", "__pos", F.lit("consistency").alias("type"), F.lit("medium").alias("priority"),
         F.when(F.col("issue_type") == "case_variation", "standardize_case")
          .when(F.col("issue_type") == "decimal_variation", "standardize_decimals")
          .otherwise("check_consistency").alias("action"))
-    typo = potential_typos(df).select("column_name").distinct().select(
-        "column_name", F.lit("typos").alias("type"), F.lit("medium").alias("priority"),
-        F.lit("review_typos").alias("action"))
-    outl = zscore_outlier_check(df).select(
-        "column_name", F.lit("outliers").alias("type"),
-        F.when(F.col("percent") > 10, "medium").otherwise("low").alias("priority"),
-        F.when(F.col("percent") > 10, "handle_outliers").otherwise("review_outliers").alias("action"))
+    typo = r.where("typo_issue").select("column_name", "__pos", F.lit("typos").alias("type"),
+                                        F.lit("medium").alias("priority"), F.lit("review_typos").alias("action"))
+    outl = r.where(F.col("outlier_percent").isNotNull()).select(
+        "column_name", "__pos", F.lit("outliers").alias("type"),
+        F.when(F.col("outlier_percent") > 10, "medium").otherwise("low").alias("priority"),
+        F.when(F.col("outlier_percent") > 10, "handle_outliers").otherwise("review_outliers").alias("action"))
     allx = miss.unionByName(types).unionByName(cons).unionByName(typo).unionByName(outl)
     pr = F.create_map(*[x for k, v in PRIORITY_RANK.items() for x in (F.lit(k), F.lit(v))])
     cr = F.create_map(*[x for k, v in CATEGORY_RANK.items() for x in (F.lit(k), F.lit(v))])
-    j = allx.join(F.broadcast(cols), "column_name")  # one row per column
-    # a handful of rows per column: ranking them in one window is bounded by the column count
+    # at most five rows per column: one ranking window over them is bounded by the column count
     w = Window.orderBy(pr[F.col("priority")], cr[F.col("type")], F.col("__pos"))
-    return j.select(F.row_number().over(w).cast("int").alias("rank"), "priority", "type", "column_name", "action")
+    return allx.select(F.row_number().over(w).cast("int").alias("rank"), "priority", "type", "column_name", "action")

@@ -61,12 +61,19 @@ def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None
     report, summary = quality.quality_report(_m(spark, data_dir))
     out = out_dir or run_dir(spark, "quality_report")
     report.write.parquet(f"{out}/issues")
+    issues = spark.read.parquet(f"{out}/issues")
     summary.write.parquet(f"{out}/summary")
-    return spark.read.parquet(f"{out}/issues")
+    return issues.orderBy("__pos").drop("__pos")
 
 
 def cleaning_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.cleaning_suggestions(_m(spark, data_dir))
+    """Suggestions ranked from the quality report (the report is written once and
+    read back, so its checks are not re-planned under the ranking window)."""
+    m = _m(spark, data_dir)
+    report, _ = quality.quality_report(m)
+    out = run_dir(spark, "suggestions")
+    report.write.parquet(f"{out}/issues")
+    return quality.cleaning_suggestions(m, spark.read.parquet(f"{out}/issues"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
