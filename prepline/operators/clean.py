@@ -19,6 +19,7 @@ from prepline.functions.numbers import shortest_text, strict_double
 from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import NUMERIC, TEXT, category_of, is_float
 from prepline.operators.common import small_side, with_stats
+from prepline.operators.quantiles import quantile_row
 
 TEXT_FILL = "N/A"
 
@@ -73,9 +74,11 @@ def impute(df: DataFrame, columns: list[str], method: str, custom_value: str | N
         except (TypeError, ValueError):
             raise ValueError(f"custom value {custom_value!r} is not a number") from None
     stats = None
-    if method in ("mean", "median") and num:
-        agg = F.avg if method == "mean" else F.median
-        stats = df.agg(*[agg(_present(df, c).cast("double")).alias(f"__fill_{c}") for c in num])
+    if method == "mean" and num:
+        stats = df.agg(*[F.avg(_present(df, c).cast("double")).alias(f"__fill_{c}") for c in num])
+    elif method == "median" and num:
+        med = quantile_row(df, {c: _present(df, c) for c in num}, [0.5], lambda c: f"__med_{c}")
+        stats = med.select(*[F.col(f"__med_{c}")[0].alias(f"__fill_{c}") for c in num])
     elif method == "mode":
         stats = column_modes(df, columns).select(*[F.col(c).alias(f"__fill_{c}") for c in columns])
     base = with_stats(df, stats) if stats is not None else df
@@ -131,15 +134,15 @@ def correct_formats(df: DataFrame, date_columns: list[str], numeric_columns: lis
 # ------------------------------------------------------------------ outliers
 
 def outlier_stats(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: n, mean, population and sample std, q1 and q3 (linear interpolation)
-    of the present values of each column."""
+    """One row: n, mean, population and sample std, q1 and q3 (linear interpolation,
+    by distributed selection) of the present values of each column."""
     aggs = []
     for c in columns:
         v = _present(df, c).cast("double")
         aggs += [F.count(v).alias(f"__n_{c}"), F.avg(v).alias(f"__mean_{c}"),
-                 F.stddev_pop(v).alias(f"__sp_{c}"), F.stddev_samp(v).alias(f"__ss_{c}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias(f"__q_{c}")]
-    return df.agg(*aggs)
+                 F.stddev_pop(v).alias(f"__sp_{c}"), F.stddev_samp(v).alias(f"__ss_{c}")]
+    quartiles = quantile_row(df, {c: _present(df, c) for c in columns}, [0.25, 0.75], lambda c: f"__q_{c}")
+    return df.agg(*aggs).crossJoin(quartiles)  # one row on each side
 
 
 def _limits(c: str, method: str, z: float = 3.0, k: float = 1.5) -> tuple[Column, Column, Column]:
@@ -225,14 +228,17 @@ def replace_outliers(df: DataFrame, columns: list[str], method: str = "zscore",
     values (a second aggregate over the first one's limits)."""
     stats = outlier_stats(df, columns)
     j = with_stats(df, stats)
-    agg = F.avg if replace_with == "mean" else F.median
     flags = {}
     for c in columns:
         is_out, _, _ = _limits(c, method)
         flags[c] = F.coalesce(~is_missing(df, c) & is_out, F.lit(False)) & _enough(c, min_values)
     flagged = j.select("*", *[flags[c].alias(f"__out_{c}") for c in columns])
-    repl_stats = flagged.agg(*[agg(F.when(~F.col(f"__out_{c}"), _present(df, c).cast("double"))).alias(f"__r_{c}")
-                               for c in columns])
+    kept = {c: F.when(~F.col(f"__out_{c}"), _present(df, c).cast("double")) for c in columns}
+    if replace_with == "mean":
+        repl_stats = flagged.agg(*[F.avg(kept[c]).alias(f"__r_{c}") for c in columns])
+    else:
+        med = quantile_row(flagged, kept, [0.5], lambda c: f"__rm_{c}")
+        repl_stats = med.select(*[F.col(f"__rm_{c}")[0].alias(f"__r_{c}") for c in columns])
     k = with_stats(flagged, repl_stats)
     repl = {c: F.when(F.col(f"__out_{c}"), F.col(f"__r_{c}")).otherwise(F.col(c)).cast(df.schema[c].dataType)
             for c in columns}

@@ -25,6 +25,7 @@ from prepline.functions.numbers import is_strict_number
 from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import (DATETIME, NUMERIC, category_of, is_float,
                                       type_name)
+from prepline.operators.quantiles import quantile_row
 
 
 
@@ -86,10 +87,8 @@ def _stats_aggs(df: DataFrame, quantiles: str) -> list[Column]:
         cat = category_of(f.dataType)
         if cat == NUMERIC:
             v = present(df, f.name).cast("double")
-            med = (F.median(v) if quantiles == "exact"
-                   else F.percentile_approx(v, 0.5, 10000).cast("double"))
             aggs += [F.min(v).alias(p + "min"), F.max(v).alias(p + "max"), F.avg(v).alias(p + "mean"),
-                     med.alias(p + "median"), F.stddev_samp(v).alias(p + "std"),
+                     F.stddev_samp(v).alias(p + "std"),
                      F.count_if(v == 0).alias(p + "zeros"), F.count_if(v < 0).alias(p + "neg")]
         elif cat == DATETIME:
             v = F.col(f.name).cast("timestamp_ntz")
@@ -102,8 +101,19 @@ def _stats_aggs(df: DataFrame, quantiles: str) -> list[Column]:
 
 
 def _full_stats(df: DataFrame, quantiles: str = "exact") -> DataFrame:
-    """One row per column with every statistic (internal superset of both layouts)."""
+    """One row per column with every statistic (internal superset of both layouts).
+    Medians come from distributed exact selection (or a sketch with
+    ``quantiles='approx'``), joined as one more single-row table."""
     wide = df.agg(*_stats_aggs(df, quantiles))
+    num = [(i, f.name) for i, f in enumerate(df.schema.fields) if category_of(f.dataType) == NUMERIC]
+    if num:
+        if quantiles == "exact":
+            med = quantile_row(df, {n: present(df, n) for _, n in num}, [0.5], lambda n: n)
+            med = med.select(*[F.col(f"`{n}`").alias(f"__{i}_median") for i, n in num])
+        else:
+            med = df.agg(*[F.array(F.percentile_approx(present(df, n).cast("double"), 0.5, 10000).cast("double"))
+                           .alias(f"__{i}_median") for i, n in num])
+        wide = wide.crossJoin(med)  # one row on each side
     rows = F.col("__rows")
     structs = []
     for i, f in enumerate(df.schema.fields):
@@ -122,7 +132,7 @@ def _full_stats(df: DataFrame, quantiles: str = "exact") -> DataFrame:
             (F.col(p + "min") if num else _null("double")).alias("min"),
             (F.col(p + "max") if num else _null("double")).alias("max"),
             (F.col(p + "mean") if num else _null("double")).alias("mean"),
-            (F.col(p + "median") if num else _null("double")).alias("median"),
+            (F.col(p + "median")[0] if num else _null("double")).alias("median"),
             (F.col(p + "std") if num else _null("double")).alias("std"),
             (F.col(p + "zeros") if num else _null("bigint")).alias("zeros"),
             (_pct(F.col(p + "zeros"), rows) if num else _null("double")).alias("zeros_percent"),
