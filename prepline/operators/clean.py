@@ -18,7 +18,7 @@ from prepline.functions.dates import as_text, parse_any
 from prepline.functions.numbers import shortest_text, strict_double
 from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import NUMERIC, TEXT, category_of, is_float
-from prepline.operators.common import small_side, with_stats
+from prepline.operators.common import side_by_side, small_side, with_stats
 from prepline.operators.quantiles import quantile_row
 
 TEXT_FILL = "N/A"
@@ -142,7 +142,7 @@ def outlier_stats(df: DataFrame, columns: list[str]) -> DataFrame:
         aggs += [F.count(v).alias(f"__n_{c}"), F.avg(v).alias(f"__mean_{c}"),
                  F.stddev_pop(v).alias(f"__sp_{c}"), F.stddev_samp(v).alias(f"__ss_{c}")]
     quartiles = quantile_row(df, {c: _present(df, c) for c in columns}, [0.25, 0.75], lambda c: f"__q_{c}")
-    return df.agg(*aggs).crossJoin(quartiles)  # one row on each side
+    return side_by_side(df.agg(*aggs), quartiles)
 
 
 def _limits(c: str, method: str, z: float = 3.0, k: float = 1.5) -> tuple[Column, Column, Column]:

@@ -15,6 +15,20 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     return F.broadcast(df) if df.count() <= limit else df
 
 
+def one_row(stats: DataFrame) -> list:
+    """The single row of a statistics aggregate as typed literal columns.  The row is
+    a handful of numbers; attaching them as literals keeps the plan a plain
+    projection (no join) and lets Catalyst fold them into the expressions."""
+    row = stats.first()
+    return [F.lit(None).cast(f.dataType).alias(f.name) if row is None or row[f.name] is None
+            else F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in stats.schema.fields]
+
+
 def with_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach a one-row statistics frame to every row (broadcast of exactly one row)."""
-    return df.crossJoin(F.broadcast(stats))
+    """Attach a one-row statistics frame to every row as literal columns."""
+    return df.select("*", *one_row(stats))
+
+
+def side_by_side(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Two one-row frames as one row (the second attached as literals)."""
+    return with_stats(a, b)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from prepline.functions.similarity import similarity
 from prepline.functions.text import format_identifier, normalize_header
-from prepline.operators.common import small_side
+from prepline.operators.common import small_side, with_stats
 
 TARGET_SHEET = "Target header"
 MSG_MISSING = "Template is missing required sheets: Target header"
@@ -38,7 +38,7 @@ def validate_templates(templates: DataFrame) -> DataFrame:
                    .alias("message"),
                    F.when(valid, F.col("__targets")).otherwise(F.lit(0)).cast("bigint").alias("target_count"))
     first = out.where("valid").agg(F.min("template_id").alias("__chosen"))
-    return (out.crossJoin(F.broadcast(first))  # one-row side
+    return (with_stats(out, first)
             .select("template_id", "valid", "message", "target_count",
                     F.coalesce(F.col("template_id") == F.col("__chosen"), F.lit(False)).alias("chosen")))
 
@@ -65,13 +65,32 @@ def normalized_headers(headers: DataFrame) -> DataFrame:
             .select("header", normalize_header(F.col("header")).alias("normalized")))
 
 
+def template_rows(targets: DataFrame, limit: int = 100_000) -> list:
+    """The target template's rows on the driver.  A template is a small
+    configuration table (one row per target column); the size is checked."""
+    rows = targets.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"a header template with more than {limit} targets is not supported")
+    return rows
+
+
+def _with_each(df: DataFrame, rows: list, schema: list[tuple[str, str]]) -> DataFrame:
+    """Every row of ``df`` paired with each of ``rows`` (a template-sized list),
+    by exploding a literal array: no join, no shuffle."""
+    structs = [F.struct(*[F.lit(r[i]).cast(t).alias(n) for i, (n, t) in enumerate(schema)]) for r in rows]
+    if not structs:
+        return df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in schema]).where(F.lit(False))
+    return df.select("*", F.explode(F.array(*structs)).alias("__t")).select(
+        *[F.col(c) for c in df.columns], *[F.col(f"__t.{n}").alias(n) for n, _ in schema])
+
+
 def similarity_scores(headers: DataFrame, targets: DataFrame) -> DataFrame:
     """(source_norm, target_norm, score) for every distinct non-empty normalised
     source header and distinct normalised target."""
     s = (headers.where(F.col("header").isNotNull()).select(normalize_header(F.col("header")).alias("source_norm"))
          .where(F.col("source_norm") != "").distinct())
-    t = targets.select(normalize_header(F.col("header")).alias("target_norm")).distinct()
-    pairs = s.crossJoin(small_side(t))  # target side: one template's headers
+    t = template_rows(targets.select(normalize_header(F.col("header")).alias("target_norm")).distinct())
+    pairs = _with_each(s, t, [("target_norm", "string")])
     return pairs.select("source_norm", "target_norm",
                         similarity(F.col("source_norm"), F.col("target_norm")).alias("score"))
 
@@ -106,7 +125,8 @@ def best_fuzzy(headers: DataFrame, targets: DataFrame, threshold: float = 0.8) -
     cand = _fuzzy_candidates(targets)
     s = (headers.where(F.col("header").isNotNull()).select(normalize_header(F.col("header")).alias("source_norm"))
          .where(F.col("source_norm") != "").distinct())
-    pairs = s.crossJoin(small_side(cand))  # candidate side: one template's headers
+    pairs = _with_each(s, template_rows(cand.select("target_norm", "position", "target")),
+                       [("target_norm", "string"), ("position", "int"), ("target", "string")])
     scored = pairs.withColumn("score", similarity(F.col("source_norm"), F.col("target_norm")))
     best = scored.groupBy("source_norm").agg(
         F.max_by(F.struct("target", "score"), F.struct(F.col("score"), -F.col("position"))).alias("__b"))
@@ -148,7 +168,8 @@ def closest_mapping(headers: DataFrame, targets: DataFrame, cutoff: float = 0.6)
     src = source_headers(headers)
     h = src.select("header").distinct()
     t = targets.select(F.col("header").alias("target")).distinct()
-    scored = h.crossJoin(small_side(t)).withColumn("score", similarity(F.col("target"), F.col("header")))
+    pairs = _with_each(h, template_rows(t), [("target", "string")])
+    scored = pairs.withColumn("score", similarity(F.col("target"), F.col("header")))
     best = (scored.where(F.col("score") >= cutoff).groupBy("header")
             .agg(F.max_by("target", F.struct("score", "target")).alias("__t")))
     return (src.join(best, "header", "left")

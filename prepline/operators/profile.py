@@ -25,6 +25,7 @@ from prepline.functions.numbers import is_strict_number
 from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import (DATETIME, NUMERIC, category_of, is_float,
                                       type_name)
+from prepline.operators.common import with_stats
 from prepline.operators.quantiles import quantile_row
 
 
@@ -113,7 +114,7 @@ def _full_stats(df: DataFrame, quantiles: str = "exact") -> DataFrame:
         else:
             med = df.agg(*[F.array(F.percentile_approx(present(df, n).cast("double"), 0.5, 10000).cast("double"))
                            .alias(f"__{i}_median") for i, n in num])
-        wide = wide.crossJoin(med)  # one row on each side
+        wide = with_stats(wide, med)
     rows = F.col("__rows")
     structs = []
     for i, f in enumerate(df.schema.fields):
@@ -331,7 +332,7 @@ def duplicate_check(df: DataFrame, id_column: str) -> DataFrame:
     a = exact.agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_all"))
     b = by_content.agg(F.count(F.lit(1)).alias("distinct_content"))
     rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    return a.crossJoin(b).select(
+    return with_stats(a, b).select(
         rows.alias("rows"),
         (rows - F.col("distinct_all")).cast("bigint").alias("exact_duplicates"),
         (rows - F.col("distinct_content")).cast("bigint").alias("content_duplicates"),

@@ -18,6 +18,7 @@ from prepline.functions.numbers import decimal_places
 from prepline.functions.similarity import edit_bound, may_reach, similarity
 from prepline.functions.tokens import standardize_missing
 from prepline.functions.types import NUMERIC, category_of, is_float, string_columns
+from prepline.operators.common import with_stats
 from prepline.operators.profile import layout_aggs, layout_rows, numeric_aggs, numeric_rows, value_counts
 
 
@@ -312,8 +313,7 @@ def zscore_outlier_check(df: DataFrame, min_values: int = 10, z: float = 3.0,
         return _empty(df.sparkSession, "column_name string, count bigint, percent double, high boolean")
     base = ctx.std.select(*[F.col(c).cast("double").alias(c) for c in num])
     stats = ctx.wide.select(*[F.col(f"__z{k}{i}") for i in range(len(num)) for k in ("m", "s", "n")])
-    # the statistics side is exactly one row
-    j = base.crossJoin(F.broadcast(stats))
+    j = with_stats(base, stats)
     counts = j.agg(*[F.count_if((F.col(f"__zs{i}") > 0) &
                                 (F.abs(F.col(c) - F.col(f"__zm{i}")) / F.col(f"__zs{i}") > z)).alias(f"__o{i}")
                      for i, c in enumerate(num)],

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from prepline.functions.tokens import standardize_missing
 from prepline.operators import clean, filters
+from prepline.operators.common import with_stats
 from prepline.session import run_dir
 from prepline.sources.tables import read_table
 
@@ -122,7 +123,7 @@ def remove_duplicates_keep_first(spark: SparkSession, data_dir: str, out_dir: st
            .unionByName(whole.select(F.lit("all").alias("subset"), *cols)))
     total = m.agg(F.count(F.lit(1)).alias("rows"))
     kept = out.groupBy("subset").agg(F.count(F.lit(1)).alias("kept"))
-    removed = kept.crossJoin(F.broadcast(total)).select(
+    removed = with_stats(kept, total).select(
         "subset", (F.col("rows") - F.col("kept")).alias("removed"))
     removed.write.parquet(f"{out_dir or run_dir(spark, 'remove_duplicates')}/removed")
     return out
