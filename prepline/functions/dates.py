@@ -58,7 +58,7 @@ def parse_layout(c: Column, layout: str) -> Column:
 def parse_any(c: Column) -> Column:
     """Timestamp read by the first layout that reads the whole text, else NULL.
     No trimming: ' 2024-01-02' is not a date."""
-    return F.coalesce(*[parse_layout(c, name) for name in LAYOUT_NAMES])
+    return F.when(maybe_date(c), F.coalesce(*[parse_layout(c, name) for name in LAYOUT_NAMES]))
 
 
 def repair_date(c: Column) -> Column:

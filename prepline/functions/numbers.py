@@ -169,7 +169,12 @@ def shortest_text(c: Column) -> Column:
         return let(F.struct(sig.alias("sig"), point.alias("point")), _render)
 
     body = let(let(let(F.abs(c), parse), shortest), render)
-    body = F.when(F.abs(c) == 0, F.lit("0.0")).otherwise(body)
+    # Fast path: between 1e-3 and 1e7 the JVM writes positional digits like
+    # Python, and with at most 15 significant digits they are the shortest.
+    jvm = F.abs(c).cast("string")
+    sig_digits = F.length(F.regexp_replace(F.regexp_replace(F.regexp_replace(jvm, r"\.", ""), r"^0+", ""), r"0+$", ""))
+    plain = (F.abs(c) >= F.lit(1e-3)) & (F.abs(c) < F.lit(1e7)) & (sig_digits <= 15)
+    body = F.when(F.abs(c) == 0, F.lit("0.0")).when(plain, jvm).otherwise(body)
     sign = F.when(c.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(c), F.lit("nan"))
