@@ -1,10 +1,10 @@
 """Reading dates written as text in the eleven accepted layouts.
 
-Each layout is a Spark datetime pattern plus a shape check.  The shape check
-makes the reading strict where Spark's parser is lenient: years have exactly
-four digits, day, month, hour, minute and second one or two, month names are
-letters only.  Spark's resolver already rejects impossible dates (2024-02-30)
-and, with ``try_to_timestamp``, returns NULL instead of failing.
+Each layout is a whole-text pattern whose groups are the date's fields: years
+have exactly four digits, day, month, hour, minute and second one or two, month
+names are English (any case).  The timestamp is assembled from the fields with
+``try_make_timestamp_ntz``, which returns NULL for dates that do not exist
+(2024-02-30), so reading involves no time zone and never fails.
 """
 
 from __future__ import annotations
@@ -14,31 +14,37 @@ from pyspark.sql import functions as F
 
 from prepline.functions.numbers import strip_ws
 
-_D = r"[0-9]{1,2}"
-_Y = r"[0-9]{4}"
-_T = r" [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
-_MON3 = r"[A-Za-z]{3}"
-_MONTH = r"[A-Za-z]+"
-
-# The accepted layouts, in the order they are tried: (Spark pattern, shape).
-DATE_LAYOUTS: list[tuple[str, str]] = [
-    ("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$"),
-    ("M/d/yyyy", rf"^{_D}/{_D}/{_Y}$"),
-    ("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$"),
-    ("yyyy/M/d", rf"^{_Y}/{_D}/{_D}$"),
-    ("yyyy-M-d H:m:s", rf"^{_Y}-{_D}-{_D}{_T}$"),
-    ("M/d/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}$"),
-    ("d/M/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}$"),
-    ("d-MMM-yyyy", rf"^{_D}-{_MON3}-{_Y}$"),
-    ("d-MMMM-yyyy", rf"^{_D}-{_MONTH}-{_Y}$"),
-    ("MMM-d-yyyy", rf"^{_MON3}-{_D}-{_Y}$"),
-    ("MMMM-d-yyyy", rf"^{_MONTH}-{_D}-{_Y}$"),
+_D = r"([0-9]{1,2})"
+_Y = r"([0-9]{4})"
+_T = r" ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
+_MON3 = r"([A-Za-z]{3})"
+_MONTH = r"([A-Za-z]+)"
+
+# The accepted layouts, in the order they are tried: name, whole-text pattern and
+# the meaning of its groups (y year, m month number, b month abbreviation,
+# B month name, d day, H M S time).
+DATE_LAYOUTS: list[tuple[str, str, str]] = [
+    ("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$", "ymd"),
+    ("M/d/yyyy", rf"^{_D}/{_D}/{_Y}$", "mdy"),
+    ("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$", "dmy"),
+    ("yyyy/M/d", rf"^{_Y}/{_D}/{_D}$", "ymd"),
+    ("yyyy-M-d H:m:s", rf"^{_Y}-{_D}-{_D}{_T}$", "ymdHMS"),
+    ("M/d/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}$", "mdyHMS"),
+    ("d/M/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}$", "dmyHMS"),
+    ("d-MMM-yyyy", rf"^{_D}-{_MON3}-{_Y}$", "dby"),
+    ("d-MMMM-yyyy", rf"^{_D}-{_MONTH}-{_Y}$", "dBy"),
+    ("MMM-d-yyyy", rf"^{_MON3}-{_D}-{_Y}$", "bdy"),
+    ("MMMM-d-yyyy", rf"^{_MONTH}-{_D}-{_Y}$", "Bdy"),
 ]
 
-LAYOUT_NAMES = [name for name, _ in DATE_LAYOUTS]
+LAYOUT_NAMES = [name for name, _, _ in DATE_LAYOUTS]
 
+# English month names in calendar order (matched in any case); the abbreviations
+# are their first three letters.
+MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "august", "september",
+               "october", "november", "december"]
 
-# Any accepted layout has this outline; text without it skips every parser.
+# Any accepted layout has this outline; text without it skips every layout.
 DATE_OUTLINE = r"^[0-9A-Za-z]{1,9}[-/][0-9A-Za-z]{1,9}[-/][0-9]{1,4}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
 
 
@@ -47,12 +53,23 @@ def maybe_date(c: Column) -> Column:
     return c.rlike(DATE_OUTLINE)
 
 
+def _month(name: Column, full: bool) -> Column:
+    names = MONTH_NAMES if full else [m[:3] for m in MONTH_NAMES]
+    pairs = [x for k, m in enumerate(names, start=1) for x in (F.lit(m), F.lit(k))]
+    return F.try_element_at(F.create_map(*pairs), F.lower(name))
+
+
 def parse_layout(c: Column, layout: str) -> Column:
-    """Timestamp (without time zone) read by one layout, NULL when it does not read
-    the whole text."""
-    shape = dict(DATE_LAYOUTS)[layout]
-    parsed = F.try_to_timestamp(c, F.lit(layout)).cast("timestamp_ntz")
-    return F.when(c.rlike(shape), parsed)
+    """Timestamp (without time zone) read by one layout, NULL when the layout does
+    not read the whole text or the date does not exist (2024-02-30).  Built from
+    the captured fields, so no time zone is involved."""
+    pattern, fields = {n: (p, f) for n, p, f in DATE_LAYOUTS}[layout]
+    part = {f: F.regexp_extract(c, pattern, k + 1) for k, f in enumerate(fields)}
+    num = lambda f: part[f].try_cast("int") if f in part else F.lit(0)
+    month = (num("m") if "m" in part else _month(part["b"], False) if "b" in part else _month(part["B"], True))
+    sec = num("S")
+    ts = F.try_make_timestamp_ntz(num("y"), month, num("d"), num("H"), num("M"), sec.cast("decimal(16,6)"))
+    return F.when(c.rlike(pattern) & (sec < 60), ts)
 
 
 def parse_any(c: Column) -> Column:

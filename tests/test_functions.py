@@ -23,7 +23,9 @@ ODD_NUMBERS = ["12", "1,234", "1,000.50", "1.234,56", "1..2", "inf", "-Infinity"
 ODD_DATES = ["2024-01-02", "01/02/2024", "13/02/2024", "2024/01/02", "2024-01-02 03:04:05", "01/02/2024 03:04:05",
              "13/02/2024 03:04:05", "02-Jan-2024", "02-January-2024", "Jan-02-2024", "January-02-2024", "1/2/2024",
              "2024-02-30", "soon", "", " 2024-01-02", "02-JAN-2024", "jan-2-2024", "2024-1-2 3:4:5", "31/12/2024",
-             "12/31/2024", "001/02/2024", "02/03/20245", "29/02/2023", "29/02/2024"]
+             "12/31/2024", "001/02/2024", "02/03/20245", "29/02/2023", "29/02/2024", "2024-01-02 03:04:60",
+             "2024-1-2 24:00:00", "31-Jun-2024", "Sept-01-2024", "02-may-2024", "May-2-2024", "2024-03-10 02:30:00",
+             "03/10/2024 02:30:00"]
 
 
 def _values(spark, rows, schema="v string"):
@@ -66,6 +68,16 @@ def test_dates_match_strptime(spark, sf001):
             assert ok[t] == R.date_layout_ok(t, fmt), (layout, t)
 
 
+def test_dates_ignore_session_time_zone(spark):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = _values(spark, ["2024-03-10 02:30:00"]).select(dates.parse_any(F.col("v"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == R.parse_date("2024-03-10 02:30:00")
+
+
 def test_repair_date_keeps_unread_text(spark):
     rows = _values(spark, ODD_DATES).select("v", dates.repair_date(F.col("v")).alias("r")).collect()
     for r in rows:
