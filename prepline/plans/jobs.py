@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepline.functions.dates import parse_any
-from prepline.functions.numbers import strict_double
+from prepline.functions.numbers import shortest_text, strict_double
 from prepline.operators import clean
 from prepline.operators import compile as comp
 from prepline.operators import matching
@@ -41,11 +41,9 @@ def ingest_upload_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     uploads = read_table(spark, data_dir, "uploads")
     headers = read_table(spark, data_dir, "upload_headers")
     rows = read_table(spark, data_dir, "upload_rows")
-    staged_done = log.read_all("staged-", STAGED_SCHEMA)
-    done_batches = {r["batch_id"] for r in staged_done.select("batch_id").distinct().collect()}
-    loaded = up.loaded_files(uploads, headers).select("file_id", "batch_id")
-    if done_batches:
-        loaded = loaded.where(~F.col("batch_id").isin(*done_batches))
+    staged_done = log.read_all("staged-", STAGED_SCHEMA).select("batch_id").distinct()
+    loaded = (up.loaded_files(uploads, headers).select("file_id", "batch_id")
+              .join(staged_done, "batch_id", "left_anti"))
     pending = [r["batch_id"] for r in loaded.select("batch_id").distinct().collect()]
     if pending:
         # the loaded-file list is one row per file; AQE picks the join strategy
@@ -252,8 +250,16 @@ def export_bundle(df: DataFrame, out_root: str, stage: str, history: DataFrame |
                  F.lit(datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")).alias("value")),
     )).alias("s")).select(F.lit("summary").alias("section"), "s.key", "s.value")
     figures = [c for c in stats.columns if c not in ("column_name", "data_type")]
+
+    def as_text(f: str):
+        dtype = stats.schema[f].dataType
+        if isinstance(dtype, T.DoubleType):
+            return shortest_text(F.col(f))
+        if isinstance(dtype, T.TimestampNTZType):
+            return F.date_format(F.col(f), "yyyy-MM-dd HH:mm:ss")
+        return F.col(f).cast("string")
     long = stats.select("column_name", F.explode(F.array(*[
-        F.struct(F.lit(f).alias("stat"), F.col(f).cast("string").alias("value")) for f in figures])).alias("s")) \
+        F.struct(F.lit(f).alias("stat"), as_text(f).alias("value")) for f in figures])).alias("s")) \
         .where(F.col("s.value").isNotNull()) \
         .select(F.lit("column_statistics").alias("section"),
                 F.concat_ws(".", "column_name", "s.stat").alias("key"), F.col("s.value").alias("value"))
