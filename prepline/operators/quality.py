@@ -401,3 +401,36 @@ def cleaning_suggestions(df: DataFrame, report: DataFrame | None = None) -> Data
     # at most five rows per column: one ranking window over them is bounded by the column count
     w = Window.orderBy(pr[F.col("priority")], cr[F.col("type")], F.col("__pos"))
     return allx.select(F.row_number().over(w).cast("int").alias("rank"), "priority", "type", "column_name", "action")
+
+
+# ------------------------------------------------------------------ per-source checks
+
+def missing_by_source(mapped: DataFrame, columns: list[str], source: str = "file_id") -> DataFrame:
+    """(source, column_name, rows, missing, missing_percent) over mapped rows: how
+    much of each target column each source file leaves empty.  One unpivot and a
+    partially aggregated ``groupBy``; a source holding most rows costs one
+    record per task before the shuffle."""
+    long = mapped.select(source, F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("miss")) for c in columns])).alias("s"))
+    g = long.groupBy(source, "s.column_name").agg(F.count(F.lit(1)).alias("rows"),
+                                                  F.count_if("s.miss").alias("missing"))
+    return g.select(source, "column_name", "rows", "missing",
+                    (F.lit(100.0) * F.col("missing") / F.col("rows")).alias("missing_percent"))
+
+
+def code_name_conflicts(df: DataFrame, code: str, name: str) -> DataFrame:
+    """Codes whose cleaned names disagree: code trimmed and upper-cased, name
+    trimmed, inner white space collapsed and lower-cased, missing tokens out.
+    (code, n_names, names sorted, rows).  Distinct (code, name) pairs are counted
+    first, so the per-code list holds distinct names only."""
+    from prepline.functions.text import clean_text
+    std = standardize_missing(df)
+    c = F.upper(clean_text(F.col(code)))
+    n = F.lower(clean_text(F.col(name)))
+    pairs = (std.where(F.col(code).isNotNull() & F.col(name).isNotNull())
+             .groupBy(c.alias("code"), n.alias("name")).agg(F.count(F.lit(1)).alias("rows"))
+             .where((F.col("code") != "") & (F.col("name") != "")))
+    g = pairs.groupBy("code").agg(F.count(F.lit(1)).alias("n_names"),
+                                  F.array_sort(F.collect_list("name")).alias("names"),
+                                  F.sum("rows").alias("rows"))
+    return g.where(F.col("n_names") > 1).select(F.col("code").alias(code), "n_names", "names", "rows")

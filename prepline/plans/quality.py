@@ -129,3 +129,18 @@ ZSCORE_OUTLIER_CHECK_SQL = "SELECT column_name, count, round_even(100.0 * count
         f"(SELECT count({_std(c)}) FROM measurements) AS n"
         for c in ["measurement_id", "result", "detection_limit", "depth_m", "replicate"]) + \
     ") WHERE n > 10 AND count > 0"
+
+
+def missing_by_source_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing share of every template column per uploaded file (after mapping):
+    shows which lab's export leaves a column empty or lacks it."""
+    from prepline.operators import compile as comp
+    mapped, names = comp.mapped_rows(*(read_table(spark, data_dir, n) for n in
+                                       ("uploads", "upload_headers", "upload_rows", "header_templates")))
+    return quality.missing_by_source(mapped, names)
+
+
+def site_code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Site codes carrying more than one site name once case and spacing are
+    cleaned: candidates for a value-mapping rule or a data correction."""
+    return quality.code_name_conflicts(_m(spark, data_dir), "site_code", "site_name")

@@ -212,3 +212,27 @@ def test_sketches(spark, sf001, m):
         col = m[r.column_name]
         exact = col.dropna().nunique()
         assert abs(r.approx_distinct - exact) <= 0.05 * exact + 1, r.column_name
+
+
+def test_missing_by_source_file(spark, sf001):
+    from prepline.plans import uploads
+    mapped = uploads.mapped_upload_rows(spark, sf001).toPandas()
+    got = {(r.file_id, r.column_name): (r.rows, r.missing) for r in quality.missing_by_source_file(spark, sf001).collect()}
+    cols = [c for c in mapped.columns if c not in ("file_id", "row_index")]
+    for file_id, g in mapped.groupby("file_id"):
+        for c in cols:
+            assert got[(file_id, c)] == (len(g), int(g[c].isna().sum())), (file_id, c)
+
+
+def test_site_code_name_conflicts(spark, sf001, m):
+    std = _std(m)
+    names = {}
+    for code, name in zip(std.site_code, std.site_name):
+        if code is None or name is None:
+            continue
+        c, n = R.clean_text(code).upper(), R.clean_text(name).lower()
+        if c and n:
+            names.setdefault(c, set()).add(n)
+    exp = {c: sorted(v) for c, v in names.items() if len(v) > 1}
+    got = {r.site_code: list(r.names) for r in quality.site_code_name_conflicts(spark, sf001).collect()}
+    assert got == exp
