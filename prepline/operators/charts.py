@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from prepline.functions.tokens import present
 from prepline.functions.types import NUMERIC, category_of
 from prepline.operators.common import small_side, with_stats
+from prepline.operators.quantiles import grouped_quantiles
 
 INF = float("inf")
 
@@ -43,9 +44,10 @@ def box_stats(df: DataFrame, y: str, by: str) -> DataFrame:
     """Per group: n, q1, median, q3 (linear interpolation), whiskers (most extreme
     values inside the 1.5*IQR fences) and the count of values outside them."""
     base = df.select(F.col(by), _finite(F.col(y).cast("double")).alias("__y")).where(F.col("__y").isNotNull())
-    q = base.groupBy(by).agg(F.count(F.lit(1)).alias("n"),
-                             F.percentile("__y", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select(by, "n", F.col("__q")[0].alias("q1"), F.col("__q")[1].alias("median"), F.col("__q")[2].alias("q3"))
+    # exact quartiles by distributed selection: a category holding most rows is
+    # spread over all tasks instead of one task's value map
+    q = grouped_quantiles(base, by, F.col("__y"), [0.25, 0.5, 0.75])
+    q = q.select(by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
     q = q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # one row per group on the small side; NULL is its own group (null-safe key)

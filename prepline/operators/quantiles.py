@@ -130,3 +130,70 @@ def quantile_row(df: DataFrame, values: dict[str, Column], probs: list[float], a
     names = list(values)
     schema = ", ".join(f"`{alias(n)}` array<double>" for n in names)
     return df.sparkSession.createDataFrame([tuple(q[n] for n in names)], schema)
+
+
+def grouped_quantiles(df: DataFrame, by: str, value: Column, probs: list[float], buckets: int = 1024,
+                      max_rows: int = 100_000, max_passes: int = 12) -> DataFrame:
+    """(by, n, q_0..q_k) exact quantiles of ``value`` per group, NULL group
+    included, by the same distributed selection: every pass joins the (small,
+    broadcast) table of brackets to the rows, so a group holding most rows is
+    spread over all map tasks and reduced by partial aggregation; the driver only
+    reads the largest bracket size to decide whether to narrow again."""
+    from prepline.operators.common import small_side
+
+    base = df.select(F.col(by).alias("__g"), value.cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    stats = base.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"),
+                                    F.max("__v").alias("__hi"))
+    ranks = []
+    for p in probs:
+        pos = F.lit(p) * (F.col("__n") - 1)
+        ranks += [F.floor(pos) + 1, F.ceil(pos) + 1]
+    targets = (stats.select("__g", "__n", "__lo", "__hi", F.explode(F.array_distinct(F.array(*ranks))).alias("__r"))
+               .select("__g", "__r", "__lo", "__hi", F.lit(0).cast("bigint").alias("__below"),
+                       F.col("__n").alias("__c")))
+    targets = targets.checkpoint()
+
+    def in_bracket(t: DataFrame) -> DataFrame:
+        t = small_side(t)
+        return base.join(t, base["__g"].eqNullSafe(t["__g"])).drop(t["__g"]).where(
+            F.col("__v").between(F.col("__lo"), F.col("__hi")))
+
+    for _ in range(max_passes):
+        open_ = targets.where((F.col("__c") > max_rows) & (F.col("__lo") < F.col("__hi")))
+        if open_.limit(1).count() == 0:
+            break
+        width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
+        rows = in_bracket(open_).withColumn(
+            "__b", F.least(F.floor((F.col("__v") - F.col("__lo")) / width), F.lit(buckets - 1)).cast("int"))
+        hist = rows.groupBy("__g", "__r", "__b").agg(
+            F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"), F.max("__v").alias("__bhi"),
+            F.first("__below").alias("__below"))
+        # at most ``buckets`` rows per (group, rank): small window partitions
+        w = Window.partitionBy("__g", "__r").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("__before", F.coalesce(F.sum("__c").over(w), F.lit(0)))
+        picked = hist.where((F.col("__below") + F.col("__before") < F.col("__r"))
+                            & (F.col("__r") <= F.col("__below") + F.col("__before") + F.col("__c")))
+        narrowed = picked.select("__g", "__r", F.col("__blo").alias("__lo"), F.col("__bhi").alias("__hi"),
+                                 (F.col("__below") + F.col("__before")).alias("__below"), "__c")
+        done = targets.join(open_.select("__g", "__r"), (targets["__g"].eqNullSafe(open_["__g"]))
+                            & (targets["__r"] == open_["__r"]), "left_anti")
+        targets = done.unionByName(narrowed).checkpoint()
+
+    # final: each bracket holds one distinct value or at most ``max_rows`` rows
+    rows = in_bracket(targets)
+    w = Window.partitionBy("__g", "__r").orderBy("__v")
+    exact = (rows.withColumn("__k", F.row_number().over(w))
+             .where(F.col("__below") + F.col("__k") == F.col("__r"))
+             .select("__g", "__r", "__v"))
+    single = targets.where(F.col("__lo") == F.col("__hi")).select("__g", "__r", F.col("__lo").alias("__v"))
+    values = exact.join(single.select("__g", "__r"), (exact["__g"].eqNullSafe(single["__g"]))
+                        & (exact["__r"] == single["__r"]), "left_anti").unionByName(single)
+    per = values.groupBy("__g").agg(F.map_from_entries(F.collect_list(F.struct("__r", "__v"))).alias("__m"))
+    out = stats.join(per, stats["__g"].eqNullSafe(per["__g"]), "left").drop(per["__g"])
+    cols = []
+    for i, p in enumerate(probs):
+        pos = F.lit(p) * (F.col("__n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        a, b = F.col("__m")[lo + 1], F.col("__m")[hi + 1]
+        cols.append(F.when(lo == hi, a).otherwise((hi - pos) * a + (pos - lo) * b).alias(f"q{i}"))
+    return out.select(F.col("__g").alias(by), F.col("__n").alias("n"), *cols)

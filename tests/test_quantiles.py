@@ -43,3 +43,17 @@ def test_empty_and_single(spark):
     assert exact_quantiles(df, {"x": F.col("x")}, [0.5])["x"] == [None]
     one = spark.createDataFrame([(4.0,)], "x double")
     assert exact_quantiles(one, {"x": F.col("x")}, [0.25, 0.5])["x"] == [4.0, 4.0]
+
+
+@pytest.mark.parametrize("max_rows", [3, 100_000])
+def test_grouped_matches_percentile(spark, sf001, max_rows):
+    from prepline.operators.quantiles import grouped_quantiles
+    m = read_table(spark, sf001, "measurements")
+    v = F.nanvl(F.col("result"), F.lit(None).cast("double"))
+    got = {r["analyte"]: [r["q0"], r["q1"], r["q2"]] for r in
+           grouped_quantiles(m, "analyte", v, [0.25, 0.5, 0.75], buckets=8, max_rows=max_rows).collect()}
+    ref = {r["analyte"]: r["q"] for r in m.where(v.isNotNull()).groupBy("analyte").agg(
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q")).collect()}
+    assert set(got) == set(ref)
+    for k in ref:
+        assert got[k] == pytest.approx(ref[k], rel=1e-12, abs=1e-12), k
