@@ -102,20 +102,26 @@ def compile_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str |
     uploads, headers, rows, templates = _compile_inputs(spark, data_dir)
     order = (uploads.groupBy("batch_id").agg(F.min("uploaded_at").alias("first"))
              .orderBy("first", "batch_id").collect())
-    _, names = comp.mapped_rows(uploads.limit(0), headers, rows.limit(0), templates)
+    # the header mapping depends only on header texts: plan it once for all batches
+    mapped, names = comp.mapped_rows(uploads, headers, rows, templates, keep_unmapped_files=False)
     schema = ", ".join(f"`{n}` string" for n in names)
     committed = log.units()
+    stored = schema + ", __h bigint"
     for r in order:
         unit = f"batch-{r['first']:%Y%m%d%H%M%S%f}-{r['batch_id']:020d}"
         if unit in committed:
             continue
-        batch_uploads = uploads.where(F.col("batch_id") == r["batch_id"])
-        fresh = comp.compile_table(batch_uploads, headers, rows, templates)
-        current = log.read_all("batch-", schema)
-        cond = [fresh[n].eqNullSafe(current[n]) for n in names]
+        batch_files = uploads.where(F.col("batch_id") == r["batch_id"]).select("file_id")
+        # the broadcast side is one upload batch's file ids
+        fresh = comp.lower_distinct(mapped.join(F.broadcast(batch_files), "file_id", "left_semi"), names)
+        fresh = fresh.withColumn("__h", F.xxhash64(*names))
+        current = log.read_all("batch-", stored).select("__h", *[F.col(n).alias(f"__c_{n}") for n in names])
+        # a 64-bit row hash is the join key (one cheap key instead of twelve text
+        # columns); the full NULL-safe comparison decides, so collisions are harmless
+        cond = [fresh["__h"] == current["__h"]] + [fresh[n].eqNullSafe(current[f"__c_{n}"]) for n in names]
         log.write(unit, fresh.join(current, cond, "left_anti"))
         committed = log.units()
-    return log.read_all("batch-", schema)
+    return log.read_all("batch-", stored).drop("__h")
 
 
 # ------------------------------------------------------------------ cleaning recipe
