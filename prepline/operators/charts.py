@@ -156,3 +156,28 @@ def default_axes(df: DataFrame) -> DataFrame:
     x = num[0] if num else None
     y = num[1] if len(num) > 1 else x
     return df.sparkSession.createDataFrame([(x, y)], "x_column string, y_column string")
+
+
+def chart_data(df: DataFrame, kind: str, x: str, y: str | None = None, color: str | None = None) -> DataFrame:
+    """The data behind one chart, by kind.
+
+    histogram (x, optional colour); box (y per x, or x alone); bar (binned means of
+    y when x is numeric with more than 20 distinct values, else sums of y per x and
+    colour); line (daily series of y per colour over timestamp x); scatter (density
+    grid of x and y).  Every kind but histogram and box needs y."""
+    if kind == "histogram":
+        return histogram(df, x, color)
+    if kind == "box":
+        return box_stats(df, y, x) if y else box_stats(df.withColumn("__all", F.lit("all")), x, "__all")
+    if y is None:
+        raise ValueError(f"chart kind {kind!r} needs a y column")
+    if kind == "bar":
+        numeric = category_of(df.schema[x].dataType) == NUMERIC
+        if numeric and df.select(x).distinct().limit(21).count() > 20:
+            return binned_means(df, x, y)
+        return stacked_sums(df, x, color or x, y)
+    if kind == "line":
+        return daily_series(df, color or x, x, y)
+    if kind == "scatter":
+        return density_grid(df, x, y)
+    raise ValueError(f"unknown chart kind {kind!r}")

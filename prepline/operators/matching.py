@@ -140,9 +140,11 @@ def fuzzy_match(headers: DataFrame, targets: DataFrame, threshold: float = 0.8)
     return src.join(best, "source_norm").select("file_id", "ordinal", "header", "target", "score")
 
 
-def auto_mapping(headers: DataFrame, targets: DataFrame, threshold: float = 0.8) -> DataFrame:
+def auto_mapping(headers: DataFrame, targets: DataFrame, threshold: float = 0.8,
+                 methods: tuple[str, ...] = ("exact", "case_insensitive", "fuzzy")) -> DataFrame:
     """(file_id, ordinal, header, target, method): exact, else case-insensitive,
-    else fuzzy (>= threshold), else unmapped (NULL).  Without targets every header
+    else fuzzy (>= threshold), else unmapped (NULL); ``methods`` restricts the
+    cascade (e.g. exact and case-insensitive only).  Without targets every header
     maps to itself with method 'identity'."""
     src = source_headers(headers)
     if targets.limit(1).count() == 0:
@@ -155,9 +157,11 @@ def auto_mapping(headers: DataFrame, targets: DataFrame, threshold: float = 0.8)
          .join(small_side(ci), F.lower(src["header"]) == F.col("__low"), "left")
          .withColumn("source_norm", normalize_header(F.col("header")))
          .join(fz, "source_norm", "left"))
-    target = F.coalesce("__exact", "__ci", "__fz")
-    method = (F.when(F.col("__exact").isNotNull(), "exact").when(F.col("__ci").isNotNull(), "case_insensitive")
-              .when(F.col("__fz").isNotNull(), "fuzzy"))
+    use = {m: (F.col(c) if m in methods else F.lit(None).cast("string"))
+           for m, c in (("exact", "__exact"), ("case_insensitive", "__ci"), ("fuzzy", "__fz"))}
+    target = F.coalesce(use["exact"], use["case_insensitive"], use["fuzzy"])
+    method = (F.when(use["exact"].isNotNull(), "exact").when(use["case_insensitive"].isNotNull(), "case_insensitive")
+              .when(use["fuzzy"].isNotNull(), "fuzzy"))
     return j.select("file_id", "ordinal", "header", target.alias("target"), method.alias("method"))
 
 
@@ -241,3 +245,44 @@ def parse_mapping_sheet(sheet: DataFrame, order_by: list[str]) -> DataFrame:
         F.col("source").isNotNull() & F.col("target").isNotNull()
         & (F.trim("source") != "") & (F.trim("target") != ""))
     return rows.groupBy("source").agg(F.max_by("target", "__o").alias("target"))
+
+
+# ------------------------------------------------------------------ applying a mapping to a table
+
+def rename_columns(df: DataFrame, mapping: dict[str, str | None], drop_unmapped: bool = False) -> DataFrame:
+    """Rename ``df``'s columns by a source -> target mapping (sources the frame
+    lacks are ignored).  A blank or None target leaves the column out; with
+    ``drop_unmapped`` columns the mapping does not name are left out too.  Several
+    sources on one target keep the first non-NULL value in column order."""
+    targets: dict[str, list[str]] = {}
+    order: list[str] = []
+    for c in df.columns:
+        if c in mapping:
+            t = mapping[c]
+            if not t:
+                continue
+        elif drop_unmapped:
+            continue
+        else:
+            t = c
+        if t not in targets:
+            targets[t] = []
+            order.append(t)
+        targets[t].append(c)
+    cols = [(F.coalesce(*[F.col(f"`{s}`") for s in targets[t]]) if len(targets[t]) > 1
+             else F.col(f"`{targets[t][0]}`")).alias(t) for t in order]
+    return df.select(*cols)
+
+
+def formatted_name(name: str) -> str:
+    """The safe-identifier rule for one name (driver side, for schemas): drop
+    characters that are neither word characters nor white space, ' ' -> '_',
+    prefix 'col_' unless it starts with a letter."""
+    import re
+    s = re.sub(r"[^\w\s]", "", name).replace(" ", "_")
+    return s if s[:1].isalpha() else "col_" + s
+
+
+def format_columns(df: DataFrame) -> DataFrame:
+    """``df`` with every column renamed to its safe identifier."""
+    return df.toDF(*[formatted_name(c) for c in df.columns])
