@@ -187,3 +187,34 @@ COLUMN_STATS_SNAPSHOT_SQL = (
     "ELSE t.dt END AS data_type, count - missing AS non_null_count, missing AS missing_count, missing_percent, "
     '"unique" AS unique_count, min, max,' " mean, median, std AS std_dev, min_time, max_time, range_days, "
     "min_length, max_length, avg_length FROM s JOIN t USING (column_name)")
+
+_DD, _YY, _TT = "[0-9]{1,2}", "[0-9]{4}", " [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
+# (layout name, whole-text pattern, strptime format) in the order layouts are tried
+_DATE_FORMATS = [
+    ("yyyy-M-d", f"^{_YY}-{_DD}-{_DD}$", "%Y-%m-%d"), ("M/d/yyyy", f"^{_DD}/{_DD}/{_YY}$", "%m/%d/%Y"),
+    ("d/M/yyyy", f"^{_DD}/{_DD}/{_YY}$", "%d/%m/%Y"), ("yyyy/M/d", f"^{_YY}/{_DD}/{_DD}$", "%Y/%m/%d"),
+    ("yyyy-M-d H:m:s", f"^{_YY}-{_DD}-{_DD}{_TT}$", "%Y-%m-%d %H:%M:%S"),
+    ("M/d/yyyy H:m:s", f"^{_DD}/{_DD}/{_YY}{_TT}$", "%m/%d/%Y %H:%M:%S"),
+    ("d/M/yyyy H:m:s", f"^{_DD}/{_DD}/{_YY}{_TT}$", "%d/%m/%Y %H:%M:%S"),
+    ("d-MMM-yyyy", f"^{_DD}-[A-Za-z]{{3}}-{_YY}$", "%d-%b-%Y"), ("d-MMMM-yyyy", f"^{_DD}-[A-Za-z]+-{_YY}$", "%d-%B-%Y"),
+    ("MMM-d-yyyy", f"^[A-Za-z]{{3}}-{_DD}-{_YY}$", "%b-%d-%Y"), ("MMMM-d-yyyy", f"^[A-Za-z]+-{_DD}-{_YY}$", "%B-%d-%Y"),
+]
+
+
+def _layout_share_sql(c: str) -> str:
+    shares = ", ".join(
+        f"avg(CASE WHEN regexp_matches({c}, '{rx}') AND try_strptime({c}, '{fmt}') IS NOT NULL THEN 1.0 ELSE 0.0 END)"
+        f" AS s{k}" for k, (_, rx, fmt) in enumerate(_DATE_FORMATS))
+    names = ", ".join(f"'{n}'" for n, _, _ in _DATE_FORMATS)
+    best = " ".join(f"WHEN s{k} = m THEN {k}" for k in range(len(_DATE_FORMATS)))
+    return (f"SELECT '{c}' AS column_name, [{names}][(CASE {best} END) + 1] AS best_layout, m AS share, "
+            f"m >= 0.8 AS is_date FROM (SELECT *, greatest({', '.join(f's{k}' for k in range(len(_DATE_FORMATS)))}) "
+            f"AS m FROM (SELECT {shares} FROM measurements))")
+
+
+INFER_DATE_COLUMNS_SQL = " UNION ALL ".join(
+    [_layout_share_sql(c) for c in _STRING_COLUMNS]
+    + ["SELECT 'measurement_id', NULL, NULL, false", "SELECT 'result', NULL, NULL, false",
+       "SELECT 'detection_limit', NULL, NULL, false", "SELECT 'depth_m', NULL, NULL, false",
+       "SELECT 'replicate', NULL, NULL, false", "SELECT 'sampled_at', NULL, NULL, true",
+       "SELECT 'received_at', NULL, NULL, true"])
