@@ -218,3 +218,12 @@ INFER_DATE_COLUMNS_SQL = " UNION ALL ".join(
        "SELECT 'detection_limit', NULL, NULL, false", "SELECT 'depth_m', NULL, NULL, false",
        "SELECT 'replicate', NULL, NULL, false", "SELECT 'sampled_at', NULL, NULL, true",
        "SELECT 'received_at', NULL, NULL, true"])
+
+
+def type_suggestion_sql(c: str) -> str:
+    """DuckDB SQL: the type a text column would convert to (date first, then number)."""
+    date = _layout_share_sql(c)
+    num = (f"avg(CASE WHEN regexp_matches({_strip_sql(c)}, '{_NUMBER_RE}') OR regexp_matches({_strip_sql(c)}, "
+           f"'{_INF_RE}') THEN 1.0 ELSE 0.0 END)")
+    return (f"SELECT column_name, 'string' AS current_type, CASE WHEN share >= 0.8 THEN 'datetime' "
+            f"WHEN (SELECT {num} FROM measurements) >= 0.8 THEN 'numeric' END AS suggested_type FROM ({date})")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepline.operators import quality
+from prepline.plans.profiling import type_suggestion_sql
 from prepline.session import run_dir
 from prepline.sources.tables import read_table
 
@@ -102,6 +103,11 @@ MISSING_VALUE_CHECK_SQL = "SELECT * FROM (" + " UNION ALL ".join(
     f"round_even(100.0 * count(*) FILTER (WHERE {_std(c)} IS NULL) / count(*), 2) > 20 AS high FROM measurements"
     for c in _COLUMNS) + ") WHERE count > 0"
 
+# Missing tokens read neither as dates nor as numbers, so shares over the raw text
+# equal shares after token standardisation.
+TYPE_MISMATCH_CHECK_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    type_suggestion_sql(c) for c in _STRINGS) + ") WHERE suggested_type IS NOT NULL"
+
 _LONG_STRINGS = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {_std(c)} AS value FROM measurements"
                                    for c in _STRINGS)
 
