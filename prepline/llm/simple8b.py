@@ -76,28 +76,33 @@ def encode(values: np.ndarray, lengths: np.ndarray) -> list[tuple[np.ndarray, np
     return out
 
 
-def decode(words: np.ndarray, offsets: np.ndarray, escapes: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` values of one coded list."""
-    selectors = (words >> np.uint64(60)).astype(np.int64)
+def decode(coded: list[tuple[np.ndarray, np.ndarray, np.ndarray]], lengths: np.ndarray) -> np.ndarray:
+    """The values of many coded lists of the given lengths, one list after the other."""
+    if not len(lengths) or not lengths.sum():
+        return np.empty(0, np.uint64)
+    words, offsets, escapes = (np.concatenate(x) for x in zip(*coded, strict=True))
+    word_counts, blocks, escaped = (np.array([len(x[i]) for x in coded]) for i in range(3))
+    heads = offsets.astype(np.int64) + np.repeat(np.cumsum(word_counts) - word_counts, blocks)
+    per_block = np.diff(np.append(heads, len(words)))
+    selectors = (words >> np.uint64(60)).astype(np.uint8)
     counts = np.append(COUNTS, [0, 1])[selectors]
-    ends = np.cumsum(counts)
-    # A block's last word may hold more values than the block: each block starts afresh.
-    starts = ends - counts
-    if len(offsets) > 1:
-        block = np.zeros(len(words), np.int64)
-        block[offsets[1:]] = 1
-        block = np.cumsum(block)
-        starts += block * BLOCK - starts[offsets][block]
-    out = np.zeros(length + 60, np.uint64)
-    for s in np.unique(selectors)[::-1]:
+    starts = np.cumsum(counts) - counts
+    # Every block in a row of its own, with room for the unused values of its last word.
+    width = BLOCK + 60
+    starts += np.repeat(np.arange(len(heads)) * width - starts[heads], per_block)
+    grid = np.zeros(len(heads) * width, np.uint64)
+    for s in np.flatnonzero(np.bincount(selectors, minlength=16)):
         rows = np.flatnonzero(selectors == s)
+        at, payload = starts[rows], words[rows] & np.uint64((1 << 60) - 1)
         if s == ESCAPE:
-            out[starts[rows]] = escapes[(words[rows] & np.uint64((1 << 60) - 1)).astype(np.int64)]
+            owner = np.searchsorted(np.cumsum(word_counts), rows, side="right")
+            grid[at] = escapes[payload.astype(np.int64) + (np.cumsum(escaped) - escaped)[owner]]
             continue
-        limit = (starts[rows] // BLOCK + 1) * BLOCK
         mask = np.uint64((1 << int(WIDTHS[s])) - 1)
-        for j in range(COUNTS[s]):
-            inside = starts[rows] + j < limit
-            kept = rows[inside] if not inside.all() else rows
-            out[starts[kept] + j] = (words[kept] >> np.uint64(WIDTHS[s] * j)) & mask
-    return out[:length]
+        for _ in range(COUNTS[s]):
+            grid[at] = payload & mask
+            payload >>= np.uint64(WIDTHS[s])
+            at += 1
+    within = np.arange(blocks.sum()) - np.repeat(np.cumsum(blocks) - blocks, blocks)
+    sizes = np.minimum(np.repeat(lengths, blocks) - within * BLOCK, BLOCK)
+    return grid.reshape(-1, width)[np.arange(width) < sizes[:, None]]

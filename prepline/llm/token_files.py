@@ -69,14 +69,19 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return rows.join(F.broadcast(parts), "part").withColumn("start", F.col("base") + F.col("part_start")).drop("base")
 
 
-def ids_of(row: dict) -> np.ndarray:
-    """The ids of one row of a file set, as unsigned 32-bit integers."""
-    return decode(np.frombuffer(row["words"], "<u8"), np.frombuffer(row["offsets"], "<u4").astype(np.int64),
-                  np.frombuffer(row["escapes"], "<u8"), row["n_tokens"]).astype("<u4")
+def ids_of(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all rows of a file set one after the other, as unsigned 32-bit integers, and
+    the number of each row's."""
+    parts = [[np.frombuffer(x, kind) for x in rows.column(name).to_pylist()]
+             for name, kind in (("words", "<u8"), ("offsets", "<u4"), ("escapes", "<u8"))]
+    lengths = rows.column("n_tokens").to_numpy()
+    return decode(list(zip(*parts, strict=True)), lengths).astype("<u4"), lengths
 
 
 def checksum_batch(batch: pa.RecordBatch) -> dict:
-    sums = [zlib.crc32(ids_of(x)) for x in batch.select(["words", "offsets", "escapes", "n_tokens"]).to_pylist()]
+    ids, lengths = ids_of(batch)
+    ends = np.cumsum(lengths)
+    sums = [zlib.crc32(ids[a:b]) for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)]
     return {"doc_id": batch.column("doc_id"), "start": batch.column("start"),
             "n_tokens": batch.column("n_tokens"), "ids_crc32": np.array(sums, np.int64)}
 

@@ -45,8 +45,9 @@ def test_simple8b_round_trip(lists, repeat):
     lists = [x * repeat for x in lists]
     lengths = np.array([len(x) for x in lists], np.int64)
     coded = simple8b.encode(np.array([v for x in lists for v in x], np.uint64), lengths)
-    for values, (words, offsets, escapes) in zip(lists, coded, strict=True):
-        assert simple8b.decode(words, offsets.astype(np.int64), escapes, len(values)).tolist() == values
+    assert simple8b.decode(coded, lengths).tolist() == [v for x in lists for v in x]
+    for values, one in zip(lists, coded, strict=True):
+        assert simple8b.decode([one], np.array([len(values)])).tolist() == values
 
 
 @pytest.fixture(scope="module")
@@ -63,7 +64,10 @@ def test_token_files_round_trip(spark, odd_docs, tmp_path):
     assert [r.doc_id for r in got] == sorted((r[0] for r in rows), key=lambda x: -1 if x is None else x)
     start = 0
     want = sorted((r[0] or -1, ids_of("byte_bpe_50k.json", r[1]) + [2]) for r in rows)
-    assert sorted((r.doc_id or -1, token_files.ids_of(r.asDict()).tolist()) for r in got) == want
+    table = token_files.read_token_files(spark, path).orderBy("start").toArrow().combine_chunks().to_batches()[0]
+    ids, lengths = token_files.ids_of(table)
+    read = np.split(ids, np.cumsum(lengths)[:-1])
+    assert sorted((i or -1, x.tolist()) for i, x in zip(table.column("doc_id").to_pylist(), read, strict=True)) == want
     for r in got:
         assert r.start == start
         start += r.n_tokens
