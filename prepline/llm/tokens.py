@@ -1,7 +1,8 @@
 """Fast exact encoding of many texts with a ``tokenizers`` file.
 
-A tokenizer treats the stretches between white space independently, so each distinct
-stretch is encoded once and its ids are reused.  The result equals encoding whole texts.
+A tokenizer treats the stretches between white space independently, and letters apart from
+a punctuation mark that follows them, so each distinct stretch is encoded once and its ids
+are reused.  The result equals encoding whole texts.
 """
 
 from __future__ import annotations
@@ -44,8 +45,8 @@ class Encoder:
         self.specials = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.separator = next(iter(special.items()), None)
         spaced = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        word = f"[^{WHITE_SPACE}]+"
-        self.stretch = re.compile(f"[{WHITE_SPACE}]*{word}|[{WHITE_SPACE}]+" if spaced else word)
+        word = f"(?:[^\\W_]++(?=[.,;:!?])|[^{WHITE_SPACE}]+)"
+        self.stretch = re.compile(f"[{WHITE_SPACE}]*+{word}|[{WHITE_SPACE}]+" if spaced else word)
         self.forget()
 
     def forget(self) -> None:
@@ -59,7 +60,7 @@ class Encoder:
         if self.separator is None or any(map(self.specials.search, stretches)):
             return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(stretches, add_special_tokens=False)]
         text, number = self.separator
-        ids = np.array(self.tokenizer.encode(text.join(stretches), add_special_tokens=False).ids, np.uint32)
+        ids = np.array(self.tokenizer.encode_batch_fast([text.join(stretches)], add_special_tokens=False)[0].ids, np.uint32)
         cuts = np.flatnonzero(ids == number)
         return [ids[a:b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
 
