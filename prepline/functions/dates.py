@@ -24,17 +24,17 @@ _MONTH = r"([A-Za-z]+)"
 # the meaning of its groups (y year, m month number, b month abbreviation,
 # B month name, d day, H M S time).
 DATE_LAYOUTS: list[tuple[str, str, str]] = [
-    ("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$", "ymd"),
-    ("M/d/yyyy", rf"^{_D}/{_D}/{_Y}$", "mdy"),
-    ("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$", "dmy"),
-    ("yyyy/M/d", rf"^{_Y}/{_D}/{_D}$", "ymd"),
-    ("yyyy-M-d H:m:s", rf"^{_Y}-{_D}-{_D}{_T}$", "ymdHMS"),
-    ("M/d/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}$", "mdyHMS"),
-    ("d/M/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}$", "dmyHMS"),
-    ("d-MMM-yyyy", rf"^{_D}-{_MON3}-{_Y}$", "dby"),
-    ("d-MMMM-yyyy", rf"^{_D}-{_MONTH}-{_Y}$", "dBy"),
-    ("MMM-d-yyyy", rf"^{_MON3}-{_D}-{_Y}$", "bdy"),
-    ("MMMM-d-yyyy", rf"^{_MONTH}-{_D}-{_Y}$", "Bdy"),
+    ("yyyy-M-d", rf"^{_Y}-{_D}-{_D}\z", "ymd"),
+    ("M/d/yyyy", rf"^{_D}/{_D}/{_Y}\z", "mdy"),
+    ("d/M/yyyy", rf"^{_D}/{_D}/{_Y}\z", "dmy"),
+    ("yyyy/M/d", rf"^{_Y}/{_D}/{_D}\z", "ymd"),
+    ("yyyy-M-d H:m:s", rf"^{_Y}-{_D}-{_D}{_T}\z", "ymdHMS"),
+    ("M/d/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}\z", "mdyHMS"),
+    ("d/M/yyyy H:m:s", rf"^{_D}/{_D}/{_Y}{_T}\z", "dmyHMS"),
+    ("d-MMM-yyyy", rf"^{_D}-{_MON3}-{_Y}\z", "dby"),
+    ("d-MMMM-yyyy", rf"^{_D}-{_MONTH}-{_Y}\z", "dBy"),
+    ("MMM-d-yyyy", rf"^{_MON3}-{_D}-{_Y}\z", "bdy"),
+    ("MMMM-d-yyyy", rf"^{_MONTH}-{_D}-{_Y}\z", "Bdy"),
 ]
 
 LAYOUT_NAMES = [name for name, _, _ in DATE_LAYOUTS]
@@ -45,7 +45,7 @@ MONTH_NAMES = ["january", "february", "march", "april", "may", "june", "july", "
                "october", "november", "december"]
 
 # Any accepted layout has this outline; text without it skips every layout.
-DATE_OUTLINE = r"^[0-9A-Za-z]{1,9}[-/][0-9A-Za-z]{1,9}[-/][0-9]{1,4}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+DATE_OUTLINE = r"^[0-9A-Za-z]{1,9}[-/][0-9A-Za-z]{1,9}[-/][0-9]{1,4}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?\z"
 
 
 def maybe_date(c: Column) -> Column:

@@ -115,7 +115,11 @@ def decimal_places(c: Column, max_places: int = 22) -> Column:
     """
     checks = [F.when(F.rint(c * F.lit(10.0 ** k)) / F.lit(10.0 ** k) == c, F.lit(k))
               for k in range(1, max_places + 1)]
-    return F.coalesce(*checks, F.lit(max_places + 1)).cast("int")
+    # smaller values: digits after the point and exponent of the text, as in 1.25E-30
+    text = c.cast("string")
+    digits = F.length(F.regexp_replace(F.regexp_extract(text, r"\.([0-9]+)", 1), "0+$", ""))
+    exponent = F.coalesce(F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    return F.when(c == F.rint(c), 1).otherwise(F.coalesce(*checks, F.greatest(digits - exponent, F.lit(1)))).cast("int")
 
 
 def let(value: Column, body) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from prepline.functions.tokens import present
 from prepline.functions.types import NUMERIC, category_of
-from prepline.operators.common import small_side, with_stats
+from prepline.operators.common import with_stats
 from prepline.operators.quantiles import grouped_quantiles
 
 INF = float("inf")
@@ -51,7 +51,7 @@ def box_stats(df: DataFrame, y: str, by: str) -> DataFrame:
     q = q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
          .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
     # one row per group on the small side; NULL is its own group (null-safe key)
-    j = base.join(small_side(q.withColumnRenamed(by, "__g")), base[by].eqNullSafe(F.col("__g")))
+    j = base.join(q.withColumnRenamed(by, "__g"), base[by].eqNullSafe(F.col("__g")))
     w = j.groupBy("__g").agg(
         F.min(F.when(F.col("__y") >= F.col("__lo"), F.col("__y"))).alias("lower_whisker"),
         F.max(F.when(F.col("__y") <= F.col("__hi"), F.col("__y"))).alias("upper_whisker"),

@@ -18,7 +18,7 @@ from prepline.functions.dates import as_text, parse_any
 from prepline.functions.numbers import shortest_text, strict_double
 from prepline.functions.tokens import is_missing, present
 from prepline.functions.types import NUMERIC, TEXT, category_of, is_float
-from prepline.operators.common import side_by_side, small_side, with_stats
+from prepline.operators.common import side_by_side, with_stats
 from prepline.operators.quantiles import quantile_row
 
 TEXT_FILL = "N/A"
@@ -186,7 +186,7 @@ def outlier_bounds(df: DataFrame, columns: list[str], methods=("zscore", "iqr"),
             structs.append(F.struct(F.lit(c).alias("column_name"), F.lit(m).alias("method"), n.alias("n"),
                                     F.col(f"__lo_{c}_{m}").alias("lower"), F.col(f"__hi_{c}_{m}").alias("upper"),
                                     F.col(f"__o_{c}_{m}").alias("outliers"),
-                                    (F.lit(100.0) * F.col(f"__o_{c}_{m}") / n).alias("percent")))
+                                    F.try_divide(F.lit(100.0) * F.col(f"__o_{c}_{m}"), n).alias("percent")))
     out = counted.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
     return out.where(F.col("n") >= min_values)
 
@@ -214,7 +214,8 @@ def cap_outliers(df: DataFrame, columns: list[str], method: str = "zscore", min_
     for c in columns:
         _, lo, hi = _limits(c, method)
         x = F.col(c)
-        capped = F.least(F.greatest(x, lo), hi)
+        # infinite values leave no mean or deviation, and so no limits
+        capped = F.when(F.isnan(lo) | F.isnan(hi), x).otherwise(F.least(F.greatest(x, lo), hi))
         repl[c] = F.when(_enough(c, min_values) & ~is_missing(df, c), capped).otherwise(x).cast(df.schema[c].dataType)
     cols = [F.col(c) for c in df.columns] if suffix else []
     if suffix:
@@ -304,7 +305,6 @@ def apply_value_mapping(df: DataFrame, rules: DataFrame, columns: list[str] | No
     for c in targets:
         side = winners.where(F.col("column_name") == c).select(
             F.col("from_value").alias(f"__from_{c}"), F.col("to_value").alias(f"__to_{c}"))
-        side = small_side(side)
         out = (out.join(side, out[c] == side[f"__from_{c}"], "left")
                .withColumn(c, F.coalesce(F.col(f"__to_{c}"), F.col(c)))
                .drop(f"__from_{c}", f"__to_{c}"))

@@ -1,20 +1,10 @@
-"""Small helpers shared by operators: size-checked broadcast and one-row stats."""
+"""Small helpers shared by operators: one-row statistics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side (rows) that is shipped to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast hint when ``df`` is proven small (counted), else the plain frame so
-    Spark shuffles both sides (AQE splits skewed keys)."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def one_row(stats: DataFrame) -> list:
     """The single row of a statistics aggregate as typed literal columns.  The row is
     a handful of numbers; attaching them as literals keeps the plan a plain

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from prepline.functions.similarity import similarity
 from prepline.functions.text import format_identifier, normalize_header
-from prepline.operators.common import small_side, with_stats
+from prepline.operators.common import with_stats
 
 TARGET_SHEET = "Target header"
 MSG_MISSING = "Template is missing required sheets: Target header"
@@ -98,7 +98,7 @@ def similarity_scores(headers: DataFrame, targets: DataFrame) -> DataFrame:
 def exact_match(headers: DataFrame, targets: DataFrame) -> DataFrame:
     t = targets.select(F.col("header").alias("target")).distinct()
     src = source_headers(headers)
-    return src.join(small_side(t), src["header"] == t["target"]).select("file_id", "ordinal", "header", "target")
+    return src.join(t, src["header"] == t["target"]).select("file_id", "ordinal", "header", "target")
 
 
 def _ci_targets(targets: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _ci_targets(targets: DataFrame) -> DataFrame:
 def case_insensitive_match(headers: DataFrame, targets: DataFrame) -> DataFrame:
     t = _ci_targets(targets)
     src = source_headers(headers)
-    return (src.join(small_side(t), F.lower(src["header"]) == t["__low"])
+    return (src.join(t, F.lower(src["header"]) == t["__low"])
             .select("file_id", "ordinal", "header", "target"))
 
 
@@ -153,8 +153,8 @@ def auto_mapping(headers: DataFrame, targets: DataFrame, threshold: float = 0.8,
     exact = targets.select(F.col("header").alias("__exact")).distinct()
     ci = _ci_targets(targets).withColumnRenamed("target", "__ci")
     fz = best_fuzzy(headers, targets, threshold).select("source_norm", F.col("target").alias("__fz"))
-    j = (src.join(small_side(exact), src["header"] == F.col("__exact"), "left")
-         .join(small_side(ci), F.lower(src["header"]) == F.col("__low"), "left")
+    j = (src.join(exact, src["header"] == F.col("__exact"), "left")
+         .join(ci, F.lower(src["header"]) == F.col("__low"), "left")
          .withColumn("source_norm", normalize_header(F.col("header")))
          .join(fz, "source_norm", "left"))
     use = {m: (F.col(c) if m in methods else F.lit(None).cast("string"))
@@ -237,7 +237,7 @@ def parse_mapping_sheet(sheet: DataFrame, order_by: list[str]) -> DataFrame:
     are read as text, and for a repeated source the last row (by ``order_by``) wins."""
     names = sheet.columns
     src = [c for c in names if any(w in c.lower() for w in SOURCE_WORDS)]
-    tgt = [c for c in names if any(w in c.lower() for w in TARGET_WORDS) and c not in src[-1:]]
+    tgt = [c for c in names if any(w in c.lower() for w in TARGET_WORDS) and c not in src]
     if not src or not tgt:
         return sheet.sparkSession.createDataFrame([], "source string, target string")
     s, t = F.col(src[-1]).cast("string"), F.col(tgt[-1]).cast("string")
@@ -274,15 +274,7 @@ def rename_columns(df: DataFrame, mapping: dict[str, str | None], drop_unmapped:
     return df.select(*cols)
 
 
-def formatted_name(name: str) -> str:
-    """The safe-identifier rule for one name (driver side, for schemas): drop
-    characters that are neither word characters nor white space, ' ' -> '_',
-    prefix 'col_' unless it starts with a letter."""
-    import re
-    s = re.sub(r"[^\w\s]", "", name).replace(" ", "_")
-    return s if s[:1].isalpha() else "col_" + s
-
-
 def format_columns(df: DataFrame) -> DataFrame:
     """``df`` with every column renamed to its safe identifier."""
-    return df.toDF(*[formatted_name(c) for c in df.columns])
+    names = df.sparkSession.range(1).select(*[format_identifier(F.lit(c)).alias(f"c{i}") for i, c in enumerate(df.columns)])
+    return df.toDF(*names.first())

@@ -207,7 +207,7 @@ def layout_rows(wide: DataFrame, columns: list[str], rows_col: str = "__rows", p
     structs = []
     for i, c in enumerate(columns):
         counts = [F.col(f"{prefix}{i}_{k}") for k in range(len(LAYOUT_NAMES))]
-        best = _best_layout_struct([cnt / F.col(rows_col) for cnt in counts])
+        best = _best_layout_struct([F.coalesce(F.try_divide(cnt, F.col(rows_col)), F.lit(0.0)) for cnt in counts])
         best_k = -best["neg_k"]
         structs.append(F.struct(
             F.lit(c).alias("column_name"),
@@ -247,7 +247,7 @@ def numeric_aggs(columns: list[str], prefix: str = "__n") -> list[Column]:
 
 def numeric_rows(wide: DataFrame, columns: list[str], rows_col: str = "__rows", prefix: str = "__n") -> DataFrame:
     return wide.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), (F.col(f"{prefix}{i}") / F.col(rows_col)).cast("double").alias("share"))
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.try_divide(F.col(f"{prefix}{i}"), F.col(rows_col)), F.lit(0.0)).cast("double").alias("share"))
         for i, c in enumerate(columns)])).alias("s")).select("s.*")
 
 

@@ -93,7 +93,7 @@ def missing_value_check(df: DataFrame, high_percent: float = 20.0, ctx: Context
     ctx = _ctx(df, ctx)
     out = _explode_structs(ctx.wide, [
         F.struct(F.lit(c).alias("column_name"), F.col(f"__m{i}").alias("count"),
-                 F.bround(F.lit(100.0) * F.col(f"__m{i}") / F.col("__rows"), 2).alias("percent"))
+                 F.bround(F.try_divide(F.lit(100.0) * F.col(f"__m{i}"), F.col("__rows")), 2).alias("percent"))
         for i, c in enumerate(ctx.std.columns)])
     return out.where(F.col("count") > 0).withColumn("high", F.col("percent") > high_percent)
 

@@ -139,7 +139,7 @@ def grouped_quantiles(df: DataFrame, by: str, value: Column, probs: list[float],
     broadcast) table of brackets to the rows, so a group holding most rows is
     spread over all map tasks and reduced by partial aggregation; the driver only
     reads the largest bracket size to decide whether to narrow again."""
-    from prepline.operators.common import small_side
+    
 
     base = df.select(F.col(by).alias("__g"), value.cast("double").alias("__v")).where(F.col("__v").isNotNull())
     stats = base.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"),
@@ -154,7 +154,6 @@ def grouped_quantiles(df: DataFrame, by: str, value: Column, probs: list[float],
     targets = targets.checkpoint()
 
     def in_bracket(t: DataFrame) -> DataFrame:
-        t = small_side(t)
         return base.join(t, base["__g"].eqNullSafe(t["__g"])).drop(t["__g"]).where(
             F.col("__v").between(F.col("__lo"), F.col("__hi")))
 
@@ -180,7 +179,8 @@ def grouped_quantiles(df: DataFrame, by: str, value: Column, probs: list[float],
         targets = done.unionByName(narrowed).checkpoint()
 
     # final: each bracket holds one distinct value or at most ``max_rows`` rows
-    rows = in_bracket(targets)
+    # (solved brackets are answered below, so their rows stay out of the window)
+    rows = in_bracket(targets.where(F.col("__lo") < F.col("__hi")))
     w = Window.partitionBy("__g", "__r").orderBy("__v")
     exact = (rows.withColumn("__k", F.row_number().over(w))
              .where(F.col("__below") + F.col("__k") == F.col("__r"))

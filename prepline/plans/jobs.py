@@ -34,23 +34,19 @@ def ingest_upload_batch(spark: SparkSession, data_dir: str, out_dir: str | None
     """Classify every upload, stage loaded files' rows once each, write rejects and
     the manifest; return the manifest (one status row per file).
 
-    Staging is committed per run for the batches not yet staged, so a restart
-    after a stop stages only what is missing and never a row twice."""
+    Every run stages the rows, by file_id and row_index, that are not staged yet.  So a
+    restart after a stop adds only what is missing, and rows that arrive late for an
+    upload batch still get in."""
     root = out_dir or job_dir(spark, "ingest", data_dir)
     log = CommitLog(spark, root)
     uploads = read_table(spark, data_dir, "uploads")
     headers = read_table(spark, data_dir, "upload_headers")
     rows = read_table(spark, data_dir, "upload_rows")
-    staged_done = log.read_all("staged-", STAGED_SCHEMA).select("batch_id").distinct()
-    loaded = (up.loaded_files(uploads, headers).select("file_id", "batch_id")
-              .join(staged_done, "batch_id", "left_anti"))
-    pending = [r["batch_id"] for r in loaded.select("batch_id").distinct().collect()]
-    if pending:
-        # the loaded-file list is one row per file; AQE picks the join strategy
-        fresh = up.staged_rows(rows.join(F.broadcast(loaded.select("file_id")), "file_id", "left_semi")) \
-                  .join(loaded, "file_id")
-        log.write(f"staged-{min(pending)}-{len(pending)}-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}",
-                  fresh.select("file_id", "row_index", "cells", "received_at", "batch_id"))
+    loaded = up.loaded_files(uploads, headers).select("file_id", "batch_id")
+    known = log.read_all("staged-", STAGED_SCHEMA).select("file_id", "row_index")
+    fresh = up.staged_rows(rows.join(known, ["file_id", "row_index"], "left_anti").join(loaded.select("file_id"), "file_id", "left_semi"))
+    log.write(f"staged-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}",
+              fresh.join(loaded, "file_id").select("file_id", "row_index", "cells", "received_at", "batch_id"))
     staged = log.read_all("staged-", STAGED_SCHEMA)
     manifest = up.classify(uploads, headers, staged.select("file_id", "row_index", "cells", "received_at"))
     log.write("manifest", manifest)
@@ -95,33 +91,20 @@ def compile_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def compile_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge upload batches into the compiled table in arrival order, adding only
-    rows not already present; each batch is committed once and a restart resumes
-    after the last committed batch."""
+    """Merge the uploads into the compiled table, adding only rows not already present.
+
+    All input that is not merged yet goes in by one pass, whichever upload batch it belongs
+    to, so late rows are merged too and a restart after a stop adds what is missing."""
     log = CommitLog(spark, out_dir or job_dir(spark, "compile_incremental", data_dir))
-    uploads, headers, rows, templates = _compile_inputs(spark, data_dir)
-    order = (uploads.groupBy("batch_id").agg(F.min("uploaded_at").alias("first"))
-             .orderBy("first", "batch_id").collect())
-    # the header mapping depends only on header texts: plan it once for all batches
-    mapped, names = comp.mapped_rows(uploads, headers, rows, templates, keep_unmapped_files=False)
-    schema = ", ".join(f"`{n}` string" for n in names)
-    committed = log.units()
-    stored = schema + ", __h bigint"
-    for r in order:
-        unit = f"batch-{r['first']:%Y%m%d%H%M%S%f}-{r['batch_id']:020d}"
-        if unit in committed:
-            continue
-        batch_files = uploads.where(F.col("batch_id") == r["batch_id"]).select("file_id")
-        # the broadcast side is one upload batch's file ids
-        fresh = comp.lower_distinct(mapped.join(F.broadcast(batch_files), "file_id", "left_semi"), names)
-        fresh = fresh.withColumn("__h", F.xxhash64(*names))
-        current = log.read_all("batch-", stored).select("__h", *[F.col(n).alias(f"__c_{n}") for n in names])
-        # a 64-bit row hash is the join key (one cheap key instead of twelve text
-        # columns); the full NULL-safe comparison decides, so collisions are harmless
-        cond = [fresh["__h"] == current["__h"]] + [fresh[n].eqNullSafe(current[f"__c_{n}"]) for n in names]
-        log.write(unit, fresh.join(current, cond, "left_anti"))
-        committed = log.units()
-    return log.read_all("batch-", stored).drop("__h")
+    mapped, names = comp.mapped_rows(*_compile_inputs(spark, data_dir), keep_unmapped_files=False)
+    stored = ", ".join(f"`{n}` string" for n in names) + ", __h bigint"
+    fresh = comp.lower_distinct(mapped, names).withColumn("__h", F.xxhash64(*names))
+    current = log.read_all("merge-", stored).select("__h", *[F.col(n).alias(f"__c_{n}") for n in names])
+    # a 64-bit row hash is the join key (one cheap key instead of twelve text columns);
+    # the full NULL-safe comparison decides, so collisions are harmless
+    cond = [fresh["__h"] == current["__h"]] + [fresh[n].eqNullSafe(current[f"__c_{n}"]) for n in names]
+    log.write(f"merge-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}", fresh.join(current, cond, "left_anti"))
+    return log.read_all("merge-", stored).drop("__h")
 
 
 # ------------------------------------------------------------------ cleaning recipe
@@ -146,18 +129,23 @@ def _changed_counts(before: DataFrame, after: DataFrame, columns: list[str], key
     return int(r["v"] or 0), int(r["r"] or 0)
 
 
-def _formats_split(df: DataFrame, columns: list[str]) -> tuple[list[str], list[str]]:
-    """Which of the given text columns hold dates and which numbers, by parse shares
-    (one aggregate, collected: a handful of numbers)."""
-    cols = [c for c in columns if c in df.columns]
+def _formats_split(df: DataFrame, columns: list[str], least: float = 0.0) -> tuple[list[str], list[str]]:
+    """Which of the given columns hold dates and which numbers, by the share of their
+    non-missing values that read as such (one aggregate, collected: a handful of numbers).
+    Text columns under the share ``least`` for both are neither."""
+    text = [c for c in columns if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)]
+    typed = [c for c in columns if c in df.columns and c not in text]
+    if least:
+        typed = []
+    cols = text + typed
     if not cols:
         return [], []
-    r = df.agg(*[F.avg(parse_any(F.col(c).cast("string")).isNotNull().cast("int")).alias(f"d{i}")
-                 for i, c in enumerate(cols)],
-               *[F.avg(strict_double(F.col(c).cast("string")).isNotNull().cast("int")).alias(f"n{i}")
-                 for i, c in enumerate(cols)]).first()
-    dates = [c for i, c in enumerate(cols) if (r[f"d{i}"] or 0) > (r[f"n{i}"] or 0)]
-    return dates, [c for c in cols if c not in dates]
+    tests = {"d": lambda c: parse_any(c).isNotNull(), "n": lambda c: strict_double(c).isNotNull()}
+    r = df.agg(*[F.avg(F.when(F.col(c).isNotNull(), test(F.col(c).cast("string")).cast("int"))).alias(f"{k}{i}")
+                 for k, test in tests.items() for i, c in enumerate(cols)]).first()
+    share = {c: (r[f"d{i}"] or 0, r[f"n{i}"] or 0) for i, c in enumerate(cols)}
+    kept = [c for c in cols if max(share[c]) >= least]
+    return [c for c in kept if share[c][0] > share[c][1]], [c for c in kept if share[c][0] <= share[c][1]]
 
 
 def run_step(df: DataFrame, step) -> tuple[DataFrame, dict]:
@@ -170,7 +158,7 @@ def run_step(df: DataFrame, step) -> tuple[DataFrame, dict]:
         keys = cols if step["columns"] else data_cols
         return clean.keep_first(df, keys, ["_order", "_row_id"]), params
     if op == "correct_formats":
-        dates, nums = _formats_split(df, cols)
+        dates, nums = _formats_split(df, cols, 0.0 if step["columns"] else 0.8)
         fixed = clean.correct_formats(df, dates, nums)
         return fixed.select(*df.columns), {**params, "date_columns": ",".join(dates), "numeric_columns": ",".join(nums)}
     if op == "handle_missing":
@@ -241,7 +229,10 @@ def export_bundle(df: DataFrame, out_root: str, stage: str, history: DataFrame |
     """Write ``data`` (CSV with header), ``metadata``, ``history``, ``column_statistics``
     and ``readme`` side by side under ``out_root``; return the metadata table."""
     spark = df.sparkSession
-    df.write.option("header", True).csv(f"{out_root}/data")
+    # white space, microseconds and the difference of NULL and '' survive; a quote in a value is doubled
+    (df.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, escape='"',
+                      timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .csv(f"{out_root}/data"))
     stats = profile.column_stats_snapshot(df)
     stats.write.parquet(f"{out_root}/column_statistics")
     (history if history is not None else spark.createDataFrame([], HISTORY_SCHEMA)).write.parquet(

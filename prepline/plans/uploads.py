@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from prepline.operators import compile as comp
 from prepline.operators import matching
+from prepline.plans.store import CommitLog
+from prepline.session import job_dir
 from prepline.sources import uploads as up
 from prepline.sources.tables import read_table
 
@@ -82,8 +84,12 @@ def closest_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.closest_mapping(_t(spark, data_dir, "upload_headers"), _targets(spark, data_dir))
 
 
-def mapping_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
-    return matching.apply_overrides(_auto(spark, data_dir), _t(spark, data_dir, "header_overrides"))
+def mapping_with_overrides(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the manual edits to the automatic mapping, write the final mapping table and
+    return it read back."""
+    log = CommitLog(spark, out_dir or job_dir(spark, "final_mapping", data_dir))
+    log.write("mapping", matching.apply_overrides(_auto(spark, data_dir), _t(spark, data_dir, "header_overrides")))
+    return log.read("mapping")
 
 
 def mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, through Hadoop's file system API."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it is absent)."""
     jvm = spark.sparkContext._jvm
@@ -117,5 +124,5 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
-__all__ = ["build_session", "checkpoint_root", "job_dir", "run_dir", "path_exists",
+__all__ = ["build_session", "checkpoint_root", "job_dir", "run_dir", "path_exists", "is_folder",
            "list_names", "write_marker", "local_path"]

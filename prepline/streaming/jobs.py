@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from prepline.functions.dates import parse_any
 from prepline.functions.numbers import is_strict_number, strict_double
 from prepline.functions.tokens import standardize_missing
-from prepline.operators.common import small_side
+
 from prepline.plans.store import CommitLog
-from prepline.session import job_dir
+from prepline.session import is_folder, job_dir
 from prepline.sources import uploads as up
 from prepline.sources.tables import SCHEMAS, read_table
 from prepline.streaming.lateness import mark_late
@@ -22,11 +22,14 @@ LATE_DELAY = dt.timedelta(days=7)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table read as a stream of its Parquet files, with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A table read as a stream of its Parquet files, with its declared schema.  The table
+    may be one file or a folder of part files."""
+    reader, path = spark.readStream.schema(SCHEMAS[name]), f"{data_dir}/{name}.parquet"
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def run_batches(stream: DataFrame, root: str, handle) -> None:
@@ -141,7 +144,6 @@ def stream_outlier_cap(spark: SparkSession, data_dir: str, out_dir: str | None =
     base = hist.groupBy(F.col("analyte").alias("__a")).agg(F.avg(v).alias("__mean"), F.stddev_samp(v).alias("__sd"))
     base = base.select("__a", (F.col("__mean") - 3 * F.col("__sd")).alias("__lo"),
                        (F.col("__mean") + 3 * F.col("__sd")).alias("__hi")).where(F.col("__lo").isNotNull())
-    base = small_side(base)
     stream = read_stream(spark, data_dir, "measurements").where(F.col("received_at") >= cut)
     j = stream.join(base, stream["analyte"].eqNullSafe(base["__a"]), "left")
     present = F.col("result").isNotNull() & ~F.isnan("result")
@@ -209,7 +211,7 @@ def stream_ingest_upload_rows(spark: SparkSession, data_dir: str, out_dir: str |
         unit = _unit("staged", batch_id)
         if unit in log.units():
             return
-        rows = batch.join(small_side(supported), "file_id", "left_semi")
+        rows = batch.join(supported, "file_id", "left_semi")
         log.write(unit, up.staged_rows(rows).select("file_id", "row_index", "cells", "received_at"))
 
     run_batches(read_stream(spark, data_dir, "upload_rows"), root, handle)

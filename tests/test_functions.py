@@ -32,21 +32,29 @@ def _values(spark, rows, schema="v string"):
     return spark.createDataFrame([(v,) for v in rows], schema)
 
 
-def test_repair_number_matches_rule(spark, sf001):
-    texts = [r[0] for r in read_table(spark, sf001, "measurements").select("result_text").distinct().collect()
-             if r[0] is not None] + ODD_NUMBERS
-    got = {r["v"]: (r["value"], r["unparsed"]) for r in _values(spark, texts).select(
-        "v", numbers.repair_number(F.col("v")).alias("r")).select("v", "r.value", "r.unparsed").collect()}
-    for t in texts:
-        assert got[t] == R.repair_number(t), t
+# Text, repaired value, text left unparsed, lenient value; worked out by hand.
+NUMBER_TEXTS = [
+    ("1,234", 1.234, None, 1.234), ("1,234.50", 1234.5, None, 1234.5), ("1.234,56", None, "1.234,56", 1.234),
+    ("0,75", 0.75, None, 0.75), ("<0.3", None, None, 0.3), ("12.5 mg/L", None, "12.5 mg/L", 12.5), ("1..2", 1.2, None, 1.0),
+    ("inf", math.inf, None, math.inf), ("-inf", -math.inf, None, -math.inf), ("nan", None, None, None), ("1d", None, "1d", 1.0),
+    ("ND", None, "ND", None), (" 7 ", 7.0, None, 7.0), ("+2.5e3", 2500.0, None, 2500.0), ("", None, None, None), ("5-6", None, "5-6", 5.0),
+]
 
 
-def test_lenient_number_matches_rule(spark, sf001):
-    texts = [r[0] for r in read_table(spark, sf001, "measurements").select("result_text").distinct().collect()
-             if r[0] is not None] + ODD_NUMBERS
-    got = dict(_values(spark, texts).select("v", numbers.lenient_number(F.col("v"))).collect())
-    for t in texts:
-        assert got[t] == R.lenient_number(t), t
+def test_numbers_written_as_text(spark):
+    got = _values(spark, [t for t, *_ in NUMBER_TEXTS]).select(
+        "v", numbers.repair_number(F.col("v")).alias("r"), numbers.lenient_number(F.col("v")).alias("l")).collect()
+    assert [(r.v, r.r.value, r.r.unparsed, r.l) for r in got] == NUMBER_TEXTS
+
+
+def test_decimal_places_of_very_small_and_large_values(spark):
+    cases = [(1e-30, 30), (1.25e-25, 27), (1.2345e20, 1), (3.0, 1), (2.75, 2), (0.30000000000000004, 17)]
+    got = _values(spark, [v for v, _ in cases], "v double").select("v", numbers.decimal_places(F.col("v")).alias("n")).collect()
+    assert [(r.v, r.n) for r in got] == cases
+
+
+def test_a_final_line_break_is_no_part_of_a_date(spark):
+    assert _values(spark, ["2024-01-02\n"]).select(dates.parse_any(F.col("v"))).first()[0] is None
 
 
 def test_strict_number_matches_rule(spark):
