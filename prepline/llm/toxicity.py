@@ -184,7 +184,7 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
         bounds = np.concatenate(([0], np.cumsum(counts))).tolist()
         # A word's chance counts in full from one half on, and less the smaller it is, so that
         # the faint doubts about thousands of words do not add up.
-        doubt = np.log1p(-np.minimum(chance, 1 - 1e-12)) * np.minimum(1, 2 * chance)
+        doubt = np.log1p(-np.minimum(chance, 1 - 1e-12)) * np.minimum(1, 2 * chance) ** 3
         total = np.concatenate(([0], np.cumsum(doubt)))
         score = 1 - np.exp(total[bounds[1:]] - total[bounds[:-1]])
         bad = np.concatenate(([0], np.cumsum(chance >= SPAN_CHANCE)))[bounds]
