@@ -247,6 +247,21 @@ def parse_mapping_sheet(sheet: DataFrame, order_by: list[str]) -> DataFrame:
     return rows.groupBy("source").agg(F.max_by("target", "__o").alias("target"))
 
 
+def strict_sheet_mapping(headers: DataFrame, targets: DataFrame, sheets: DataFrame) -> DataFrame:
+    """(file_id, source, target): headers that equal a target, overlaid by each file's sheet.
+
+    ``sheets`` has file_id, row_no, source and target; a later row replaces an earlier one of
+    the same source, and the sheet wins over the exact match even with a NULL target."""
+    known = source_headers(headers)
+    exact = known.join(targets, "header", "left_semi").select(
+        "file_id", F.lit(None).cast("bigint").alias("row_no"), F.col("header").alias("source"), F.col("header").alias("target"))
+    edits = (sheets.where(F.col("source").isNotNull()).join(headers.select("file_id"), "file_id", "left_semi")
+             .select("file_id", F.col("row_no").cast("bigint"), "source", "target"))
+    # NULL sorts first, so any sheet row comes after the exact match.
+    last = F.max(F.struct("row_no", "target")).alias("last")
+    return exact.union(edits).groupBy("file_id", "source").agg(last).select("file_id", "source", "last.target")
+
+
 # ------------------------------------------------------------------ applying a mapping to a table
 
 def rename_columns(df: DataFrame, mapping: dict[str, str | None], drop_unmapped: bool = False) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from prepline.functions.dates import parse_layout
 from prepline.functions.numbers import decimal_places
+from prepline.functions.text import clean_text
 from prepline.functions.similarity import edit_bound, may_reach, similarity
 from prepline.functions.tokens import standardize_missing
 from prepline.functions.types import NUMERIC, category_of, is_float, string_columns
@@ -247,12 +248,14 @@ def potential_typos(df: DataFrame, max_distinct: int = 100, threshold: float = 0
     return _pairs(ranked, threshold)
 
 
-def _pairs(ranked: DataFrame, threshold: float, on: list[str] | None = None) -> DataFrame:
-    """Scored pairs (value1 ranked before value2: higher count, ties by text)."""
+def _pairs(ranked: DataFrame, threshold: float, on: list[str] | None = None, times: int = 1) -> DataFrame:
+    """Scored pairs (value1 ranked before value2: higher count, ties by text) whose first value
+    occurs at least ``times`` as often as the second."""
     a = ranked.select("column_name", *(on or []), F.col("value").alias("value1"), F.col("n").alias("count1"))
     b = ranked.select("column_name", *(on or []), F.col("value").alias("value2"), F.col("n").alias("count2"))
     before = (F.col("count1") > F.col("count2")) | (
         (F.col("count1") == F.col("count2")) & (F.col("value1") < F.col("value2")))
+    before &= F.col("count1") >= F.lit(times) * F.col("count2")
     pairs = (a.join(b, ["column_name", *(on or [])]).where(before)
              .where(may_reach(F.col("value1"), F.col("value2"), threshold)))
     if on:
@@ -266,7 +269,14 @@ def _pairs(ranked: DataFrame, threshold: float, on: list[str] | None = None) ->
 
 def typo_candidates(df: DataFrame, exclude: tuple[str, ...] = (), threshold: float = 0.8,
                     min_length: int = 3) -> DataFrame:
-    """Similar value pairs in string columns of any distinct count, without an
+    """Similar value pairs in string columns of any distinct count."""
+    std = standardize_missing(df)
+    cols = [c for c in string_columns(std) if c not in exclude]
+    return similar_values(value_counts(std, cols), threshold, min_length)
+
+
+def similar_values(counts: DataFrame, threshold: float = 0.8, min_length: int = 3, times: int = 1) -> DataFrame:
+    """Similar pairs among the values of ``counts`` (column_name, value, n), without an
     all-pairs comparison.
 
     Prefix filtering on character tokens: a value is the set of tokens
@@ -278,9 +288,7 @@ def typo_candidates(df: DataFrame, exclude: tuple[str, ...] = (), threshold: flo
     prefix token are compared.  Rare tokens make small blocks, and the exact
     ratio is computed on every candidate, so the result holds every pair with
     ratio >= t and no other."""
-    std = standardize_missing(df)
-    cols = [c for c in string_columns(std) if c not in exclude]
-    vc = value_counts(std, cols).where(F.length("value") >= min_length)
+    vc = counts.where(F.length("value") >= min_length)
     chars = vc.select("column_name", "value", "n",
                       F.posexplode(F.split(F.col("value"), "")).alias("pos", "ch"))
     occ = Window.partitionBy("column_name", "value", "ch").orderBy("pos")  # one value's characters
@@ -295,7 +303,51 @@ def typo_candidates(df: DataFrame, exclude: tuple[str, ...] = (), threshold: flo
               .withColumn("__k", F.row_number().over(per_value))
               .where(F.col("__k") <= la - need + 1)
               .select("column_name", "value", "n", F.col("token").alias("gram")))
-    return _pairs(prefix, threshold, on=["gram"])
+    return _pairs(prefix, threshold, on=["gram"], times=times)
+
+
+def typo_corrections(df: DataFrame, columns: list[str], threshold: float = 0.8, times: int = 10) -> DataFrame:
+    """Rare misspellings in category columns, each with its best correction: the most similar
+    value that occurs at least ``times`` as often (ties: the more frequent, then by text).
+
+    Values are compared lower-cased and with clean spacing, so spellings that differ only in
+    these count as one.  The result can be turned into value-mapping rules."""
+    counts = (value_counts(standardize_missing(df.select(*columns)), columns).where(F.col("value").isNotNull())
+              .groupBy("column_name", F.lower(clean_text(F.col("value"))).alias("value")).agg(F.sum("n").alias("n")))
+    best = F.min(F.struct((-F.col("similarity")).alias("s"), (-F.col("count1")).alias("n"), F.col("value1"))).alias("best")
+    return (similar_values(counts, threshold, times=times)
+            .groupBy("column_name", F.col("value2").alias("value"), F.col("count2").alias("value_rows")).agg(best)
+            .select("column_name", "value", "value_rows", F.col("best.value1").alias("correction"),
+                    (-F.col("best.n")).alias("correction_rows"), (-F.col("best.s")).alias("similarity")))
+
+
+# ------------------------------------------------------------------ findings by section
+
+def _duplicates(ctx: Context) -> DataFrame:
+    rows = ctx.std.groupBy(*ctx.std.columns).agg(F.count(F.lit(1)).alias("n"))
+    total = rows.agg(F.sum("n").alias("rows"), (F.sum("n") - F.count(F.lit(1))).alias("count")).where("count > 0")
+    return total.select(F.lit(None).cast("string").alias("column_name"), "count",
+                        F.bround(F.lit(100.0) * F.col("count") / F.col("rows"), 2).alias("percent"))
+
+
+# The work of each section, done only when it is asked for.
+SECTIONS = {
+    "missing_values": lambda ctx: missing_value_check(ctx.df, ctx=ctx),
+    "format_issues": lambda ctx: type_mismatch_check(ctx.df, ctx=ctx),
+    "outliers": lambda ctx: zscore_outlier_check(ctx.df, ctx=ctx),
+    "duplicates": _duplicates,
+}
+
+
+def findings_by_section(df: DataFrame, sections: tuple[str, ...] = tuple(SECTIONS)) -> DataFrame:
+    """(section, column_name, count, percent, suggested_type) of the chosen sections."""
+    fields = {"column_name": "string", "count": "bigint", "percent": "double", "suggested_type": "string"}
+    ctx, out = Context(df), _empty(df.sparkSession, "section string, " + ", ".join(f"{n} {t}" for n, t in fields.items()))
+    for section in sections:
+        found = SECTIONS[section](ctx)
+        out = out.union(found.select(F.lit(section), *[
+            (F.col(n) if n in found.columns else F.lit(None)).cast(t) for n, t in fields.items()]))
+    return out
 
 
 # ------------------------------------------------------------------ outliers

@@ -19,13 +19,25 @@ floor(p*(n-1)) and ceil(p*(n-1)), like ``percentile``.
 from __future__ import annotations
 
 import math
+import sys
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def bucket_of(v: Column, lo: Column, hi: Column, buckets: int) -> Column:
+    """Equal-width bucket of ``v`` between ``lo`` and ``hi``.  Infinities have buckets of their
+    own, and ``lo`` and ``hi`` never share one, so every pass narrows its bracket."""
+    low, high = F.greatest(lo, F.lit(-sys.float_info.max)), F.least(hi, F.lit(sys.float_info.max))
+    width = high / F.lit(buckets) - low / F.lit(buckets)
+    inside = F.when(width > 0, F.floor(F.try_divide(v - low, width))).when(v > low, F.lit(buckets)).otherwise(F.lit(0))
+    return (F.when(v == F.lit(-math.inf), F.lit(-1)).when(v == F.lit(math.inf), F.lit(buckets))
+            .otherwise(F.least(inside, F.lit(buckets - 1))).cast("int"))
+
+
 def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str, set[int]], bounds: dict,
-                     buckets: int = 1024, max_rows: int = 100_000, max_passes: int = 12) -> dict[tuple[str, int], float]:
+                     buckets: int = 1024, max_rows: int = 100_000) -> dict[tuple[str, int], float]:
     """{(name, rank): value} for 1-based ranks among the non-NULL values;
     ``bounds[name] = (count, min, max)``."""
     names = list(values)
@@ -42,7 +54,7 @@ def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str,
                 found[(n, r)] = lo
             elif cnt <= max_rows:
                 final[(n, r)] = state[(n, r)]
-    for _ in range(max_passes):
+    while True:
         active = {k: s for k, s in state.items() if k not in found and k not in final}
         if not active:
             break
@@ -51,8 +63,7 @@ def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str,
         for t, k in enumerate(keys):
             i, _, lo, hi, _ = active[k]
             v = F.col(f"v{i}")
-            width = (hi - lo) / buckets if hi > lo else 1.0
-            b = F.least(F.floor((v - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
+            b = bucket_of(v, F.lit(lo), F.lit(hi), buckets)
             parts.append(F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(F.lit(t).alias("t"), b.alias("b"), v.alias("v"))))
         hist = (base.select(F.explode(F.array(*parts)).alias("x")).where(F.col("x").isNotNull())
                 .groupBy("x.t", "x.b").agg(F.count(F.lit(1)).alias("n"), F.min("x.v").alias("lo"), F.max("x.v").alias("hi"))
@@ -123,6 +134,20 @@ def exact_quantiles(df: DataFrame, values: dict[str, Column], probs: list[float]
     return out
 
 
+def quantile_report(df: DataFrame, columns: list[str], levels: list[float], **kw) -> DataFrame:
+    """(column_name, p, value, n): the value at rank ceil(p*n) of each numeric column, counted
+    from 1 in ascending order, so always a value of the column.  NULL and NaN are left out; a
+    column without values gives no rows."""
+    values = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in columns}
+    counts = df.agg(*[F.struct(F.count(v), F.min(v), F.max(v)).alias(c) for c, v in values.items()]).first()
+    bounds = {c: tuple(counts[c]) for c in columns if counts[c][0]}
+    # Fractions of the decimal text keep ranks exact: 0.7 of 10 is 7.
+    ranks = {c: {p: math.ceil(Fraction(str(p)) * n) for p in levels} for c, (n, _, _) in bounds.items()}
+    found = order_statistics(df, {c: values[c] for c in bounds}, {c: set(r.values()) for c, r in ranks.items()}, bounds, **kw)
+    rows = [(c, p, found[c, k], bounds[c][0]) for c, r in ranks.items() for p, k in r.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, p double, value double, n bigint")
+
+
 def quantile_row(df: DataFrame, values: dict[str, Column], probs: list[float], alias, **kw) -> DataFrame:
     """One-row DataFrame with an ``array<double>`` column ``alias(name)`` of the
     quantiles of each value expression."""
@@ -133,14 +158,12 @@ def quantile_row(df: DataFrame, values: dict[str, Column], probs: list[float], a
 
 
 def grouped_quantiles(df: DataFrame, by: str, value: Column, probs: list[float], buckets: int = 1024,
-                      max_rows: int = 100_000, max_passes: int = 12) -> DataFrame:
+                      max_rows: int = 100_000) -> DataFrame:
     """(by, n, q_0..q_k) exact quantiles of ``value`` per group, NULL group
     included, by the same distributed selection: every pass joins the (small,
     broadcast) table of brackets to the rows, so a group holding most rows is
     spread over all map tasks and reduced by partial aggregation; the driver only
     reads the largest bracket size to decide whether to narrow again."""
-    
-
     base = df.select(F.col(by).alias("__g"), value.cast("double").alias("__v")).where(F.col("__v").isNotNull())
     stats = base.groupBy("__g").agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"),
                                     F.max("__v").alias("__hi"))
@@ -157,13 +180,11 @@ def grouped_quantiles(df: DataFrame, by: str, value: Column, probs: list[float],
         return base.join(t, base["__g"].eqNullSafe(t["__g"])).drop(t["__g"]).where(
             F.col("__v").between(F.col("__lo"), F.col("__hi")))
 
-    for _ in range(max_passes):
+    while True:
         open_ = targets.where((F.col("__c") > max_rows) & (F.col("__lo") < F.col("__hi")))
         if open_.limit(1).count() == 0:
             break
-        width = (F.col("__hi") - F.col("__lo")) / F.lit(buckets)
-        rows = in_bracket(open_).withColumn(
-            "__b", F.least(F.floor((F.col("__v") - F.col("__lo")) / width), F.lit(buckets - 1)).cast("int"))
+        rows = in_bracket(open_).withColumn("__b", bucket_of(F.col("__v"), F.col("__lo"), F.col("__hi"), buckets))
         hist = rows.groupBy("__g", "__r", "__b").agg(
             F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"), F.max("__v").alias("__bhi"),
             F.first("__below").alias("__below"))

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prepline.operators import profile
+from prepline.operators.quantiles import quantile_report
 from prepline.sources.tables import read_table
 
+QUANTILE_LEVELS = [0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9]
+
 
 def _m(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurements")
@@ -52,6 +55,12 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_quantiles(_m(spark, data_dir))
 
 
+def exact_quantile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles and deciles of every numeric column; each is a value of the column."""
+    return quantile_report(_m(spark, data_dir), ["measurement_id", "result", "detection_limit", "depth_m", "replicate"],
+                           QUANTILE_LEVELS)
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog distinct counts of every column."""
     return profile.approx_distinct(_m(spark, data_dir))
@@ -227,3 +236,14 @@ def type_suggestion_sql(c: str) -> str:
            f"'{_INF_RE}') THEN 1.0 ELSE 0.0 END)")
     return (f"SELECT column_name, 'string' AS current_type, CASE WHEN share >= 0.8 THEN 'datetime' "
             f"WHEN (SELECT {num} FROM measurements) >= 0.8 THEN 'numeric' END AS suggested_type FROM ({date})")
+
+
+EXACT_QUANTILE_REPORT_SQL = f"""
+WITH v AS (UNPIVOT (SELECT CAST(measurement_id AS DOUBLE) AS measurement_id, result, detection_limit, depth_m,
+                           CAST(replicate AS DOUBLE) AS replicate FROM measurements)
+           ON measurement_id, result, detection_limit, depth_m, replicate INTO NAME column_name VALUE value),
+r AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) AS k,
+             count(*) OVER (PARTITION BY column_name) AS n FROM v WHERE NOT isnan(value))
+SELECT column_name, CAST(p AS DOUBLE) AS p, value, n
+FROM r, (SELECT unnest({QUANTILE_LEVELS})::DECIMAL(3, 2) AS p) WHERE k = ceil(p * n)
+"""

@@ -150,3 +150,14 @@ def site_code_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site codes carrying more than one site name once case and spacing are
     cleaned: candidates for a value-mapping rule or a data correction."""
     return quality.code_name_conflicts(_m(spark, data_dir), "site_code", "site_name")
+
+
+def category_typo_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections for rare misspellings of sites, labs, analytes and units."""
+    return quality.typo_corrections(_m(spark, data_dir), ["site_name", "lab_name", "analyte", "unit"])
+
+
+def quality_report_by_section(spark: SparkSession, data_dir: str,
+                              sections: tuple[str, ...] = tuple(quality.SECTIONS)) -> DataFrame:
+    """Quality findings of the chosen sections."""
+    return quality.findings_by_section(_m(spark, data_dir), sections)

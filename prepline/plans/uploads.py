@@ -109,6 +109,25 @@ def parse_mapping_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.parse_mapping_sheet(_t(spark, data_dir, "header_overrides"), ["set_at", "override_id"])
 
 
+def strict_sheet_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact header matches overlaid by each file's ``set`` edits, read as a sheet in order."""
+    sheets = _t(spark, data_dir, "header_overrides").where("action = 'set'").selectExpr(
+        "file_id", "override_id AS row_no", "source_header AS source", "target_header AS target")
+    return matching.strict_sheet_mapping(_t(spark, data_dir, "upload_headers"), _targets(spark, data_dir), sheets)
+
+
+def duplicate_impact_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each uploaded file adds to the compiled table, and what it only repeats."""
+    return comp.duplicate_impact(*(_t(spark, data_dir, n) for n in
+                                   ("uploads", "upload_headers", "upload_rows", "header_templates")))
+
+
+def combine_result_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keyed-in and uploaded results in one table, identical rows kept once."""
+    uploaded = mapped_upload_rows(spark, data_dir).drop("file_id", "row_index")
+    return comp.combine_tables([_t(spark, data_dir, "measurements"), uploaded])
+
+
 def mapped_upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped, _ = comp.mapped_rows(_t(spark, data_dir, "uploads"), _t(spark, data_dir, "upload_headers"),
                                  _t(spark, data_dir, "upload_rows"), _t(spark, data_dir, "header_templates"))
