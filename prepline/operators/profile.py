@@ -218,6 +218,27 @@ def layout_rows(wide: DataFrame, columns: list[str], rows_col: str = "__rows", p
     return wide.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
 
 
+def value_type_shares(counts: DataFrame, columns: list[str], rows: int) -> DataFrame:
+    """What ``layout_rows`` returns, and numeric_share, for string columns given by their value
+    counts (column_name, value, n): each distinct value is tested once, however often it occurs."""
+    value, n = F.col("value"), F.col("n")
+    outline = maybe_date(value)
+    tested = counts.groupBy("column_name").agg(
+        F.sum(n).alias("nonnull"), F.sum(F.when(is_strict_number(value), n)).alias("numbers"),
+        F.array(*[F.coalesce(F.sum(F.when(F.when(outline, parse_layout(value, x)).isNotNull(), n)), F.lit(0))
+                  for x in LAYOUT_NAMES]).alias("parsed"))
+    zeros = F.array(*[F.lit(0).cast("bigint")] * len(LAYOUT_NAMES))
+    names = counts.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    share = lambda c: F.coalesce(F.try_divide(c, F.lit(rows)), F.lit(0.0)).cast("double")
+    # One row per column; array_position finds the first, so ties go to the earlier layout.
+    most = names.join(tested, "column_name", "left").withColumn("parsed", F.coalesce("parsed", zeros)) \
+                .withColumn("top", F.array_max("parsed"))
+    layouts = F.array(*[F.lit(x) for x in LAYOUT_NAMES])
+    return most.select("column_name", F.element_at(layouts, F.array_position("parsed", F.col("top")).cast("int")).alias("best_layout"),
+                       share(F.col("top")).alias("share"), F.coalesce("nonnull", F.lit(0)).alias("nonnull"),
+                       F.col("top").alias("parsed_nonnull"), share(F.col("numbers")).alias("numeric_share"))
+
+
 def date_layout_shares(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, best_layout, share, nonnull, parsed_nonnull) for string columns."""
     if not columns:

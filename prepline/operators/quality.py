@@ -15,12 +15,12 @@ from pyspark.sql import types as T
 
 from prepline.functions.dates import parse_layout
 from prepline.functions.numbers import decimal_places
-from prepline.functions.text import clean_text
 from prepline.functions.similarity import edit_bound, may_reach, similarity
+from prepline.functions.text import clean_text
 from prepline.functions.tokens import standardize_missing
 from prepline.functions.types import NUMERIC, category_of, is_float, string_columns
 from prepline.operators.common import with_stats
-from prepline.operators.profile import layout_aggs, layout_rows, numeric_aggs, numeric_rows, value_counts
+from prepline.operators.profile import layout_aggs, layout_rows, numeric_aggs, numeric_rows, value_counts, value_type_shares
 
 
 def _empty(spark, schema: str) -> DataFrame:
@@ -33,10 +33,10 @@ def _explode_structs(wide: DataFrame, structs) -> DataFrame:
 
 class Context:
     """Inputs shared by the checks of one table: the token-standardised table, the
-    long pass of value counts over its string columns and the date-layout
-    shares.  With ``reuse=True`` the two derived tables are checkpointed to the
-    shared work folder once and every check reads them back, instead of each
-    check re-scanning the table."""
+    long pass of value counts over its string columns and the shares of dates and
+    numbers among them.  With ``reuse=True`` the derived tables are checkpointed to
+    the shared work folder once and every check reads them back, instead of each
+    check re-scanning the table; dates and numbers are then tested on distinct values."""
 
     def __init__(self, df: DataFrame, reuse: bool = False):
         self.df = df
@@ -46,6 +46,7 @@ class Context:
         self.numeric = [f.name for f in self.std.schema.fields if category_of(f.dataType) == NUMERIC]
         self._vc = None
         self._wide = None
+        self._tests = None
 
     @property
     def wide(self) -> DataFrame:
@@ -55,7 +56,8 @@ class Context:
             std = self.std
             aggs = [F.count(F.lit(1)).alias("__rows")]
             aggs += [F.count_if(F.col(c).isNull()).alias(f"__m{i}") for i, c in enumerate(std.columns)]
-            aggs += layout_aggs(self.strings) + numeric_aggs(self.strings)
+            if not self.reuse:
+                aggs += layout_aggs(self.strings) + numeric_aggs(self.strings)
             for i, c in enumerate(self.numeric):
                 v = F.col(c).cast("double")
                 aggs += [F.avg(v).alias(f"__zm{i}"), F.stddev_pop(v).alias(f"__zs{i}"), F.count(v).alias(f"__zn{i}")]
@@ -70,12 +72,20 @@ class Context:
             self._vc = vc.checkpoint() if self.reuse else vc
         return self._vc
 
+    @property
+    def tests(self) -> DataFrame:
+        if self._tests is None:
+            self._tests = value_type_shares(self.vc, self.strings, self.wide.first()["__rows"]).checkpoint()
+        return self._tests
+
     @property
     def shares(self) -> DataFrame:
-        return layout_rows(self.wide, self.strings)
+        return self.tests.drop("numeric_share") if self.reuse else layout_rows(self.wide, self.strings)
 
     @property
     def numeric_shares(self) -> DataFrame:
+        if self.reuse:
+            return self.tests.select("column_name", F.col("numeric_share").alias("share"))
         return numeric_rows(self.wide, self.strings)
 
 
@@ -173,6 +183,14 @@ def decimal_places_check(df: DataFrame, dominant_share: float = 90.0) -> DataFra
                       ((F.col("__kinds") > 1) & (F.col("__dom_pct") < dominant_share)).alias("varies"))
 
 
+def _partly_dates(ctx: Context, threshold: float) -> list:
+    """Shares of the date columns in which some values fail: at most one row per column."""
+    if not ctx.strings:
+        return []
+    return [r for r in ctx.shares.where(F.col("share") >= threshold).collect()
+            if r["nonnull"] and 0 < r["parsed_nonnull"] < r["nonnull"]]
+
+
 def date_format_check(df: DataFrame, threshold: float = 0.8, examples: int = 5,
                       ctx: Context | None = None) -> DataFrame:
     """For string columns judged to hold dates: parse share of non-NULL values under
@@ -182,15 +200,10 @@ def date_format_check(df: DataFrame, threshold: float = 0.8, examples: int = 5,
     driver; the failing examples then come from one bounded ``limit`` per date
     column, so no group of values is gathered into a single task."""
     ctx = _ctx(df, ctx)
-    std, strings = ctx.std, ctx.strings
-    spark = df.sparkSession
+    std, spark = ctx.std, df.sparkSession
     schema = ("column_name string, best_layout string, success_percent double, failed_count bigint, "
               "failed_examples array<string>")
-    if not strings:
-        return _empty(spark, schema)
-    shares = ctx.shares
-    decided = [r for r in shares.where(F.col("share") >= threshold).collect()
-               if r["nonnull"] and 0 < r["parsed_nonnull"] < r["nonnull"]]
+    decided = _partly_dates(ctx, threshold)
     if not decided:
         return _empty(spark, schema)
     stats = spark.createDataFrame(
@@ -218,7 +231,8 @@ def column_consistency(df: DataFrame, threshold: float = 0.8, ctx: Context | Non
               .withColumn("__len", F.lit(True)))
     dec = (decimal_places_check(df).where("varies").select("column_name").distinct()
            .withColumn("__dec", F.lit(True)))
-    date = date_format_check(df, threshold, ctx=ctx).select("column_name").withColumn("__date", F.lit(True))
+    date = spark.createDataFrame([(r["column_name"], True) for r in _partly_dates(ctx, threshold)],
+                                 "column_name string, __date boolean")
     cols = spark.createDataFrame([(c, i) for i, c in enumerate(df.columns)], "column_name string, __pos int")
     j = cols
     # every side holds at most one row per column
@@ -475,7 +489,6 @@ def code_name_conflicts(df: DataFrame, code: str, name: str) -> DataFrame:
     trimmed, inner white space collapsed and lower-cased, missing tokens out.
     (code, n_names, names sorted, rows).  Distinct (code, name) pairs are counted
     first, so the per-code list holds distinct names only."""
-    from prepline.functions.text import clean_text
     std = standardize_missing(df)
     c = F.upper(clean_text(F.col(code)))
     n = F.lower(clean_text(F.col(name)))

@@ -8,8 +8,6 @@ from prepline.operators import profile
 from prepline.operators.quantiles import quantile_report
 from prepline.sources.tables import read_table
 
-QUANTILE_LEVELS = [0.1, 0.2, 0.25, 0.3, 0.4, 0.5, 0.6, 0.7, 0.75, 0.8, 0.9]
-
 
 def _m(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "measurements")
@@ -58,7 +56,7 @@ def approx_column_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_quantile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact quartiles and deciles of every numeric column; each is a value of the column."""
     return quantile_report(_m(spark, data_dir), ["measurement_id", "result", "detection_limit", "depth_m", "replicate"],
-                           QUANTILE_LEVELS)
+                           profile.QUANTILE_LEVELS)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,5 +243,5 @@ WITH v AS (UNPIVOT (SELECT CAST(measurement_id AS DOUBLE) AS measurement_id, res
 r AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) AS k,
              count(*) OVER (PARTITION BY column_name) AS n FROM v WHERE NOT isnan(value))
 SELECT column_name, CAST(p AS DOUBLE) AS p, value, n
-FROM r, (SELECT unnest({QUANTILE_LEVELS})::DECIMAL(3, 2) AS p) WHERE k = ceil(p * n)
+FROM r, (SELECT unnest({profile.QUANTILE_LEVELS})::DECIMAL(3, 2) AS p) WHERE k = ceil(p * n)
 """

@@ -48,6 +48,14 @@ def test_typo_corrections_equal_brute_force(spark, sf0001):
     assert {tuple(r) for r in quality_jobs.category_typo_corrections(spark, sf0001).collect()} == expected
 
 
+def test_types_from_distinct_values_equal_row_tests(spark, sf0001, odd):
+    for folder in (sf0001, odd):
+        df = spark.read.parquet(f"{folder}/measurements.parquet")
+        by_row, by_value = quality.Context(df), quality.Context(df, reuse=True)
+        for name in ("shares", "numeric_shares"):
+            assert set(map(tuple, getattr(by_row, name).collect())) == set(map(tuple, getattr(by_value, name).collect()))
+
+
 def test_sections_are_independent(spark, sf0001):
     def rows(df):
         return Counter(map(tuple, df.collect()))
