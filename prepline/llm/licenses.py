@@ -1,9 +1,9 @@
 """Licence detection with a positional index of rare words.
 
-Licence notices are templates.  A file's rarest licence words, by document frequency in the
-corpus, are looked up in an index from word to template positions.  Hits whose distance
-between file and template agrees belong to one placement of the template; a placement counts
-if the template's key phrases stand where they must.  Everything is DataFrame functions.
+Licence notices are templates.  The index holds one word of each template, the rarest of its
+key phrase by document frequency in the corpus, with its position.  Every place in a file
+where such a word stands gives one placement of the template; a placement counts if the
+template's key phrase stands where it must.  Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ TEMPLATES = [
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
-# Rare words looked up per file.
-LOOKED_UP = 6
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -65,28 +63,25 @@ def template_placements(files: DataFrame, frequency: dict[str, int]) -> DataFram
 
     score is the largest share of a template's words that stand in place.
     """
-    spark = files.sparkSession
-    index = [(number, place, word, frequency.get(word, 0)) for number, (_, text, _) in enumerate(TEMPLATES)
-             for place, word in enumerate(text.split())]
-    index = F.broadcast(spark.createDataFrame(index, "template int, place int, word string, seen long"))
-    terms = sorted({w for _, text, _ in TEMPLATES for w in text.split()})
-    rarity = F.create_map(*(F.lit(x) for w in terms for x in (w, frequency.get(w, 0))))
-    # (files that have it, word) sorts the rarest first.
-    present = F.array_sort(F.transform(F.array_intersect("words", F.array(*map(F.lit, terms))),
-                                       lambda w: F.struct(rarity[w].alias("seen"), w.alias("word"))))
-    rare = F.slice(present, 1, LOOKED_UP)["word"]
-    hits = files.select("row", F.posexplode("words").alias("at", "word")).filter(F.col("word").isin(terms))
-    hits = hits.join(files.select("row", rare.alias("rare")), "row").filter(F.array_contains("rare", F.col("word")))
-    placed = hits.join(index, "word").groupBy("row", "template", (F.col("at") - F.col("place")).alias("shift")).agg(F.count("*").alias("hits"))
-    texts = [text.split() for _, text, _ in TEMPLATES]
-    starts = [next(i for i in range(len(t)) if t[i:i + len(p.split())] == p.split()) for t, (_, _, p) in zip(texts, TEMPLATES, strict=True)]
-    keys = F.broadcast(spark.createDataFrame(
-        [(n, label, text, start, phrase.split()) for n, ((label, _, phrase), text, start) in enumerate(zip(TEMPLATES, texts, starts, strict=True))],
-        "template int, label string, text array<string>, start int, phrase array<string>"))
-    found = placed.join(keys, "template").join(files, "row")
-    here = F.transform("phrase", lambda _, k: F.get("words", F.col("shift") + F.col("start") + k))
-    in_place = F.size(F.filter(F.transform("text", lambda w, k: F.get("words", F.col("shift") + k) == w), lambda same: same)) / F.size("text")
-    return (found.filter(here == F.col("phrase")).select("row", "label", in_place.alias("score"))
+    index = []
+    for label, notice, phrase in TEMPLATES:
+        text, key = notice.split(), phrase.split()
+        start = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
+        # A placement needs its whole key phrase, so one word of the phrase finds them all.
+        place = min(range(start, start + len(key)), key=lambda i: (frequency.get(text[i], 0), text[i]))
+        index.append((text[place], label, text, place, start, key))
+    anchors = sorted({entry[0] for entry in index})
+    before, after = max(entry[3] for entry in index), max(len(entry[2]) - entry[3] for entry in index)
+    index = F.broadcast(files.sparkSession.createDataFrame(
+        index, "word string, label string, text array<string>, place int, start int, phrase array<string>"))
+    # Each hit takes along the words around it; those outside the file are NULL.
+    at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(anchors), i)), lambda i: i.isNotNull())
+    near = F.transform(at, lambda i: F.transform(F.sequence(F.lit(-before), F.lit(after)), lambda k: F.get("words", i + k)))
+    placed = files.select("row", F.explode(near).alias("near")).withColumn("word", F.get("near", F.lit(before))).join(index, "word")
+    shift = F.lit(before) - F.col("place")
+    here = F.transform("phrase", lambda _, k: F.get("near", shift + F.col("start") + k))
+    in_place = F.size(F.filter(F.transform("text", lambda w, k: F.get("near", shift + k) == w), lambda same: same)) / F.size("text")
+    return (placed.filter(here == F.col("phrase")).select("row", "label", in_place.alias("score"))
             .groupBy("row").agg(F.collect_set("label").alias("labels"), F.max("score").alias("score")))
 
 

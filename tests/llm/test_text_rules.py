@@ -93,3 +93,17 @@ def test_licenses(spark):
         assert set(filter(None, by[i].base_labels.split(","))) <= set(by[i].labels.split(","))
     assert by[5].labels == "cc-by-nc" and "gpl-3" in by[6].labels and by[3].labels == "" and by[8].labels == ""
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_every_notice_of_a_file_is_found(spark):
+    notices = {label: text for label, text, _ in licenses.TEMPLATES}
+    several = " -- ".join(notices.values())
+    scattered = " ".join(sorted(set(several.split()))) + " pad" * 50
+    rows = [(1, several), (2, f"{scattered} {notices['mpl']} {scattered}"), (3, "mozilla public license"), (4, f"{notices['bsd']}. {notices['lgpl']}")]
+    # Common in the other files, so that the words of these notices are the less rare ones.
+    rows += [(10 + i, "gnu lesser mozilla public") for i in range(20)]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert set(got[1].labels.split(",")) == set(notices)
+    assert "mpl" in got[2].labels.split(",") and got[2].score == 1
+    assert got[3].labels == "mpl" and got[3].score == 3 / 9
+    assert {"bsd", "lgpl"} <= set(got[4].labels.split(","))
