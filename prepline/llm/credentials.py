@@ -1,6 +1,7 @@
 """Secret detection: a random forest removes false positives among secret-like strings.
 
-A finding is a run of at least 16 characters of the usual key alphabets that holds a digit.
+A finding is a run of at least 16 characters of the usual key alphabets that holds a digit,
+a JSON web token or the body of a PEM block.
 Its features are its length, its character classes and the changes between them, how much
 of it dictionary words cover, the path it stands in and the words around it.  The forest is
 trained from labelled findings.  Everything is DataFrame functions and Spark ML.
@@ -16,12 +17,22 @@ from pyspark.sql import functions as F
 
 from prepline.session import run_dir
 
-FINDING = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+RUN = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,}={0,2}"
+# The body of a PEM block and a JSON web token are one finding each, whatever their parts look like.
+PEM = r"(?<=-----)(?<=-----BEGIN [A-Z ]{0,30}-----)[\s\S]{16,20000}?(?=-----END)"
+WEB_TOKEN = r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}(?:\.[A-Za-z0-9_-]+){1,4}"
+FINDING = f"{PEM}|{WEB_TOKEN}|{RUN}"
 # Characters of text looked at on either side of a finding.
 CONTEXT = 48
 # Words that speak for a secret when they name a value, and words of harmless long values.
 SECRET_NAMES = "secret|token|password|passwd|pwd|api[_-]?key|access[_-]?key|private[_-]?key|auth|credential|bearer"
-HARMLESS_NAMES = "sha1|sha256|md5|checksum|digest|commit|revision|uuid|guid|etag|card|phone|iban|isbn|order|serial|page"
+HARMLESS_NAMES = "sha1|sha256|md5|checksum|digest|commit|revision|uuid|guid|etag|card|phone|iban|isbn|order|serial|page|certificate|public key"
+# How keys of known kinds begin, and what stands before a key that is sent or stored.
+KEY_STARTS = r"^(eyJ[A-Za-z0-9_-]{8}|AKIA|ASIA|AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k[_-]|xox[abeoprs]-|npm_|hf_|pypi-)"
+BEFORE_KEYS = r"((?i:\b(bearer|basic)\s+)|PRIVATE KEY( BLOCK)?-----\s*|\beyJ[A-Za-z0-9_-]+\.([A-Za-z0-9_-]+\.)?)$"
+# Words and short numbers between marks, as in paths and slugs, and UUIDs.
+PLAIN_PARTS = (r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$|"
+               r"(?<![A-Za-z0-9])([A-Z]?[a-z]+|[A-Z]+|[0-9]{1,4})(?![A-Za-z0-9])|[/_+-]")
 # Words that are common inside identifiers, paths and placeholders.
 DICTIONARY = ("example|sample|test|dummy|placeholder|changeme|your|user|name|file|path|data|value|index|table|image|version|"
               "release|module|package|class|function|default|config|document|report|number|string|http|www|com|org|html|json|the|and|ing|tion")
@@ -32,7 +43,7 @@ TRAINING_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
 SECRET_CHANCE = 0.5
 FEATURES = ("length", "digits", "upper", "lower", "symbols", "hex", "changes", "distinct", "dictionary",
-            "assigned", "quoted", "secret_name", "harmless_name", "harmless_path")
+            "assigned", "quoted", "secret_name", "harmless_name", "harmless_path", "key_form", "plain_parts")
 
 
 def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
@@ -41,7 +52,9 @@ def find_candidates(docs: DataFrame, path: Column) -> DataFrame:
     text = docs.filter(F.col("text").rlike(FINDING)).select(
         "doc_id", path.cast("string").alias("path"), F.regexp_extract_all("text", F.lit(FINDING), F.lit(0)).alias("values"),
         F.transform(F.split("text", FINDING), lambda x: F.struct(F.right(x, F.lit(CONTEXT)).alias("end"), F.left(x, F.lit(CONTEXT)).alias("start"))).alias("gaps"))
-    around = F.transform("values", lambda v, i: F.struct(i.alias("ordinal"), v.alias("value"), F.get("gaps", i)["end"].alias("before"),
+    # Where findings stand close together, the text before one takes in the end of the last.
+    before = lambda i: F.right(F.concat(F.coalesce(F.get("values", i - 1), F.lit("")), F.get("gaps", i)["end"]), F.lit(CONTEXT))
+    around = F.transform("values", lambda v, i: F.struct(i.alias("ordinal"), v.alias("value"), before(i).alias("before"),
                                                          F.get("gaps", i + 1)["start"].alias("after")))
     return text.select("doc_id", "path", F.inline(around))
 
@@ -65,17 +78,21 @@ def with_features(findings: DataFrame) -> DataFrame:
         "assigned": says(before, r"[=:]\s*[\"'`]?$"), "quoted": says(before, "[\"'`]$"),
         "secret_name": says(before, f"({SECRET_NAMES})[^A-Za-z]*$"), "harmless_name": says(before, f"({HARMLESS_NAMES})[^A-Za-z]*$"),
         "harmless_path": says(F.col("path"), HARMLESS_PATHS),
+        "key_form": value.rlike(KEY_STARTS) | F.coalesce(before.rlike(BEFORE_KEYS), F.lit(False)), "plain_parts": share(PLAIN_PARTS),
     }
     return findings.withColumns({k: v.cast("double") for k, v in features.items()})
 
 
 def seed_labels(findings: DataFrame) -> DataFrame:
     """Labels for findings that speak for themselves, to start without a reviewed set:
-    values of varied characters assigned to a name for secrets are secrets (1), plain numbers,
-    values under a harmless name and values half made of words are not (0).  Others are left out."""
-    named = (F.col("secret_name") > 0) & (F.col("assigned") > 0) & (F.col("distinct") > 0.15) & (F.col("dictionary") < 0.3)
-    harmless = (F.col("digits") == 1) | (F.col("harmless_name") > 0) | (F.col("dictionary") >= 0.5) | (F.col("distinct") < 0.1)
-    return findings.withColumn("label", F.when(named, 1.0).when(harmless | (F.col("assigned") == 0), 0.0)).filter("label IS NOT NULL")
+    values of varied characters that are assigned to a name for secrets or have the form of a
+    known kind of key are secrets (1).  Plain numbers, values under a harmless name, and values
+    made of words, of short parts or of few characters are not (0).  Others are left out."""
+    named = (F.col("secret_name") > 0) & (F.col("assigned") > 0) & (F.col("dictionary") < 0.3)
+    known = (F.col("key_form") > 0) & (F.col("plain_parts") < 0.8) & (F.col("dictionary") < 0.5)
+    harmless = ((F.col("digits") == 1) | (F.col("harmless_name") > 0) | (F.col("dictionary") >= 0.5) | (F.col("distinct") < 0.1)
+                | (F.col("plain_parts") >= 0.8))
+    return findings.withColumn("label", F.when((named | known) & (F.col("distinct") > 0.15), 1.0).when(harmless, 0.0)).filter("label IS NOT NULL")
 
 
 def judge_findings(docs: DataFrame, labelled: DataFrame | None = None, path: Column | None = None) -> DataFrame:
