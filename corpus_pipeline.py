@@ -23,15 +23,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document with the smallest doc_id of every near-duplicate group.
 
-    A row without doc_id stays only if no row of its group has one.  Of rows that share a
-    doc_id, one stays.
+    A row without doc_id stays only if no row of its group has one.  Rows that share a doc_id
+    but not the text are documents of their own.
     """
     # Rows without doc_id get one made of their text, above all others.
     made = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 61) - 1))
-    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), made).alias("key"), F.col("text"))
+    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.coalesce(F.col("doc_id").cast("long"), made).alias("id"), F.xxhash64("text").alias("hash")).alias("key"), F.col("text"))
     groups = simhash.group_documents(keyed.select(F.col("key").alias("doc_id"), "text"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("text")))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
     return keyed.join(first, "key", "left_semi").withColumn("place", place).filter("place = 1").select("row.*")
 
 
