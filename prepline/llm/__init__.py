@@ -1,7 +1,7 @@
 """Preparation of text corpora for language-model training.
 
-Each module holds one operator on a ``documents`` table (doc_id, text, ...) or an
-``embeddings`` table, plus a job ``fn(spark, data_dir)`` that applies it to whole tables:
+Each module holds one operator on a ``documents`` table (doc_id, text, ...), an
+``embeddings`` table or conversations, plus a job ``fn(spark, data_dir)`` that applies it to whole tables:
 
   quality      weakly supervised quality probability from voting rules
   token_files  token ids in word-aligned Simple-8b files
@@ -13,6 +13,9 @@ Each module holds one operator on a ``documents`` table (doc_id, text, ...) or a
   credentials  secret detection with a random forest
   toxicity     toxic spans by a conditional random field
   passages     removal of long repeated passages
+  vector_codes compression of vectors with learnt codebooks
+  chat         conversations of many layouts in one training format
+  manifest     Merkle digest of a dataset, with proofs for its rows
 
 Functions that run inside tasks are sent to the executors by value, so executors need
 only the third-party packages, not this library.
