@@ -28,11 +28,12 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     """
     # Rows without doc_id get one made of their text, above all others.
     made = F.lit(1 << 62) + F.xxhash64("text").bitwiseAND(F.lit((1 << 61) - 1))
-    keyed = docs.select(F.struct("*").alias("row"), F.struct(F.coalesce(F.col("doc_id").cast("long"), made).alias("id"), F.xxhash64("text").alias("hash")).alias("key"), F.col("text"))
-    groups = simhash.group_documents(keyed.select(F.col("key").alias("doc_id"), "text"))
-    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
-    place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64("row")))
-    return keyed.join(first, "key", "left_semi").withColumn("place", place).filter("place = 1").select("row.*")
+    keyed = docs.select(F.struct("*").alias("row"), F.coalesce(F.col("doc_id").cast("long"), made).alias("id"), F.xxhash64("text").alias("hash"))
+    groups = simhash.group_documents(keyed.select(F.struct("id", "hash").alias("doc_id"), "row.text"))
+    first = groups.filter("doc_id = component_id").select("doc_id.id", "doc_id.hash").distinct()
+    # Both steps work on the same key, so whole rows are shuffled once.
+    place = F.row_number().over(Window.partitionBy("id", "hash").orderBy(F.xxhash64("row")))
+    return keyed.join(first, ["id", "hash"], "left_semi").withColumn("place", place).filter("place = 1").select("row.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
