@@ -26,6 +26,7 @@ SCHEMAS: dict[str, str] = {
                      "received_at timestamp_ntz, result double, detection_limit double, "
                      "depth_m double, replicate int, result_text string, sampled_on_text string, "
                      "qualifier string, comments string"),
+    "landing_files": "file_id bigint, file_name string, landed_at timestamp_ntz, content binary",
 }
 
 
