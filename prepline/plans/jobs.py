@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -90,6 +90,32 @@ def compile_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return log.read("compiled")
 
 
+def _number(text: Column) -> Column:
+    # Adding zero turns -0 into 0, so that the two are equal in every later step.
+    return strict_double(text) + F.lit(0.0)
+
+
+RESULT_READERS = {"sampled_on": parse_any, "result": _number, "detection_limit": _number, "depth_m": _number}
+
+
+def prepare_uploaded_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn all uploaded files into one typed results table without duplicate rows.
+
+    Dates and numbers are read from text.  A text that does not read as such leaves NULL in
+    the row and goes to the ``quarantine`` table with its file, row and column.  ``counts``
+    says how many rows were read, kept and dropped as duplicates."""
+    log = CommitLog(spark, out_dir or job_dir(spark, "prepared_results", data_dir))
+    mapped, names = comp.mapped_rows(*_compile_inputs(spark, data_dir), keep_unmapped_files=False)
+    log.write("rows", comp.typed_rows(mapped, RESULT_READERS, ["file_id", "row_index"]))
+    rows = log.read("rows")
+    log.write("quarantine", rows.select("file_id", "row_index", F.inline("unreadable")))
+    log.write("results", rows.select(*names).distinct())
+    results = log.read("results")
+    read, kept = rows.count(), results.count()
+    log.write("counts", spark.createDataFrame([(read, kept, read - kept)], "rows_read long, rows_kept long, duplicates_dropped long"))
+    return results
+
+
 def compile_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the uploads into the compiled table, adding only rows not already present.
 
