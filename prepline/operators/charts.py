@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepline.functions.tokens import present
-from prepline.functions.types import NUMERIC, category_of
+from prepline.functions.types import DATETIME, NUMERIC, category_of
 from prepline.operators.common import with_stats
 from prepline.operators.quantiles import grouped_quantiles
 
@@ -40,25 +40,33 @@ def histogram(df: DataFrame, x: str, color: str | None = None, bins: int = 20) -
                     (F.col("__lo") + F.col("bin") * w2).alias("bin_upper"), "n")
 
 
-def box_stats(df: DataFrame, y: str, by: str) -> DataFrame:
-    """Per group: n, q1, median, q3 (linear interpolation), whiskers (most extreme
-    values inside the 1.5*IQR fences) and the count of values outside them."""
-    base = df.select(F.col(by), _finite(F.col(y).cast("double")).alias("__y")).where(F.col("__y").isNotNull())
+def value_counts(df: DataFrame, x: str, color: str | None = None) -> DataFrame:
+    """(x, color, n): rows per value of a text or time column, NULL a value of its own."""
+    return df.groupBy(*dict.fromkeys([x, color or x])).agg(F.count(F.lit(1)).alias("n"))
+
+
+def box_stats(df: DataFrame, y: str, by: str, color: str | None = None, tolerance: float = 0.0) -> DataFrame:
+    """Per group, and colour where given: n, q1, median, q3 (linear interpolation), whiskers
+    (most extreme values inside the 1.5*IQR fences) and the count of values outside them.
+    Values within ``tolerance`` of a fence, relative to it, count as inside."""
+    keys = list(dict.fromkeys([by, color or by]))
+    # The keys as one value that is never NULL, whatever they hold.
+    base = df.select(F.struct(*keys).alias("__key"), _finite(F.col(y).cast("double")).alias("__y")).where(F.col("__y").isNotNull())
     # exact quartiles by distributed selection: a category holding most rows is
     # spread over all tasks instead of one task's value map
-    q = grouped_quantiles(base, by, F.col("__y"), [0.25, 0.5, 0.75])
-    q = q.select(by, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
-    q = q.withColumn("__lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))) \
-         .withColumn("__hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1")))
-    # one row per group on the small side; NULL is its own group (null-safe key)
-    j = base.join(q.withColumnRenamed(by, "__g"), base[by].eqNullSafe(F.col("__g")))
-    w = j.groupBy("__g").agg(
+    q = grouped_quantiles(base, "__key", F.col("__y"), [0.25, 0.5, 0.75])
+    q = q.select(F.col("__key").alias("__g"), "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3"))
+    fence = 1.5 * (F.col("q3") - F.col("q1"))
+    lo, hi = F.col("q1") - fence, F.col("q3") + fence
+    q = q.withColumn("__lo", lo - F.abs(lo) * tolerance).withColumn("__hi", hi + F.abs(hi) * tolerance)
+    # one row per group on the small side
+    w = base.join(q, F.col("__key") == F.col("__g")).groupBy("__g").agg(
         F.min(F.when(F.col("__y") >= F.col("__lo"), F.col("__y"))).alias("lower_whisker"),
         F.max(F.when(F.col("__y") <= F.col("__hi"), F.col("__y"))).alias("upper_whisker"),
         F.count_if((F.col("__y") < F.col("__lo")) | (F.col("__y") > F.col("__hi"))).alias("outliers"),
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"))
-    return w.select(F.col("__g").alias(by), "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    return w.select(*[F.col("__g")[k].alias(k) for k in keys], "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 
 def binned_means(df: DataFrame, x: str, y: str, bins: int = 10) -> DataFrame:
@@ -103,6 +111,14 @@ def daily_series(df: DataFrame, series: str, ts: str, y: str) -> DataFrame:
                  F.avg(v).alias("y_mean")))
 
 
+def line_means(df: DataFrame, x: str, y: str, color: str | None = None) -> DataFrame:
+    """(x, color, n, y_mean): mean of present y at every value of x, for a line over a number
+    or category axis; x without a y is left out."""
+    v = present(df, y)
+    return df.groupBy(*dict.fromkeys([x, color or x])).agg(F.count(v).alias("n"), F.avg(v).alias("y_mean")).where(
+        F.col(x).isNotNull() & (F.col("n") > 0))
+
+
 def density_grid(df: DataFrame, x: str, y: str, cells: int = 50) -> DataFrame:
     """Counts of points in a cells x cells grid over the finite (x, y) points."""
     base = df.select(_finite(F.col(x).cast("double")).alias("__x"), _finite(F.col(y).cast("double")).alias("__y")) \
@@ -161,14 +177,15 @@ def default_axes(df: DataFrame) -> DataFrame:
 def chart_data(df: DataFrame, kind: str, x: str, y: str | None = None, color: str | None = None) -> DataFrame:
     """The data behind one chart, by kind.
 
-    histogram (x, optional colour); box (y per x, or x alone); bar (binned means of
-    y when x is numeric with more than 20 distinct values, else sums of y per x and
-    colour); line (daily series of y per colour over timestamp x); scatter (density
-    grid of x and y).  Every kind but histogram and box needs y."""
+    histogram (bins of a numeric x, else rows per value; optional colour); box (y per x
+    and colour, or x alone); bar (binned means of y when x is numeric with more than 20
+    distinct values, else sums of y per x and colour); line (daily series of y per colour
+    over timestamp x, else means of y per x and colour); scatter (density grid of x and
+    y).  Every kind but histogram and box needs y."""
     if kind == "histogram":
-        return histogram(df, x, color)
+        return histogram(df, x, color) if category_of(df.schema[x].dataType) == NUMERIC else value_counts(df, x, color)
     if kind == "box":
-        return box_stats(df, y, x) if y else box_stats(df.withColumn("__all", F.lit("all")), x, "__all")
+        return box_stats(df, y, x, color) if y else box_stats(df.withColumn("__all", F.lit("all")), x, "__all", color)
     if y is None:
         raise ValueError(f"chart kind {kind!r} needs a y column")
     if kind == "bar":
@@ -177,7 +194,9 @@ def chart_data(df: DataFrame, kind: str, x: str, y: str | None = None, color: st
             return binned_means(df, x, y)
         return stacked_sums(df, x, color or x, y)
     if kind == "line":
-        return daily_series(df, color or x, x, y)
+        if category_of(df.schema[x].dataType) != DATETIME:
+            return line_means(df, x, y, color)
+        return daily_series(df.withColumn("__all", F.lit("all")), color or "__all", x, y)
     if kind == "scatter":
         return density_grid(df, x, y)
     raise ValueError(f"unknown chart kind {kind!r}")

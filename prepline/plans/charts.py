@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepline.operators import charts
 from prepline.sources.tables import read_table
@@ -52,6 +53,35 @@ def ols_trend_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.ols_trend(_m(spark, data_dir), "depth_m", "result", "analyte")
 
 
+def dashboard_chart_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data of a whole dashboard: (chart, x_text, x_number, colour, measure, value).
+
+    histogram: rows per laboratory and unit.  box: quartiles and whiskers of the result per
+    analyte and unit.  line: mean result per depth and analyte.  guide: the mean of all
+    results, and three standard deviations on either side.  All but the box plots come from
+    one scan, whose rows are counted for each chart's grouping at once."""
+    finite = lambda c: F.when(F.abs(c) < float("inf"), F.col(c))
+    rows = _m(spark, data_dir).select("lab_name", "unit", "analyte", finite("depth_m").alias("depth"), finite("result").alias("y"))
+    hist, line, guide = ["lab_name", "unit"], ["depth", "analyte"], []
+    spread = 3 * F.stddev_samp("y")
+    # The bits of the grouping id tell which of the columns a row is not grouped by.
+    sums = rows.groupingSets([hist, line, guide], *hist, *line).agg(
+        F.grouping_id().alias("set"), F.count(F.lit(1)).cast("double").alias("count"), F.avg("y").alias("mean"),
+        (F.avg("y") - spread).alias("lower"), (F.avg("y") + spread).alias("upper"))
+
+    def chart(source: DataFrame, name: str, measures: list[str], text=None, number=None, colour=None) -> DataFrame:
+        column = lambda c, kind: (F.lit(None) if c is None else F.col(c)).cast(kind)
+        values = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures]))
+        return source.select(F.lit(name).alias("chart"), column(text, "string").alias("x_text"), column(number, "double").alias("x_number"),
+                             column(colour, "string").alias("colour"), values.alias("m")).select("chart", "x_text", "x_number", "colour", "m.*")
+
+    boxes = charts.box_stats(rows, "y", "analyte", "unit", tolerance=1e-9)
+    return (chart(sums.filter("set = 3"), "histogram", ["count"], text="lab_name", colour="unit")
+            .union(chart(boxes, "box", ["q1", "median", "q3", "lower_whisker", "upper_whisker"], text="analyte", colour="unit"))
+            .union(chart(sums.filter("set = 12 AND depth IS NOT NULL AND mean IS NOT NULL"), "line", ["mean"], number="depth", colour="analyte"))
+            .union(chart(sums.filter("set = 15"), "guide", ["mean", "upper", "lower"])))
+
+
 def default_chart_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default x and y columns from the table's numeric columns."""
     return charts.default_axes(_m(spark, data_dir))
