@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepline.operators import quality
+from prepline.operators.linkage import comparable_text, link_records
 from prepline.plans.profiling import type_suggestion_sql
 from prepline.session import run_dir
 from prepline.sources.tables import read_table
@@ -157,6 +159,15 @@ def category_typo_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.typo_corrections(_m(spark, data_dir), ["site_name", "lab_name", "analyte", "unit"])
 
 
+def potential_duplicate_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that were probably entered more than once, in groups for review: same site,
+    about the same time and result, and a similar analyte (see ``link_records``)."""
+    m = read_table(spark, data_dir, "measurements")
+    return link_records(m.select(
+        F.col("measurement_id").alias("id"), comparable_text(F.col("site_code")).alias("place"), comparable_text(F.col("analyte")).alias("name"),
+        F.col("sampled_at").alias("at"), F.col("result").alias("amount"))).withColumnRenamed("id", "measurement_id")
+
+
 def quality_report_by_section(spark: SparkSession, data_dir: str,
                               sections: tuple[str, ...] = tuple(quality.SECTIONS)) -> DataFrame:
     """Quality findings of the chosen sections."""
