@@ -78,6 +78,13 @@ def parse_any(c: Column) -> Column:
     return F.when(maybe_date(c), F.coalesce(*[parse_layout(c, name) for name in LAYOUT_NAMES]))
 
 
+def slash_dates(c: Column) -> tuple[Column, Column]:
+    """A slash date with the year last, with or without time, read month first and day first;
+    NULL where it is no real date in that order."""
+    month_first, day_first = (F.coalesce(*[parse_layout(c, f"{order}/yyyy{time}") for time in ("", " H:m:s")]) for order in ("M/d", "d/M"))
+    return month_first, day_first
+
+
 def repair_date(c: Column) -> Column:
     """STRUCT<value TIMESTAMP_NTZ, unparsed STRING>: blank -> (NULL, NULL); a text
     no layout reads keeps its text in ``unparsed``."""

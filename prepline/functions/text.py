@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,6 +32,17 @@ def replace_literal(c: Column, search: str, replacement: str) -> Column:
     return F.replace(F.coalesce(c, F.lit("")), F.lit(search), F.lit(replacement))
 
 
+def java_pattern(pattern: str) -> str | None:
+    """A regular expression as Spark's functions read it, None if they cannot.  Named groups
+    may be written as in Python."""
+    pattern = re.sub(r"\(\?P=(\w+)\)", r"\\k<\1>", pattern).replace("(?P<", "(?<")
+    try:
+        SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
+    except IllegalArgumentException:
+        return None
+    return pattern
+
+
 def java_replacement(replacement: str) -> str:
     """Translate a Python-style replacement (\\1 groups) to Java's ($1), escaping '$'."""
     out = replacement.replace("$", r"\$")
@@ -40,12 +52,8 @@ def java_replacement(replacement: str) -> str:
 def replace_regex(c: Column, pattern: str, replacement: str) -> Column:
     """Every match of ``pattern`` replaced; NULL -> ''.  An invalid pattern leaves the
     text unchanged (checked on the driver before the plan is built)."""
-    base = F.coalesce(c, F.lit(""))
-    try:
-        re.compile(pattern)
-    except re.error:
-        return base
-    return F.regexp_replace(base, pattern, java_replacement(replacement))
+    base, readable = F.coalesce(c, F.lit("")), java_pattern(pattern)
+    return base if readable is None else F.regexp_replace(base, readable, java_replacement(replacement))
 
 
 def normalize_header(c: Column) -> Column:

@@ -133,14 +133,16 @@ def correct_formats(df: DataFrame, date_columns: list[str], numeric_columns: lis
 
 # ------------------------------------------------------------------ outliers
 
-def outlier_stats(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row: n, mean, population and sample std, q1 and q3 (linear interpolation,
-    by distributed selection) of the present values of each column."""
+def outlier_stats(df: DataFrame, columns: list[str], methods: tuple[str, ...] = ("zscore", "iqr")) -> DataFrame:
+    """One row: n, mean, population and sample std of the present values of each column and,
+    where ``methods`` has 'iqr', q1 and q3 (linear interpolation, by distributed selection)."""
     aggs = []
     for c in columns:
         v = _present(df, c).cast("double")
         aggs += [F.count(v).alias(f"__n_{c}"), F.avg(v).alias(f"__mean_{c}"),
                  F.stddev_pop(v).alias(f"__sp_{c}"), F.stddev_samp(v).alias(f"__ss_{c}")]
+    if "iqr" not in methods:
+        return df.agg(*aggs)
     quartiles = quantile_row(df, {c: _present(df, c) for c in columns}, [0.25, 0.75], lambda c: f"__q_{c}")
     return side_by_side(df.agg(*aggs), quartiles)
 
@@ -196,7 +198,7 @@ def remove_outliers(df: DataFrame, columns: list[str], method: str = "zscore", m
     on the rows the previous columns left.  Missing values never drop a row."""
     out = df
     for c in columns:
-        stats = outlier_stats(out, [c])
+        stats = outlier_stats(out, [c], (method,))
         j = with_stats(out, stats)
         is_out, _, _ = _limits(c, method)
         keep = ~(_enough(c, min_values) & F.coalesce(~is_missing(out, c) & is_out, F.lit(False)))
@@ -208,7 +210,7 @@ def cap_outliers(df: DataFrame, columns: list[str], method: str = "zscore", min_
                  suffix: str = "") -> DataFrame:
     """Values beyond the limits become the limits (mean -/+ 3 sample std, or IQR
     fences); missing values and columns with too few values stay."""
-    stats = outlier_stats(df, columns)
+    stats = outlier_stats(df, columns, (method,))
     j = with_stats(df, stats)
     repl = {}
     for c in columns:
@@ -227,7 +229,7 @@ def replace_outliers(df: DataFrame, columns: list[str], method: str = "zscore",
                      min_values: int = 3, suffix: str = "") -> DataFrame:
     """Outlier values replaced by the mean or median of the column's non-outlier
     values (a second aggregate over the first one's limits)."""
-    stats = outlier_stats(df, columns)
+    stats = outlier_stats(df, columns, (method,))
     j = with_stats(df, stats)
     flags = {}
     for c in columns:

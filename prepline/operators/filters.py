@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prepline.functions.text import java_pattern
 from prepline.functions.types import is_float
 
 COMPARISONS = {"eq", "neq", "gt", "gte", "lt", "lte"}
@@ -44,8 +45,9 @@ def _read(value: str, dtype: T.DataType):
             number = Decimal(text)
         except InvalidOperation:
             raise Unreadable(value) from None
-        if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-            return F.lit(float(number)) if number != number.to_integral_value() else F.lit(int(number))
+        if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)) and abs(number) < 10 ** 38 and number == number.to_integral_value():
+            return F.lit(int(number) if abs(number) < 2 ** 63 else Decimal(int(number)))
+        # beyond the largest double this is infinity, which no whole number equals or passes
         return F.lit(float(number))
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType, T.DateType)):
         try:
@@ -83,11 +85,10 @@ def rule_predicate(df: DataFrame, column: str | None, operator: str | None, valu
             return F.coalesce(~missing & cmp, F.lit(False))
         text = c.cast("string")
         if operator in ("contains", "not_contains"):
-            try:
-                re.compile(value)
-            except re.error:
+            pattern = java_pattern(value)
+            if pattern is None:
                 return None
-            hit = F.coalesce(text.rlike(value), F.lit(False))
+            hit = F.coalesce(text.rlike(pattern), F.lit(False))
             return hit if operator == "contains" else ~hit
         if operator == "starts_with":
             return F.coalesce(text.startswith(value), F.lit(False))

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prepline.functions.dates import parse_any, slash_dates
 from prepline.functions.tokens import standardize_missing
 from prepline.operators import clean, filters
 from prepline.operators.common import with_stats
+from prepline.operators.linkage import comparable_text
 from prepline.session import run_dir
 from prepline.sources.tables import read_table
 
@@ -158,6 +160,34 @@ def change_samples(spark: SparkSession, data_dir: str, samples: int = 3) -> Data
             .select("column_name", F.col("sample_no").cast("int"), "measurement_id", "before", "after"))
 
 
+def date_order_by_lab(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sampling dates, with slash dates such as 03/04/2024 read as the lab's other dates show.
+
+    A slash date that is real in one order only is evidence of its lab's order.  One that is
+    real in both follows the order with more evidence in its lab; without a majority, or
+    without a lab, it stays NULL.  The evidence, the order taken and the dates left undecided
+    are written per lab as ``orders``."""
+    root = out_dir or run_dir(spark, "date_order")
+    text = F.col("sampled_on_text")
+    month_first, day_first = slash_dates(text)
+    m = _m(spark, data_dir).select("measurement_id", comparable_text(F.col("lab_name")).alias("lab"), parse_any(text).alias("read"),
+                                   month_first.alias("month_first"), day_first.alias("day_first"))
+    two_ways = F.coalesce(F.col("month_first") != F.col("day_first"), F.lit(False))
+    rows = m.withColumn("ambiguous", two_ways)
+    shown = lambda one, other: F.count_if(F.col(one).isNotNull() & F.col(other).isNull())
+    counts = rows.groupBy("lab").agg(shown("month_first", "day_first").alias("month_first_dates"), shown("day_first", "month_first").alias("day_first_dates"),
+                                     F.count_if("ambiguous").alias("ambiguous_dates"))
+    lead = F.when(F.col("lab").isNotNull(), F.signum(F.col("month_first_dates") - F.col("day_first_dates")))
+    order = F.when(lead > 0, "month first").when(lead < 0, "day first")
+    counts.withColumn("date_order", order).withColumn("undecided_dates", F.when(order.isNull(), F.col("ambiguous_dates")).otherwise(0)) \
+          .write.parquet(f"{root}/orders")
+    # One row per lab, and Spark knows the size of a stored table.
+    orders = spark.read.parquet(f"{root}/orders").where("date_order IS NOT NULL").select("lab", "date_order")
+    taken = (F.when(~F.col("ambiguous"), F.coalesce("month_first", "day_first", "read"))
+             .when(F.col("date_order") == "month first", F.col("month_first")).when(F.col("date_order") == "day first", F.col("day_first")))
+    return rows.join(orders, "lab", "left").select("measurement_id", "lab", taken.alias("sampled_on"), "ambiguous")
+
+
 def apply_value_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value rules applied to the text columns, later rule winning."""
     m = _m(spark, data_dir).select("measurement_id", "site_code", "site_name", "lab_name", "analyte", "unit",

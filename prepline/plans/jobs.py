@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -116,23 +116,105 @@ def prepare_uploaded_results(spark: SparkSession, data_dir: str, out_dir: str |
     return results
 
 
-def compile_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the uploads into the compiled table, adding only rows not already present.
+def changed_batches(uploads: DataFrame, headers: DataFrame, rows: DataFrame, done: DataFrame) -> DataFrame:
+    """(batch_id, received, started) of the upload batches whose number of received rows
+    differs from that in ``done`` (batch_id, received): new ones, and those with late rows.
 
-    All input that is not merged yet goes in by one pass, whichever upload batch it belongs
-    to, so late rows are merged too and a restart after a stop adds what is missing."""
+    ``started`` is the first upload among the batch's loaded files; batches without any are
+    left out.  Only the rows' file_id is read."""
+    received = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("n"))
+    batches = (up.loaded_files(uploads, headers).select("file_id", "batch_id", "uploaded_at").join(received, "file_id", "left")
+               .groupBy("batch_id").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("received"), F.min("uploaded_at").alias("started")))
+    return batches.join(done, ["batch_id", "received"], "left_anti")
+
+
+LEDGER = "batch_id bigint, received bigint"
+
+
+def compile_incremental_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              batches_per_commit: int = 1000) -> DataFrame:
+    """Merge new upload batches into the compiled table, adding only rows not already present.
+
+    Batches go in by the time of their first upload.  Each group of ``batches_per_commit``
+    is compiled and merged by one pass and then entered in the ledger with its number of
+    rows.  So a run reads new batches and those with late rows only, and a restart goes on
+    after the last committed group; a group merged but not entered adds nothing again."""
     log = CommitLog(spark, out_dir or job_dir(spark, "compile_incremental", data_dir))
-    mapped, names = comp.mapped_rows(*_compile_inputs(spark, data_dir), keep_unmapped_files=False)
+    uploads, headers, rows, templates = _compile_inputs(spark, data_dir)
+    order = Window.orderBy("started", "batch_id")  # one row per upload batch
+    log.write("pending", changed_batches(uploads, headers, rows, log.read_all("ledger-", LEDGER))
+              .withColumn("part", F.floor((F.row_number().over(order) - 1) / batches_per_commit)))
+    pending = log.read("pending")
+    names = comp.target_names(matching.target_headers(templates))
     stored = ", ".join(f"`{n}` string" for n in names) + ", __h bigint"
-    fresh = comp.lower_distinct(mapped, names).withColumn("__h", F.xxhash64(*names))
-    current = log.read_all("merge-", stored).select("__h", *[F.col(n).alias(f"__c_{n}") for n in names])
-    # a 64-bit row hash is the join key (one cheap key instead of twelve text columns);
-    # the full NULL-safe comparison decides, so collisions are harmless
-    cond = [fresh["__h"] == current["__h"]] + [fresh[n].eqNullSafe(current[f"__c_{n}"]) for n in names]
-    log.write(f"merge-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}", fresh.join(current, cond, "left_anti"))
+    for part in range((pending.agg(F.max("part")).first()[0] or 0) + 1 if pending.head(1) else 0):
+        batches = pending.where(F.col("part") == part)
+        files = uploads.join(batches.select("batch_id"), "batch_id", "left_semi")
+        wanted = lambda table: table.join(files.select("file_id"), "file_id", "left_semi")
+        mapped, _ = comp.mapped_rows(files, wanted(headers), wanted(rows), templates, keep_unmapped_files=False)
+        fresh = comp.lower_distinct(mapped, names).withColumn("__h", F.xxhash64(*names))
+        current = log.read_all("merge-", stored).select("__h", *[F.col(n).alias(f"__c_{n}") for n in names])
+        # a 64-bit row hash is the join key (one cheap key instead of twelve text columns);
+        # the full NULL-safe comparison decides, so collisions are harmless
+        cond = [fresh["__h"] == current["__h"]] + [fresh[n].eqNullSafe(current[f"__c_{n}"]) for n in names]
+        now = f"{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}"
+        log.write(f"merge-{now}", fresh.join(current, cond, "left_anti"))
+        log.write(f"ledger-{now}", batches.select("batch_id", "received"))
     return log.read_all("merge-", stored).drop("__h")
 
 
+# ------------------------------------------------------------------ profiles of all uploads
+
+# Distinct texts within 5 %, and a median within 1 % of the ranks, with a wide margin.
+DISTINCT_BITS, MEDIAN_SIZE = 14, 1600
+PROFILE = ("batch_id bigint, received bigint, column_name string, rows bigint, missing bigint, numbers bigint, "
+           "texts binary, amounts binary")
+
+
+def batch_profiles(mapped: DataFrame, names: list[str], batches: DataFrame) -> DataFrame:
+    """One mergeable profile per batch and target column of ``mapped`` rows: exact counts, and
+    sketches of the distinct texts and of the numbers.  ``batches`` has file_id, batch_id and
+    received."""
+    cells = mapped.join(batches, "file_id").select("batch_id", "received", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("column_name"), F.col(n).alias("text")) for n in names])).alias("c")).select("batch_id", "received", "c.*")
+    number = _number(F.col("text"))
+    number = F.when(F.abs(number) < float("inf"), number)
+    return cells.groupBy("batch_id", "received", "column_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("text").isNull()).alias("missing"), F.count(number).alias("numbers"),
+        F.hll_sketch_agg("text", DISTINCT_BITS).alias("texts"), F.kll_sketch_agg_double(number, MEDIAN_SIZE).alias("amounts"))
+
+
+def upload_profile_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profiles of all uploads up to each month: (month, column_name, rows, missing, numbers,
+    approx_distinct, approx_median).
+
+    Every batch is read once and leaves a profile per column; later runs read only new
+    batches and those with late rows, whose new profile takes the old one's place.  A month's
+    figures merge the stored profiles of its own and earlier batches."""
+    log = CommitLog(spark, out_dir or job_dir(spark, "upload_profiles", data_dir))
+    uploads, headers, rows, templates = _compile_inputs(spark, data_dir)
+    known = log.read_all("profiles-", PROFILE).select("batch_id", "received").distinct()
+    changed = changed_batches(uploads, headers, rows, known)
+    files = uploads.join(changed.select("batch_id", "received"), "batch_id")
+    wanted = lambda table: table.join(files.select("file_id"), "file_id", "left_semi")
+    if changed.head(1):
+        mapped, names = comp.mapped_rows(files, wanted(headers), wanted(rows), templates)
+        log.write(f"profiles-{datetime.now(timezone.utc):%Y%m%d%H%M%S%f}", batch_profiles(mapped, names, files.select("file_id", "batch_id", "received")))
+
+    now = changed_batches(uploads, headers, rows, spark.createDataFrame([], LEDGER))
+    months = now.select("batch_id", "received", F.trunc("started", "month").alias("month"))
+    merged = [F.sum(c).alias(c) for c in ("rows", "missing", "numbers")] + [
+        F.hll_union_agg("texts").alias("texts"), F.kll_merge_agg_double("amounts", MEDIAN_SIZE).alias("amounts")]
+    per_month = log.read_all("profiles-", PROFILE).join(months, ["batch_id", "received"]).groupBy("month", "column_name").agg(*merged)
+    # Calendar months are few, whatever the number of uploads.
+    known_months = F.array(*[F.lit(r["month"]) for r in months.select("month").distinct().collect()]).cast("array<date>")
+    later = per_month.withColumn("month", F.explode(F.filter(known_months, lambda m: m >= F.col("month"))))
+    total = later.groupBy("month", "column_name").agg(*merged)
+    median = F.when(F.col("numbers") > 0, F.kll_sketch_get_quantile_double("amounts", F.lit(0.5)))
+    return total.select("month", "column_name", "rows", "missing", "numbers", F.hll_sketch_estimate("texts").cast("double").alias("approx_distinct"),
+                        median.alias("approx_median"))
+
+
 # ------------------------------------------------------------------ cleaning recipe
 
 ARRIVAL_ORDER = ["received_at", "measurement_id"]

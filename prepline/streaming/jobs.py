@@ -64,7 +64,8 @@ def _commit_state(log: CommitLog, batch_id: int, kept: DataFrame, prior) -> None
         return
     m = kept.agg(F.max("sampled_at").alias("m")).first()["m"]
     values = [x for x in (m, prior) if x is not None]
-    state = log.spark.createDataFrame([(max(values) if values else None,)], "max_event timestamp_ntz")
+    state = log.spark.createDataFrame([(batch_id, max(values) if values else None, m)],
+                                      "batch_id bigint, max_event timestamp_ntz, latest_kept timestamp_ntz")
     log.write(unit, state)
 
 
@@ -82,7 +83,7 @@ def stream_window_quality(spark: SparkSession, data_dir: str, out_dir: str | Non
     def handle(batch: DataFrame, batch_id: int, log: CommitLog) -> None:
         unit = _unit("windows", batch_id)
         prior = _prior_max(log, batch_id)
-        rows = batch.where(F.col("sampled_at").isNotNull())
+        rows = batch.where(F.col("sampled_at").isNotNull()).select(*ARRIVAL, "sampled_at", "result", "result_text")
         marked = mark_late(rows, "sampled_at", ARRIVAL, LATE_DELAY, prior)
         kept = marked.where(~F.col("__late"))
         if unit not in log.units():
@@ -109,6 +110,23 @@ DEDUPE_SCHEMA = "measurement_id bigint, site_code string, analyte string, sample
 DEDUPE_KEYS = ["site_code", "analyte", "sampled_at"]
 
 
+def _matchable(log: CommitLog, prior: dt.datetime | None) -> DataFrame:
+    """Rows kept by earlier batches that a row of this batch can still repeat: anything older
+    than the latest event so far less the delay would be late itself.  Batches whose events
+    all lie before that are not opened, and of the others only the files and row groups
+    that reach into it."""
+    spark, units = log.spark, log.units()
+    if prior is None:
+        return spark.createDataFrame([], DEDUPE_SCHEMA)
+    oldest = prior - LATE_DELAY
+    states = [p for u, p in units.items() if u.startswith("state-")]
+    latest = spark.read.schema("batch_id bigint, latest_kept timestamp_ntz").parquet(*states)
+    old = {_unit("kept", r["batch_id"]) for r in latest.where(F.col("latest_kept") < F.lit(oldest)).collect()}
+    paths = [p for u, p in sorted(units.items()) if u.startswith("kept-") and u not in old]
+    seen = spark.read.schema(DEDUPE_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], DEDUPE_SCHEMA)
+    return seen.where(F.col("sampled_at") >= F.lit(oldest))
+
+
 def stream_dedupe_results(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """First arrival of each (site, analyte, sampling time); late rows dropped."""
     root = out_dir or job_dir(spark, "stream_dedupe", data_dir)
@@ -116,15 +134,16 @@ def stream_dedupe_results(spark: SparkSession, data_dir: str, out_dir: str | Non
     def handle(batch: DataFrame, batch_id: int, log: CommitLog) -> None:
         unit = _unit("kept", batch_id)
         prior = _prior_max(log, batch_id)
-        rows = batch.where(F.col("sampled_at").isNotNull())
+        rows = batch.where(F.col("sampled_at").isNotNull()).select(*ARRIVAL, *DEDUPE_KEYS, "result")
         kept = mark_late(rows, "sampled_at", ARRIVAL, LATE_DELAY, prior).where(~F.col("__late"))
         if unit not in log.units():
             first = kept.groupBy(*DEDUPE_KEYS).agg(
                 F.min_by(F.struct("measurement_id", "result"), F.struct(*ARRIVAL)).alias("__f"))
             first = first.select("__f.measurement_id", *DEDUPE_KEYS, "__f.result")
-            seen = log.read_all("kept-", DEDUPE_SCHEMA).select(*DEDUPE_KEYS)
+            seen = _matchable(log, prior).select(*DEDUPE_KEYS)
             cond = [first[k].eqNullSafe(seen[k]) for k in DEDUPE_KEYS]
-            log.write(unit, first.join(seen, cond, "left_anti"))
+            # In the order of event time, so that later batches skip the files they cannot match.
+            log.write(unit, first.join(seen, cond, "left_anti").repartitionByRange("sampled_at").sortWithinPartitions("sampled_at"))
         _commit_state(log, batch_id, kept, prior)
 
     run_batches(read_stream(spark, data_dir, "measurements"), root, handle)

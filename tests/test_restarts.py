@@ -6,14 +6,18 @@ import datetime as dt
 import math
 import os
 import shutil
+from bisect import bisect_left, bisect_right
 
 import pytest
 from pyspark.sql import functions as F
 
 from prepline.operators import clean, matching, profile, quality
-from prepline.plans import jobs
+from prepline.plans import jobs, uploads
+from prepline.plans.store import CommitLog
 from prepline.sources.tables import read_table
+from prepline.sources.uploads import loaded_files
 from prepline.streaming import jobs as streams
+from test_prepared import read_number
 
 
 @pytest.fixture()
@@ -47,6 +51,72 @@ def test_late_rows_are_merged(spark, growing, tmp_path):
     assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.compile_uploads(spark, folder, str(tmp_path / "b")).collect()))
 
 
+def test_batches_are_merged_once(spark, growing, tmp_path):
+    """Merging group by group, also after a stop, and then only what is new."""
+    folder, more = growing
+    log, runs = CommitLog(spark, f"{tmp_path}/a"), lambda: sum(u.startswith("merge-") for u in log.units())
+    whole = lambda name: sorted(map(str, jobs.compile_uploads(spark, folder, f"{tmp_path}/{name}").collect()))
+    merge = lambda: sorted(map(str, jobs.compile_incremental_merge(spark, folder, f"{tmp_path}/a", batches_per_commit=3).collect()))
+    assert merge() == whole("b")
+    first, batches = runs(), log.read_all("ledger-", jobs.LEDGER)
+    assert first == -(-batches.count() // 3) > 1 and batches.count() == batches.select("batch_id").distinct().count()
+    assert merge() == whole("b") and runs() == first
+    more()
+    # A stop between the merge of a group and its entry in the ledger.
+    write = log.write
+    with pytest.MonkeyPatch.context() as patch:
+        def stop(self, unit, df, *rest, **options):
+            if unit.startswith("ledger-"):
+                raise KeyboardInterrupt
+            return write(unit, df, *rest, **options)
+        patch.setattr(CommitLog, "write", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge()
+    assert merge() == whole("c")
+
+
+def exact_profiles(spark, folder):
+    """{(month, column): (rows, missing, sorted numbers, distinct texts)} of all rows up to each month."""
+    mapped = [r.asDict() for r in uploads.mapped_upload_rows(spark, folder).collect()]
+    files = {r["file_id"]: r for r in read_table(spark, folder, "uploads").collect()}
+    loaded = {r["file_id"] for r in loaded_files(read_table(spark, folder, "uploads"), read_table(spark, folder, "upload_headers")).collect()}
+    started = {}
+    for i in loaded:
+        b = files[i]["batch_id"]
+        started[b] = min(started.get(b, files[i]["uploaded_at"]), files[i]["uploaded_at"])
+    months = {b: at.date().replace(day=1) for b, at in started.items()}
+    out = {}
+    for month in set(months.values()):
+        rows = [r for r in mapped if months[files[r["file_id"]]["batch_id"]] <= month]
+        for c in set(mapped[0]) - {"file_id", "row_index"}:
+            texts = [r[c] for r in rows if r[c] is not None]
+            numbers = sorted(v for v in map(read_number, texts) if v is not None and math.isfinite(v))
+            out[month, c] = len(rows), len(rows) - len(texts), numbers, len(set(texts))
+    return out
+
+
+def test_profiles_of_all_uploads(spark, growing, tmp_path):
+    folder, more = growing
+    for _ in range(2):
+        for _ in range(2):
+            found = {(r["month"], r["column_name"]): r for r in jobs.upload_profile_history(spark, folder, f"{tmp_path}/p").collect()}
+        expected = exact_profiles(spark, folder)
+        assert found.keys() == expected.keys()
+        for key, (rows, missing, numbers, distinct) in expected.items():
+            r = found[key]
+            assert (r["rows"], r["missing"], r["numbers"]) == (rows, missing, len(numbers))
+            assert r["approx_distinct"] == pytest.approx(distinct, rel=0.05)
+            if numbers:
+                low, high = bisect_left(numbers, r["approx_median"]) + 1, bisect_right(numbers, r["approx_median"])
+                middle, slack = (len(numbers) + 1) // 2, 0.01 * len(numbers)
+                assert low <= high and low - slack <= middle <= high + slack
+            else:
+                assert r["approx_median"] is None
+        more()
+    runs = sum(u.startswith("profiles-") for u in CommitLog(spark, f"{tmp_path}/p").units())
+    assert runs == 2
+
+
 def test_streams_read_a_table_in_several_files(spark, sf0001, tmp_path):
     read_table(spark, sf0001, "measurements").repartition(3).write.parquet(f"{tmp_path}/measurements.parquet")
     counts = []

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 from collections import defaultdict
 
 import pandas as pd
@@ -13,6 +14,7 @@ import pytest
 from prepline.plans import jobs
 from prepline.sources.tables import read_table
 from prepline.streaming import jobs as streams
+from prepline.streaming.lateness import mark_late
 
 import reference_rules as R
 
@@ -118,3 +120,35 @@ def test_stream_ingest_equals_batch_staging(spark, sf001, tmp_path):
     assert {x for x in got if x[0] not in unsupported} >= batch
     assert all(x[0] not in unsupported for x in got)
     assert streams.stream_ingest_upload_rows(spark, sf001, out_dir=out).count() == len(got)
+
+
+def test_late_rows_of_a_bulk_load(spark):
+    """Many arrivals within an hour, cut into small blocks, against a plain running maximum."""
+    rng, noon = random.Random(6), dt.datetime(2024, 3, 1, 12)
+    rows = [(noon + dt.timedelta(seconds=rng.randint(0, 300)), i, noon + dt.timedelta(days=rng.gauss(0, 5))) for i in range(3000)]
+    rows += [(noon + dt.timedelta(days=rng.randint(1, 9)), 3000 + i, noon + dt.timedelta(days=rng.gauss(0, 9))) for i in range(300)]
+    prior = noon - dt.timedelta(days=2)
+    expected, top = set(), prior
+    for _, i, at in sorted(rows):
+        if at < top - WEEK:
+            expected.add(i)
+        top = max(top, at)
+    df = spark.createDataFrame(rows, "arrived timestamp_ntz, id long, at timestamp_ntz").repartition(7)
+    for bits in (4, 20):
+        marked = mark_late(df, "at", ["arrived", "id"], WEEK, prior, block_bits=bits)
+        assert {r["id"] for r in marked.where("__late").collect()} == expected
+    assert marked.count() == len(rows)
+
+
+def test_dedupe_over_many_batches(spark, sf0001, tmp_path):
+    """A table that grows file by file keeps the same rows as one read at once."""
+    m = read_table(spark, sf0001, "measurements").orderBy("received_at", "measurement_id").toPandas()
+    whole = streams.stream_dedupe_results(spark, sf0001, out_dir=f"{tmp_path}/whole").collect()
+    schema, size = read_table(spark, sf0001, "measurements").schema, -(-len(m) // 4)
+    for start in range(0, len(m), size):
+        part = [tuple(None if pd.isna(v) else v for v in r) for r in m.iloc[start:start + size].itertuples(index=False)]
+        part = [tuple(v.to_pydatetime() if isinstance(v, pd.Timestamp) else int(v) if schema[k].dataType.typeName() == "integer" and v is not None else v
+                      for k, v in enumerate(r)) for r in part]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/measurements.parquet")
+        found = streams.stream_dedupe_results(spark, f"{tmp_path}/in", out_dir=f"{tmp_path}/parts").collect()
+    assert {tuple(r)[:4] for r in found} == {tuple(r)[:4] for r in whole} and len(found) == len(whole)
