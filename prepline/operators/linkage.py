@@ -107,8 +107,12 @@ def link_records(records: DataFrame) -> DataFrame:
     cells = written(results.groupBy(*CELL).agg(
         F.min("id").alias("node"), F.count("*").alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
         F.min("amount").alias("least"), F.max("amount").alias("most")), "cells")
-    names = cells.select(F.lit("name").alias("column_name"), F.col("name").alias("value"), F.lit(1).alias("n")).distinct()
-    names = written(similar_values(names, NAME_SIMILARITY, min_length=1).select("value1", "value2"), "names")
+    counts = written(cells.groupBy(F.col("name").alias("value")).agg(F.count("*").alias("n")), "counts")
+    # Similarity depends on the order of the two texts; with equal counts it is that of the alphabet.
+    alike = similar_values(counts.select(F.lit("name").alias("column_name"), "value", F.lit(1).alias("n")), NAME_SIMILARITY, min_length=1)
+    alike = alike.select(F.array("value1", "value2").alias("pair"), F.explode(F.array("value1", "value2")).alias("value")).join(counts, "value")
+    names = written(alike.groupBy("pair").agg(F.min_by("value", F.struct("n", "value")).alias("value1"), F.max_by("value", F.struct("n", "value")).alias("value2"))
+                    .drop("pair"), "names")
 
     a, b = F.col("a"), F.col("b")
     gap = F.when(F.col("later") > 0, b["first"] - a["last"]).when(F.col("later") < 0, a["first"] - b["last"]).otherwise(F.lit(0))
