@@ -35,3 +35,18 @@ def step_changes(df: DataFrame, steps: list[dict[str, tuple[Column, Column]]], k
     found = totals.join(kept, totals["step_no"] == kept["step"], "left")
     filled = F.coalesce(F.transform("samples", lambda s: s["sample"]), F.array())
     return found.select("step_no", "values_changed", "rows_affected", filled.alias("samples"))
+
+
+def history_sections(history: DataFrame, samples: int = 5) -> DataFrame:
+    """The history as an export shows it: (section, key, value), one section per step with
+    its time, columns, settings, counts and at most ``samples`` changes."""
+    text = lambda name: F.col(name).cast("string")
+    settings = F.transform(F.map_entries("params"), lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+    shown = F.transform(F.slice("samples", 1, samples), lambda s, i: F.struct(
+        F.concat(F.lit("sample "), i + 1).alias("key"),
+        F.concat(s["column_name"], F.lit(": "), F.coalesce(s["before"], F.lit("missing")), F.lit(" -> "), F.coalesce(s["after"], F.lit("missing"))).alias("value")))
+    facts = F.array(*[F.struct(F.lit(k).alias("key"), v.alias("value")) for k, v in {
+        "time": text("recorded_at"), "columns": F.coalesce(F.array_join("columns", ", "), F.lit("all")), "message": F.col("message"),
+        "values_changed": text("values_changed"), "rows_affected": text("rows_affected")}.items()])
+    section = F.concat(F.lit("recipe "), text("recipe_id"), F.lit(", step "), text("step_no"), F.lit(": "), F.col("operation"))
+    return history.select(section.alias("section"), F.inline(F.concat(facts, settings, shown)))

@@ -8,6 +8,7 @@ run can be restarted without duplicates.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,11 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prepline.functions.dates import parse_any
-from prepline.functions.numbers import shortest_text, strict_double
+from prepline.functions.numbers import DECIMAL_PATTERN, shortest_text, strict_double
+from prepline.functions.tokens import is_missing, present
+from prepline.functions.types import is_float
 from prepline.operators import clean
 from prepline.operators import compile as comp
 from prepline.operators import matching
 from prepline.operators import profile
+from prepline.operators.audit import history_sections, step_changes
 from prepline.plans.store import CommitLog
 from prepline.session import job_dir
 from prepline.sources import uploads as up
@@ -218,34 +222,35 @@ def upload_profile_history(spark: SparkSession, data_dir: str, out_dir: str | No
 # ------------------------------------------------------------------ cleaning recipe
 
 ARRIVAL_ORDER = ["received_at", "measurement_id"]
+DECIMAL = re.compile(DECIMAL_PATTERN)
 HISTORY_SCHEMA = ("recipe_id bigint, step_no int, operation string, columns array<string>, params map<string,string>, "
                   "status string, message string, rows_before bigint, rows_after bigint, values_changed bigint, "
-                  "rows_affected bigint, recorded_at timestamp")
+                  "rows_affected bigint, recorded_at timestamp, missing_left bigint, result_mean double, depth_mean double, "
+                  "samples array<struct<column_name:string,measurement_id:bigint,before:string,after:string>>")
 
 
-def _changed_counts(before: DataFrame, after: DataFrame, columns: list[str], key: str):
-    """(values_changed, rows_affected) between two versions of the same rows."""
-    b = before.select(key, *[F.col(c).cast("string").alias(f"__b_{c}") for c in columns])
-    a = after.select(key, *[F.col(c).cast("string").alias(f"__a_{c}") for c in columns])
-    # the key is unique here (the recipe assigns a row id before the first step)
-    j = b.join(a, key)
-    flags = [~F.col(f"__b_{c}").eqNullSafe(F.col(f"__a_{c}")) for c in columns]
-    if not flags:
-        return 0, 0
-    r = j.agg(F.sum(sum(f.cast("int") for f in flags)).alias("v"),
-              F.count_if(F.greatest(*flags) if len(flags) > 1 else flags[0]).alias("r")).first()
-    return int(r["v"] or 0), int(r["r"] or 0)
+def _changes(before: DataFrame, after: DataFrame, columns: list[str]):
+    """Counts and samples of the changes between two versions of the same rows, as text."""
+    as_text = lambda df, c: (F.nanvl(c, F.lit(None).cast("double")) if is_float(df.schema[c].dataType) else F.col(c)).cast("string")
+    b = before.select("_row_id", "_order", "measurement_id", *[as_text(before, c).alias(f"__b_{c}") for c in columns])
+    a = after.select("_row_id", *[as_text(after, c).alias(f"__a_{c}") for c in columns])
+    # the row id is unique: it is assigned before the first step
+    return step_changes(b.join(a, "_row_id"), [{c: (F.col(f"__b_{c}"), F.col(f"__a_{c}")) for c in columns}],
+                        F.col("measurement_id"), [F.col("_order"), F.col("_row_id")]).first()
+
+
+def _state(df: DataFrame, columns: list[str]):
+    """Rows, values missing in ``columns``, and the means of the measured values."""
+    mean = lambda c: F.avg(present(df, c)) if c in df.columns and isinstance(df.schema[c].dataType, T.NumericType) else F.lit(None).cast("double")
+    missing = sum((F.count_if(is_missing(df, c)) for c in columns), F.lit(0))
+    return df.agg(F.count(F.lit(1)).alias("rows"), missing.alias("missing_left"), mean("result").alias("result_mean"), mean("depth_m").alias("depth_mean")).first()
 
 
 def _formats_split(df: DataFrame, columns: list[str], least: float = 0.0) -> tuple[list[str], list[str]]:
     """Which of the given columns hold dates and which numbers, by the share of their
     non-missing values that read as such (one aggregate, collected: a handful of numbers).
-    Text columns under the share ``least`` for both are neither."""
-    text = [c for c in columns if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)]
-    typed = [c for c in columns if c in df.columns and c not in text]
-    if least:
-        typed = []
-    cols = text + typed
+    Text columns under the share ``least`` for both are neither, nor are typed ones."""
+    cols = [c for c in columns if c in df.columns and isinstance(df.schema[c].dataType, T.StringType)]
     if not cols:
         return [], []
     tests = {"d": lambda c: parse_any(c).isNotNull(), "n": lambda c: strict_double(c).isNotNull()}
@@ -270,7 +275,14 @@ def run_step(df: DataFrame, step) -> tuple[DataFrame, dict]:
         fixed = clean.correct_formats(df, dates, nums)
         return fixed.select(*df.columns), {**params, "date_columns": ",".join(dates), "numeric_columns": ",".join(nums)}
     if op == "handle_missing":
-        return clean.impute(df, cols, step["method"] or "drop", step["custom_value"]), params
+        method, custom = step["method"], step["custom_value"]
+        if method is None or (method == "custom" and custom is None):
+            raise ValueError("handle_missing needs a method, and 'custom' a value")
+        numbers = [c for c in cols if isinstance(df.schema[c].dataType, T.NumericType)]
+        if method == "custom" and numbers and not DECIMAL.match(custom.strip()):
+            # a number column filled with text becomes text
+            df = df.withColumns({c: present(df, c).cast("string") for c in numbers})
+        return clean.impute(df, cols, method, custom), params
     if op == "handle_outliers":
         method, handling = step["method"] or "zscore", step["handling"] or "cap"
         num = [c for c in cols if isinstance(df.schema[c].dataType, T.NumericType)]
@@ -281,9 +293,11 @@ def run_step(df: DataFrame, step) -> tuple[DataFrame, dict]:
         if handling in ("mean", "median"):
             return clean.replace_outliers(df, num, method, handling), params
         raise ValueError(f"unknown outlier handling {handling!r}")
+    if op == "round" and step["decimal_places"] is None:
+        raise ValueError("round needs a number of decimal places")
     if op == "round":
         num = [c for c in cols if isinstance(df.schema[c].dataType, (T.DoubleType, T.FloatType))]
-        return clean.round_half_even(df, num, int(step["decimal_places"] or 0)).select(*df.columns), params
+        return clean.round_half_even(df, num, int(step["decimal_places"])).select(*df.columns), params
     raise ValueError(f"unknown operation {op!r}")
 
 
@@ -292,7 +306,9 @@ def apply_cleaning_recipe(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Each step's output is written (which also cuts the plan's lineage), followed
     by its column statistics; a failing or unknown step is recorded and leaves
-    the data unchanged.  Returns the audit history of all steps."""
+    the data unchanged.  The history holds every step's settings, counts, first
+    changes per column and what it leaves (missing values, means); it is also
+    written as an export shows it.  Returns the history of all steps."""
     log = CommitLog(spark, out_dir or job_dir(spark, "cleaning", data_dir))
     m = read_table(spark, data_dir, "measurements")
     steps = read_table(spark, data_dir, "cleaning_steps").dropDuplicates(["recipe_id", "step_no"]) \
@@ -304,33 +320,40 @@ def apply_cleaning_recipe(spark: SparkSession, data_dir: str, out_dir: str | Non
         current = spark.read.parquet(base_path)
         for step in [s for s in steps if s["recipe_id"] == recipe_id]:
             unit = f"recipe-{recipe_id:06d}-step-{step['step_no']:04d}"
-            rows_before = current.count()
+            touched = [c for c in (step["columns"] or current.columns) if c in current.columns and not c.startswith("_")]
+            before, samples, changed, affected = _state(current, touched), [], 0, 0
             try:
                 nxt, params = run_step(current, step)
-                path = log.write(unit, nxt)
-                nxt = spark.read.parquet(path)
-                touched = [c for c in (step["columns"] or []) if c in current.columns] or \
-                          [c for c in current.columns if not c.startswith("_")]
-                changed, affected = _changed_counts(current, nxt, touched, "_row_id")
-                rows_after = nxt.count()
+                nxt = spark.read.parquet(log.write(unit, nxt))
+                found, after = _changes(current, nxt, touched), _state(nxt, touched)
+                changed, affected, samples = found["values_changed"], found["rows_affected"], found["samples"]
                 status, message = "applied", f"{step['operation']} applied"
+                if step["operation"] == "handle_missing":
+                    message += f", {after['missing_left']} values still missing"
                 current = nxt
             except (ValueError, TypeError) as exc:
-                params = {}
-                rows_after, changed, affected = rows_before, 0, 0
-                status, message = "skipped", str(exc)
+                params, after, status, message = {}, before, "skipped", str(exc)
             data_cols = [c for c in current.columns if not c.startswith("_")]
             log.write(f"{unit}-stats", profile.column_stats_snapshot(current.select(*data_cols)))
             history.append((recipe_id, step["step_no"], step["operation"], step["columns"], params, status, message,
-                            rows_before, rows_after, changed, max(affected, rows_before - rows_after),
-                            datetime.now(timezone.utc).replace(tzinfo=None)))
+                            before["rows"], after["rows"], changed, max(affected, before["rows"] - after["rows"]),
+                            datetime.now(timezone.utc).replace(tzinfo=None), after["missing_left"], after["result_mean"], after["depth_mean"], samples))
         log.write(f"recipe-{recipe_id:06d}-cleaned",
                   current.select(*[c for c in current.columns if not c.startswith("_")]))
     hist = spark.createDataFrame(history, HISTORY_SCHEMA)
     log.write("history", hist)
+    log.write("history-sections", history_sections(log.read("history").where("status = 'applied'")))
     return log.read("history")
 
 
+def compare_cleaning_recipes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run every stored recipe and show what each of its steps leaves of the measurements:
+    rows, missing values in the step's columns, and the means of result and depth."""
+    history = apply_cleaning_recipe(spark, data_dir, out_dir or job_dir(spark, "recipe_comparison", data_dir))
+    return history.select("recipe_id", "step_no", "operation", (F.col("status") == "applied").alias("applied"), F.col("rows_after").alias("rows"),
+                          "missing_left", "result_mean", "depth_mean")
+
+
 # ------------------------------------------------------------------ export
 
 def export_bundle(df: DataFrame, out_root: str, stage: str, history: DataFrame | None = None) -> DataFrame:
@@ -369,6 +392,8 @@ def export_bundle(df: DataFrame, out_root: str, stage: str, history: DataFrame |
         .select(F.lit("column_statistics").alias("section"),
                 F.concat_ws(".", "column_name", "s.stat").alias("key"), F.col("s.value").alias("value"))
     metadata = summary.unionByName(long)
+    if history is not None:
+        metadata = metadata.unionByName(history_sections(history))
     metadata.write.parquet(f"{out_root}/metadata")
     readme = spark.createDataFrame([(
         "This bundle holds the exported dataset (data/, CSV with a header row), its metadata (metadata/: "
