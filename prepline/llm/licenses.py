@@ -3,7 +3,8 @@
 Licence notices are templates.  The index holds one word of each template, the rarest of its
 key phrase by document frequency in the corpus, with its position.  Every place in a file
 where such a word stands gives one placement of the template; a placement counts if the
-template's key phrase stands where it must.  Everything is DataFrame functions.
+template's key phrase stands where it must.  Where that phrase does not name a licence, most
+of the template's other words must stand in place too, as its words occur in any text.  Everything is DataFrame functions.
 """
 
 from __future__ import annotations
@@ -34,6 +35,10 @@ TEMPLATES = [
     ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "unencumbered software"),
 ]
+# Key phrases with one of these name a licence, whatever stands around them.
+NAMES = ("license", "cc by")
+# Share of the words in place that a template with any other key phrase needs.
+LEAST_IN_PLACE = 0.6
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -69,11 +74,12 @@ def template_placements(files: DataFrame, frequency: dict[str, int]) -> DataFram
         start = next(i for i in range(len(text)) if text[i:i + len(key)] == key)
         # A placement needs its whole key phrase, so one word of the phrase finds them all.
         place = min(range(start, start + len(key)), key=lambda i: (frequency.get(text[i], 0), text[i]))
-        index.append((text[place], label, text, place, start, key))
+        least = 0.0 if any(name in phrase for name in NAMES) else LEAST_IN_PLACE
+        index.append((text[place], label, text, place, start, key, least))
     anchors = sorted({entry[0] for entry in index})
     before, after = max(entry[3] for entry in index), max(len(entry[2]) - entry[3] for entry in index)
     index = F.broadcast(files.sparkSession.createDataFrame(
-        index, "word string, label string, text array<string>, place int, start int, phrase array<string>"))
+        index, "word string, label string, text array<string>, place int, start int, phrase array<string>, least double"))
     # Each hit takes along the words around it; those outside the file are NULL.
     at = F.filter(F.transform("words", lambda w, i: F.when(w.isin(anchors), i)), lambda i: i.isNotNull())
     near = F.transform(at, lambda i: F.transform(F.sequence(F.lit(-before), F.lit(after)), lambda k: F.get("words", i + k)))
@@ -81,7 +87,7 @@ def template_placements(files: DataFrame, frequency: dict[str, int]) -> DataFram
     shift = F.lit(before) - F.col("place")
     here = F.transform("phrase", lambda _, k: F.get("near", shift + F.col("start") + k))
     in_place = F.size(F.filter(F.transform("text", lambda w, k: F.get("near", shift + k) == w), lambda same: same)) / F.size("text")
-    return (placed.filter(here == F.col("phrase")).select("row", "label", in_place.alias("score"))
+    return (placed.filter((here == F.col("phrase")) & (in_place >= F.col("least"))).select("row", "label", in_place.alias("score"))
             .groupBy("row").agg(F.collect_set("label").alias("labels"), F.max("score").alias("score")))
 
 
@@ -90,7 +96,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     base_labels, labels and score.
 
     NULL and empty texts have no words and no labels; repeated rows each get their result;
-    other columns are left out.
+    an empty table gives none; other columns are left out.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "licenses")
     terms = sorted({w for _, text, _ in TEMPLATES for w in text.split()} | {w for p in PHRASES for w in p.split()})

@@ -107,3 +107,12 @@ def test_every_notice_of_a_file_is_found(spark):
     assert "mpl" in got[2].labels.split(",") and got[2].score == 1
     assert got[3].labels == "mpl" and got[3].score == 3 / 9
     assert {"bsd", "lgpl"} <= set(got[4].labels.split(","))
+
+
+def test_phrases_of_notices_alone_are_no_licence(spark):
+    rows = [(1, "We moved source and binary forms to the new folder"), (2, "Entry to the zoo is hereby granted free of charge to children"),
+            (3, "You may modify and or distribute this software list to colleagues"),
+            (4, "Redistribution and use in source and binary forms, with or without changes, are permitted"),
+            (5, "Permission is hereby granted, free of charge, to any person who obtains a copy")]
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "", 2: "", 3: "", 4: "bsd", 5: "mit"}
