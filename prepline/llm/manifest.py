@@ -176,7 +176,9 @@ def placed_leaves(rows: DataFrame, group: Column, key: Column, digest: Column, p
     """
     spark = rows.sparkSession
     keyed = rows.select(group.cast("string").alias("group"), key.alias("key"), F.unhex(digest).alias("digest"), F.struct("*").alias("row"))
-    order = ["group", "key", "digest"]
+    # Sorting in ranges looks at its input twice; digests of long texts are worked out once.
+    keyed.write.parquet(f"{path}/leaves")
+    keyed, order = spark.read.parquet(f"{path}/leaves"), ["group", "key", "digest"]
     (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
      .select("group", "digest", "row", F.monotonically_increasing_id().alias("at")).write.parquet(f"{path}/sorted"))
     ordered = spark.read.parquet(f"{path}/sorted")

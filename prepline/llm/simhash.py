@@ -24,8 +24,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepline.llm.components import connected_components, stars
+from prepline.llm.components import stars
 from prepline.llm.words import map_batches
+from prepline.operators.components import connected_components
 from prepline.session import run_dir
 
 SHINGLE_WORDS = 3
