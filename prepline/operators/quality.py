@@ -312,8 +312,7 @@ def similar_values(counts: DataFrame, threshold: float = 0.8, min_length: int =
     partner = F.ceil(F.lit(threshold / (2 - threshold)) * la - F.lit(1e-9))
     need = F.ceil(F.lit(threshold / 2) * (la + partner) - F.lit(1e-9))
     per_value = Window.partitionBy("column_name", "value").orderBy("__tf", "token")
-    # the token-frequency table is bounded by alphabet x longest value per column
-    prefix = (tokens.join(F.broadcast(freq), ["column_name", "token"])
+    prefix = (tokens.join(freq, ["column_name", "token"])
               .withColumn("__k", F.row_number().over(per_value))
               .where(F.col("__k") <= la - need + 1)
               .select("column_name", "value", "n", F.col("token").alias("gram")))
