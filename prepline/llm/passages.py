@@ -7,15 +7,20 @@ before the next anchor.  Occurrences of an edge with equal words form a path wit
 branches, so one of them stands for all.  Only where an anchor repeats but its edge does not
 (where paths branch) are single windows compared.  In three steps:
 
-  1. Anchors meet by hash.  Each occurrence learns whether its edge repeats, or its anchor.
-  2. Windows of branching edges, and of one occurrence of every repeated edge, meet by hash.
+  1. Anchors meet by hash.  Those that repeat stay, each with its coordinates and a digest of
+     the words of its edge, read at these coordinates.  Only the digest tells whether the
+     edge repeats, so hashes that collide cost time but remove nothing.
+  2. Windows of branching edges, and of one occurrence of every repeated edge, meet by the
+     digest of their words.
   3. The coordinates of all repeated windows go back to their documents, which drop them.
+
+Repeats are counted with partial aggregation and joined back, so that a very frequent anchor
+or passage is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -53,100 +58,59 @@ def anchors(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def edges(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per anchor: its hash, its edge's hash, and the first window start that chose it.
+    """Per anchor: its hash, and the first and last window start that chose it.
 
-    The edge covers all windows of the anchor, and its hash also tells where in it they
-    start, so equal edges have equal windows.
+    The edge runs from the first of these windows to the end of the last, so edges of equal
+    words have equal windows.
     """
     places, index = anchors(hashes)
     if not len(places):
-        return (np.empty(0, np.uint64),) * 2 + (np.empty(0, np.int64),)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
     first = np.searchsorted(index, np.arange(len(places)))
-    windows = window_hashes(hashes, WINDOW)
-    last = np.append(first[1:], len(index)) - 1
-    edge = windows[first] * np.uint64(3) + windows[last] * np.uint64(5)
-    return window_hashes(hashes, ANCHOR_WORDS)[places], edge ^ (last - first).astype(np.uint64), first
-
-
-def flatten(rows: list[tuple[np.ndarray, ...]]) -> tuple[list[int], list[np.ndarray]]:
-    return [len(r[0]) for r in rows], [np.concatenate(x) for x in zip(*rows, strict=True)]
-
-
-def anchor_rows(batch: pa.RecordBatch) -> dict:
-    counts, (node, edge, first) = flatten([edges(word_hashes(split_words(x))) for x in batch.column("text").to_pylist()])
-    at = np.repeat(np.arange(len(counts)), counts)
-    return {"node": node.view(np.int64), "edge": edge.view(np.int64), "first": first.astype(np.int32),
-            "doc": batch.column("doc").take(pa.array(at)), "twin": batch.column("twin").take(pa.array(at))}
-
-
-def neighbours_equal(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row of a sorted array: equals the row before, equals the row after."""
-    same = keys[1:] == keys[:-1]
-    return np.concatenate(([False], same)), np.concatenate((same, [False]))
-
+    return window_hashes(hashes, ANCHOR_WORDS)[places], first, np.append(first[1:], len(index)) - 1
 
-def sorted_runs(df: DataFrame, keys: list[str], mark, schema: str) -> DataFrame:
-    """Sort each hash partition by ``keys`` and let ``mark(table)`` judge rows by their
-    neighbours.  One row overlaps between batches on either side, so a group of any size
-    streams through in constant memory."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, now = None, None
-        for after in batches:
-            if not after.num_rows:
-                continue
-            if now is not None:
-                yield mark(before, now, after.slice(0, 1))
-                before = now.slice(now.num_rows - 1)
-            now = after
-        if now is not None:
-            yield mark(before, now, None)
+def digests(words: list[bytes], first: np.ndarray, last: np.ndarray) -> list[bytes]:
+    """A collision-resistant digest of the words from each window ``first`` to the end of window ``last``."""
+    text = b" ".join(words)
+    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    starts = np.concatenate(([0], ends[:-1]))[first].tolist()
+    return [blake2b(text[a:b], digest_size=16).digest() for a, b in zip(starts, (ends[last + WINDOW - 1] - 1).tolist(), strict=True)]
 
-    return df.repartition(keys[0]).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
-
-def with_borders(before, now, after, name: str) -> tuple[np.ndarray, slice]:
-    """A column with the neighbouring rows of other batches, and where ``now`` lies in it."""
-    parts = [x.column(name).to_numpy(zero_copy_only=False) for x in (before, now, after) if x is not None]
-    start = int(before is not None)
-    return np.concatenate(parts), slice(start, start + now.num_rows)
-
-
-def mark_anchors(before, now, after) -> pa.RecordBatch:
-    node, own = with_borders(before, now, after, "node")
-    edge, _ = with_borders(before, now, after, "edge")
-    node_up, node_down = neighbours_equal(node)
-    edge_up, edge_down = neighbours_equal(edge)
-    edge_up &= node_up
-    edge_down &= node_down
-    state = np.where(edge_up, REPEATED, np.where(edge_down, LEND, np.where(node_up | node_down, BRANCH, 0)))[own]
-    kept = pa.array(np.flatnonzero(state))
-    return pa.RecordBatch.from_arrays([*(now.column(x).take(kept) for x in ("doc", "twin", "first")),
-                                       pa.array(state[state > 0], pa.int32())], names=["doc", "twin", "first", "state"])
+def repeat_keys(batch: pa.RecordBatch, counts: list[int]) -> dict:
+    """The keys of each text, once for each of its rows."""
+    at = pa.array(np.repeat(np.arange(len(counts)), counts))
+    return {x: batch.column(x).take(at) for x in ("doc", "twin")}
 
 
-def mark_windows(before, now, after) -> pa.RecordBatch:
-    window, own = with_borders(before, now, after, "window")
-    up, down = neighbours_equal(window)
-    kept = pa.array(np.flatnonzero((up | down)[own] & (now.column("state").to_numpy() == BRANCH)))
-    return pa.RecordBatch.from_arrays([now.column(x).take(kept) for x in ("doc", "twin", "start")], names=["doc", "twin", "first"])
+def anchor_rows(batch: pa.RecordBatch) -> dict:
+    nodes, firsts, edge = [], [], []
+    for text in batch.column("text").to_pylist():
+        words = split_words(text)
+        node, first, last = edges(word_hashes(words))
+        nodes.append(node)
+        firsts.append(first)
+        if len(first):
+            edge += digests(words, first, last)
+    return {"node": np.concatenate(nodes).view(np.int64), "edge": edge, "first": np.concatenate(firsts).astype(np.int32),
+            **repeat_keys(batch, [len(x) for x in nodes])}
 
 
 def window_rows(batch: pa.RecordBatch) -> dict:
-    rows = []
+    window, starts, states = [], [], []
     for text, marks in zip(batch.column("text").to_pylist(), batch.column("marks").to_pylist(), strict=True):
-        hashes = word_hashes(split_words(text))
-        _, _, first = edges(hashes)
+        words = split_words(text)
+        _, first, last = edges(word_hashes(words))
         state = np.zeros(len(first), np.int32)
         state[np.searchsorted(first, [m["first"] for m in marks])] = [m["state"] for m in marks]
-        windows = window_hashes(hashes, WINDOW)
-        per_window = np.repeat(state, np.diff(np.append(first, len(windows))))
+        per_window = np.repeat(state, last - first + 1)
         start = np.flatnonzero((per_window == BRANCH) | (per_window == LEND))
-        rows.append((windows[start], start, per_window[start]))
-    counts, (window, start, state) = flatten(rows)
-    at = pa.array(np.repeat(np.arange(len(counts)), counts))
-    return {"window": window.view(np.int64), "start": start.astype(np.int32), "state": state,
-            "doc": batch.column("doc").take(at), "twin": batch.column("twin").take(at)}
+        window += digests(words, start, start)
+        starts.append(start)
+        states.append(per_window[start])
+    return {"window": window, "start": np.concatenate(starts).astype(np.int32), "state": np.concatenate(states),
+            **repeat_keys(batch, [len(x) for x in starts])}
 
 
 def keep_rows(batch: pa.RecordBatch) -> dict:
@@ -155,9 +119,8 @@ def keep_rows(batch: pa.RecordBatch) -> dict:
         words = split_words(text)
         repeated = np.zeros(len(words) + 1, np.int64)
         if marks or starts:
-            _, _, first = edges(word_hashes(words))
+            _, first, last = edges(word_hashes(words))
             whole = np.searchsorted(first, [m["first"] for m in marks or () if m["state"] != BRANCH])
-            last = np.append(first[1:], len(words) - WINDOW + 1) - 1
             for a, b in ((first[whole], last[whole]), (np.array(starts or [], np.int64),) * 2):
                 np.add.at(repeated, a, 1)
                 np.add.at(repeated, b + WINDOW, -1)
@@ -175,25 +138,30 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     NULL and empty texts have no words.  Texts under ``WINDOW`` words stay whole.  Repeated
     rows are copies of each other, so each loses its windows.  Other columns are left out.
+    An empty table gives an empty result.
     """
     spark, path = docs.sparkSession, run_dir(docs.sparkSession, "passages")
     # Rows are told apart by doc_id and text; rows equal in both share all marks.
-    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("doc"), F.hash("text").alias("twin"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("twin"))
 
     def marked(df: DataFrame, name: str) -> DataFrame:
         df.write.parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    nodes = map_batches(keyed.select("doc", "twin", "text"), anchor_rows, "node long, edge long, first int, doc long, twin int", 512)
-    states = marked(sorted_runs(nodes, ["node", "edge"], mark_anchors, "doc long, twin int, first int, state int"), "anchors")
-    # Copies of a row bring the same anchor several times; if one of them lends, all do.
-    states = states.groupBy("doc", "twin", "first").agg(F.min("state").alias("state"))
-    states = states.groupBy("doc", "twin").agg(F.collect_list(F.struct("first", "state")).alias("marks"))
-    states = marked(states, "marks")
+    nodes = marked(map_batches(keyed, anchor_rows, "node long, edge binary, first int, doc long, twin long", 512), "anchors")
+    again = nodes.groupBy("node").count().filter("count > 1").select("node")
+    nodes = marked(nodes.join(again, "node", "left_semi").drop("node"), "repeated-anchors")
+    # The occurrence with the smallest hash lends its windows; copies of its row do so too.
+    place = F.xxhash64("doc", "twin", "first")
+    groups = nodes.groupBy("edge").agg(F.count("*").alias("times"), F.min(place).alias("lender"))
+    state = F.when(F.col("times") == 1, BRANCH).when(place == F.col("lender"), LEND).otherwise(REPEATED)
+    states = nodes.join(groups, "edge").select("doc", "twin", "first", state.alias("state")).distinct()
+    states = marked(states.groupBy("doc", "twin").agg(F.collect_list(F.struct("first", "state")).alias("marks")), "marks")
     texts = keyed.join(states, ["doc", "twin"]).select("doc", "twin", "text", "marks")
-    windows = map_batches(texts, window_rows, "window long, start int, state int, doc long, twin int", 512)
-    found = sorted_runs(windows, ["window"], mark_windows, "doc long, twin int, first int")
-    starts = marked(found.groupBy("doc", "twin").agg(F.collect_set("first").alias("starts")), "starts")
+    windows = marked(map_batches(texts, window_rows, "window binary, start int, state int, doc long, twin long", 512), "windows")
+    again = windows.groupBy("window").agg(F.count("*").alias("times"), F.min("state").alias("state")).filter(f"times > 1 AND state = {BRANCH}")
+    found = windows.filter(F.col("state") == BRANCH).join(again.select("window"), "window", "left_semi")
+    starts = marked(found.groupBy("doc", "twin").agg(F.collect_set("start").alias("starts")), "starts")
     whole = keyed.join(states, ["doc", "twin"], "left").join(starts, ["doc", "twin"], "left")
     return map_batches(whole.select("doc_id", "text", "marks", "starts"), keep_rows,
                        f"doc_id {dict(docs.dtypes)['doc_id']}, n_words long, n_removed long, kept_text string", 512)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from prepline.llm import passages, words
 from prepline.llm.passages import WINDOW, without_repeats
 
 
@@ -18,7 +19,7 @@ def plain(rows):
     return sorted(out, key=str)
 
 
-def test_equals_brute_force(spark):
+def sample_rows():
     rng = random.Random(4)
     fresh = iter(range(10**6))
     passages = [[f"p{next(fresh)}é" for _ in range(n)] for n in (34, 35, 36, 50, 90, 200)]
@@ -32,9 +33,22 @@ def test_equals_brute_force(spark):
             words += p[a:b] + [f"u{next(fresh)}" for _ in range(rng.randint(0, 40))]
         rows.append((i, "\n".join(words)))
     rows += rows[:12] + [(11, rows[13][1]), (None, rows[14][1]), (8, "x y z " * 4000)]
+    return rows
+
+
+def check(spark, rows):
     docs = spark.createDataFrame([(*r, "s", 1) for r in rows], "doc_id long, text string, doc string, state int").repartition(5)
     assert sorted(map(tuple, without_repeats(docs).collect()), key=str) == plain(rows)
 
 
+def test_equals_brute_force(spark):
+    check(spark, sample_rows())
+
+
+def test_colliding_hashes_remove_nothing(spark, monkeypatch):
+    monkeypatch.setattr(passages, "window_hashes", lambda hashes, n: words.window_hashes(hashes, n) % 7)
+    check(spark, sample_rows())
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
