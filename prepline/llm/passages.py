@@ -132,6 +132,17 @@ def keep_rows(batch: pa.RecordBatch) -> dict:
             "kept_text": pa.array(kept_text, pa.binary()).cast(pa.string())}
 
 
+def with_group(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with what is known of their group (``key``, ``times``, ...).
+
+    Groups of more than a thousandth of all rows are broadcast, and fewer than a thousand can
+    be that large, so no task gets all rows of a frequent key.
+    """
+    limit = F.col("times") > rows.count() // 1000 + 1
+    large = F.broadcast(groups.filter(limit))
+    return rows.join(large, key).unionByName(rows.join(large, key, "left_anti").join(groups.filter(~limit), key))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text (the kept words joined by one space) for every
     row of ``docs``, without the words of any ``WINDOW``-word window that also starts elsewhere.
@@ -149,18 +160,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{path}/{name}")
 
     nodes = marked(map_batches(keyed, anchor_rows, "node long, edge binary, first int, doc long, twin long", 512), "anchors")
-    again = nodes.groupBy("node").count().filter("count > 1").select("node")
-    nodes = marked(nodes.join(again, "node", "left_semi").drop("node"), "repeated-anchors")
-    # The occurrence with the smallest hash lends its windows; copies of its row do so too.
-    place = F.xxhash64("doc", "twin", "first")
-    groups = nodes.groupBy("edge").agg(F.count("*").alias("times"), F.min(place).alias("lender"))
+    edge = F.xxhash64("edge")
+    counts = nodes.groupBy("node").agg(F.count("*").alias("times"), (F.min(edge) < F.max(edge)).alias("branches"))
+    nodes = marked(with_group(nodes, marked(counts.filter("times > 1"), "nodes"), "node"), "repeated-anchors")
+    # Of equal edges the occurrence with the smallest hash lends its windows, as do copies of its row.
+    place, branching = F.xxhash64("doc", "twin", "first"), nodes.filter("branches").drop("times")
+    groups = marked(branching.groupBy("edge").agg(F.count("*").alias("times"), F.min(place).alias("lender")), "edges")
     state = F.when(F.col("times") == 1, BRANCH).when(place == F.col("lender"), LEND).otherwise(REPEATED)
-    states = nodes.join(groups, "edge").select("doc", "twin", "first", state.alias("state")).distinct()
-    states = marked(states.groupBy("doc", "twin").agg(F.collect_list(F.struct("first", "state")).alias("marks")), "marks")
-    texts = keyed.join(states, ["doc", "twin"]).select("doc", "twin", "text", "marks")
+    states = with_group(branching, groups, "edge").withColumn("state", state).unionByName(
+        nodes.filter("NOT branches").withColumn("state", F.lit(REPEATED)), allowMissingColumns=True)
+    states = states.groupBy("doc", "twin").agg(F.collect_set(F.struct("first", "state")).alias("marks"))
+    states = marked(states, "marks")
+    compared = states.filter(F.exists("marks", lambda x: x.state != REPEATED))
+    texts = keyed.join(compared, ["doc", "twin"]).select("doc", "twin", "text", "marks")
     windows = marked(map_batches(texts, window_rows, "window binary, start int, state int, doc long, twin long", 512), "windows")
-    again = windows.groupBy("window").agg(F.count("*").alias("times"), F.min("state").alias("state")).filter(f"times > 1 AND state = {BRANCH}")
-    found = windows.filter(F.col("state") == BRANCH).join(again.select("window"), "window", "left_semi")
+    again = windows.groupBy("window").agg(F.count("*").alias("all"), F.count_if(F.col("state") == BRANCH).alias("times")).filter("all > 1 AND times > 0")
+    found = with_group(windows.filter(F.col("state") == BRANCH), marked(again, "repeated-windows"), "window")
     starts = marked(found.groupBy("doc", "twin").agg(F.collect_set("start").alias("starts")), "starts")
     whole = keyed.join(states, ["doc", "twin"], "left").join(starts, ["doc", "twin"], "left")
     return map_batches(whole.select("doc_id", "text", "marks", "starts"), keep_rows,
