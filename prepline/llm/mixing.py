@@ -80,7 +80,9 @@ def plan_mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most_copies: i
             break
     # The border document is taken if that brings the source closer to its target.
     cut = F.col("high") + F.when(2 * F.col("budget") >= F.col("size"), 1).otherwise(0)
-    return written(targets.join(border.select("key", cut.alias("cut")), "key", "left"), "plan")
+    # Where whole copies reach the target, no document is taken once more, not even one without words.
+    short = F.col("target") > F.col("copies") * F.col("source_size")
+    return written(targets.join(border.select("key", cut.alias("cut")), "key", "left").withColumn("cut", F.when(short, F.col("cut"))), "plan")
 
 
 def copies_taken(docs: DataFrame, plan: DataFrame) -> DataFrame:
