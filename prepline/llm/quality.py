@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from prepline.llm.words import split_words, window_hashes, word_hashes
+from prepline.session import run_dir
 
 MIN_WORDS = 50
 REPEAT_WINDOW = 3
 KEEP_PROBABILITY = 0.5
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_letters")
 # Expected share of each vote among bad and among good documents, before seeing any.
-BELIEF = {-1: (0.3, 0.002), 0: (0.6, 0.7), 1: (0.1, 0.298)}
-# A rule is taken to flag at most this share of the good documents.  Without a limit, a kind
-# of damage that only one rule knows would count as that rule's error.
-FALSE_ALARMS = 0.001
+BELIEF = {-1: (0.3, 0.01), 0: (0.6, 0.7), 1: (0.1, 0.29)}
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -62,7 +60,8 @@ def rules() -> dict[str, Column]:
     """The voting rules over the counts: -1 bad, 1 good, 0 abstains.
 
     Most rules know one kind of damage and abstain where they do not find it, since the lack
-    of one fault says little about others.
+    of one fault says little about others.  Rules are taken as independent given the quality,
+    so words and lines that repeat, two signs of one fault, share a vote.
     """
     words, letters, chars = (F.greatest(x, F.lit(1)) for x in ("n_words", "n_letters", "word_chars"))
 
@@ -71,13 +70,12 @@ def rules() -> dict[str, Column]:
 
     return {
         "symbols": damage(F.col("n_symbols") / words >= 0.15),
-        "repetition": damage(F.col("n_repeat_words") / words >= 0.5),
-        "duplicate_lines": damage(F.col("n_dup_lines") / words >= 0.05),
+        "repetition": damage((F.col("n_repeat_words") / words >= 0.5) | (F.col("n_dup_lines") / words >= 0.05)),
         "capitals": damage(F.col("n_upper") / letters >= 0.4),
         "word_length": damage(~(F.col("word_chars") / words).between(2, 14)),
         "short": damage(F.col("n_words") < MIN_WORDS),
         "prose": F.when((F.col("n_words") >= 2 * MIN_WORDS) & (F.col("n_symbols") / chars <= 0.002)
-                        & (F.col("n_upper") / letters).between(0.005, 0.2), 1).otherwise(0),
+                        & (F.col("n_upper") / letters <= 0.2) & (F.col("n_repeat_words") / words < 0.5), 1).otherwise(0),
     }
 
 
@@ -87,7 +85,8 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.
     Rules are taken as independent given the hidden class, and have a rate of each vote for
     each class.  ``BELIEF`` counts as a tenth as many further documents: it says that votes
     are better than chance, so the two classes keep their meaning while the corpus decides
-    how accurate each rule is.
+    how accurate each rule is.  One objection of a rule that errs at times does not reject a
+    document for which other rules speak.
     """
     good = np.where((patterns < 0).any(axis=1), 0.1, 0.9)
     strength = 0.1 * counts.sum() + 1
@@ -98,8 +97,6 @@ def fit_votes(patterns: np.ndarray, counts: np.ndarray, steps: int = 200) -> np.
         for vote, belief in BELIEF.items():
             cast = patterns == vote
             rate = (weight @ cast + strength * np.array(belief)[:, None]) / (weight.sum(axis=1)[:, None] + strength)
-            if vote < 0:
-                rate[1] = np.minimum(rate[1], FALSE_ALARMS)
             logs += np.log(rate) @ cast.T
         new = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -700, 700)))
         if np.abs(new - good).max() < 1e-9:
@@ -135,13 +132,19 @@ def score_quality(docs: DataFrame) -> DataFrame:
     words, so they fail.  Repeated rows each get their own row; other columns are ignored.
     An empty table gives an empty result.
     """
-    counted = docs.select("doc_id", counts("text").alias("counts")).select("doc_id", "counts.*").persist()
+    path = run_dir(docs.sparkSession, "quality")
+    docs.select("doc_id", counts("text").alias("counts")).select("doc_id", "counts.*").write.parquet(path)
+    counted = docs.sparkSession.read.parquet(path)
     return (counted.withColumn("probability", posterior(counted)).withColumn("base_failed", base_failed())
             .withColumn("kept", ~F.col("base_failed") & (F.col("probability") >= KEEP_PROBABILITY)))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, in all their columns, that ``score_quality`` keeps."""
+    """The rows of ``docs``, in all their columns, that ``score_quality`` keeps.
+
+    Texts without words go, repeated rows stay or go together, and an empty table gives an
+    empty result.
+    """
     row = docs.select(F.struct("*").alias("row"), counts("text").alias("counts"))
     chance = posterior(docs.select(counts("text").alias("counts")).select("counts.*"))
     return (row.select("row", "counts.*").filter(~base_failed() & (chance >= KEEP_PROBABILITY)).select("row.*"))

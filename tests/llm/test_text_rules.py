@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
 from prepline.llm import licenses, mixing, quality
@@ -42,6 +43,40 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.score_quality(docs.limit(0)).count() == quality.keep_good(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_votes_of_known_accuracy(seed):
+    """Verdicts agree with Bayes' rule under the accuracies that made the votes."""
+    rng, rules, size = np.random.default_rng(seed), 6, 60_000
+    bad, good = (np.stack([a, 1 - a - b, b], axis=1) for a, b in (
+        (rng.uniform(0.2, 0.6, rules), rng.uniform(0.02, 0.15, rules)), (rng.uniform(0.01, 0.12, rules), rng.uniform(0.2, 0.6, rules))))
+    is_good = rng.random(size) < 0.75
+    limits = np.where(is_good[:, None, None], good, bad).cumsum(axis=2)
+    votes = (rng.random((size, rules))[:, :, None] > limits[:, :, :2]).sum(axis=2) - 1
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    chance = [share * np.prod([rate[k, patterns[:, k] + 1] for k in range(rules)], axis=0) for share, rate in ((0.25, bad), (0.75, good))]
+    right = chance[1] / (chance[0] + chance[1])
+    found = quality.fit_votes(patterns, counts)
+    assert np.average(np.abs(found - right), weights=counts) < 0.06
+    assert np.average((found > 0.5) != (right > 0.5), weights=counts) < 0.06
+
+
+def test_one_weak_objection_is_outvoted(spark):
+    rng = random.Random(9)
+    word = lambda n: "".join(rng.choices("abcdefghij", k=n))
+    prose = [" ".join([word(3).title(), *(word(rng.randint(2, 8)) for _ in range(170))]) for _ in range(200)]
+    junk = [" ".join(word(5) + "%%%" for _ in range(200)) for _ in range(20)]
+    # Long words, but prose in every other respect.
+    odd = " ".join(word(16).title() if k % 3 == 0 else word(16) for k in range(150))
+    docs = spark.createDataFrame(list(enumerate([*prose, *junk, odd])), "doc_id long, text string")
+    assert {r.doc_id for r in quality.score_quality(docs).collect() if r.kept} == {*range(200), 220}
+
+
+def test_texts_without_words_keep_the_limit_of_copies(spark):
+    rows = [(i, "w " * 50, "b") for i in range(40)] + [(100, "w w", "a"), *((200 + i, x, "a") for i, x in enumerate(["", None, " "] * 5))]
+    taken = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).groupBy("doc_id").count().collect()
+    assert {r["count"] for r in taken if r.doc_id >= 100} == {3}
+
+
 def test_mix_comes_near_targets(spark):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randint(0, 40), rng.choices(["a", "b", "é", None, ""], [60, 5, 9, 2, 1])[0], 1) for i in range(4000)]
