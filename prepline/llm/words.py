@@ -37,7 +37,10 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    return np.cumprod(np.concatenate(([1], np.full(n - 1, base, np.uint64))).astype(np.uint64))
+    """The first ``n`` powers of ``base`` modulo 2**64, starting at 1."""
+    factors = np.full(n, base, np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
 
 
 BYTE_POWERS = powers(BYTE_BASE, 1 << 12)

@@ -8,7 +8,7 @@ import re
 import numpy as np
 import pytest
 
-from prepline.llm import licenses, mixing, quality
+from prepline.llm import licenses, mixing, quality, words
 
 # Made-up texts, some damaged on purpose.
 TEXTS = [None, "", " \n\t", "one", "a b c a b c", "x y\nx y\n \n\nx  y\n", "é# <b>|$ ÀB", "w " * 60, "\n".join(f"line {i}" for i in range(80))]
@@ -29,6 +29,14 @@ def test_counts_equal_plain_version():
         assert quality.text_counts(text)[:5] == plain_counts(text)
 
 
+def test_words_with_a_common_beginning_are_no_repeats():
+    # Made-up words that differ only after their first letters.
+    text = " ".join(f"{'measure' * k}{end}" for k in (1, 2, 700) for end in ("ment", "able", "ring", "less", "ñtos", "ñado"))
+    assert quality.text_counts(text)[:5] == plain_counts(text)
+    assert plain_counts(text)[4] == 0
+    assert [int(x) for x in words.powers(words.BYTE_BASE, 50)] == [pow(words.BYTE_BASE, k, 1 << 64) for k in range(50)]
+
+
 def test_quality_keeps_prose_and_drops_junk(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("abcdefghij", k=rng.randint(2, 8)))
