@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepline.operators import clean, matching, profile, quality
+from prepline.operators import compile as comp
 from prepline.plans import jobs, uploads
 from prepline.plans.store import CommitLog
 from prepline.sources.tables import read_table
@@ -95,6 +96,52 @@ def exact_profiles(spark, folder):
     return out
 
 
+def test_groups_are_compiled_in_one_pass(spark, growing, tmp_path, monkeypatch):
+    """However many groups there are, the uploaded rows are read and shuffled once."""
+    passes, compiled = [], comp.mapped_rows
+    monkeypatch.setattr(comp, "mapped_rows", lambda *args, **options: passes.append(1) or compiled(*args, **options))
+    jobs.compile_incremental_merge(spark, growing[0], f"{tmp_path}/a", batches_per_commit=3)
+    assert len(passes) == 1 < sum(u.startswith("merge-") for u in CommitLog(spark, f"{tmp_path}/a").units())
+
+
+@pytest.fixture
+def one_file(spark, tmp_path):
+    """A folder with a single, made-up upload of 2,000 rows, in a session that joins by shuffles."""
+    for name, rows in {"uploads": "1L file_id, 1L batch_id, 'a.csv' file_name, '' sheet_name, '' uploaded_by, timestamp_ntz'2024-01-01 00:00:00' uploaded_at, 1L size_bytes",
+                       "upload_headers": "1L file_id, 1 ordinal, 'unit' header",
+                       "header_templates": "1L template_id, 't' template_file, 'Target header' sheet_name, 1 ordinal, 'unit' header"}.items():
+        spark.sql(f"SELECT {rows}").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.range(2000).selectExpr("1L file_id", "id row_index", "array(concat('u', id)) cells", "timestamp_ntz'2024-01-01 00:00:00' received_at") \
+        .write.parquet(f"{tmp_path}/upload_rows.parquet")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    yield str(tmp_path)
+    for k, v in before.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def largest_task(rows) -> int:
+    return max(r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect())
+
+
+def test_rows_of_one_file_are_many_tasks(spark, one_file, monkeypatch):
+    seen, mapped = [], comp.mapped_rows
+    monkeypatch.setattr(comp, "mapped_rows", lambda *args, **options: seen.append(mapped(*args, **options)) or seen[-1])
+    r = uploads.duplicate_impact_by_file(spark, one_file).first()
+    assert (r["rows"], r["kept"], r["repeats_within"], r["repeats_of_earlier"]) == (2000, 2000, 0, 0)
+    assert largest_task(seen[0][0]) < 1000
+
+
+def test_profiles_of_one_file_are_many_tasks(spark, one_file, monkeypatch):
+    seen, profiles = [], jobs.batch_profiles
+    monkeypatch.setattr(jobs, "batch_profiles", lambda mapped, *rest: seen.append(mapped) or profiles(mapped, *rest))
+    r = jobs.upload_profile_history(spark, one_file, f"{one_file}/out").first()
+    assert (r["rows"], r["missing"]) == (2000, 0)
+    assert largest_task(seen[0]) < 1000
+
+
 def test_profiles_of_all_uploads(spark, growing, tmp_path):
     folder, more = growing
     for _ in range(2):
