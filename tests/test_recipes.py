@@ -6,9 +6,10 @@ import math
 
 import pandas as pd
 
+from prepline.operators import profile
 from prepline.plans import jobs
 from prepline.plans.store import CommitLog
-from prepline.sources.tables import read_table
+from prepline.sources.tables import SCHEMAS, read_table
 from test_history import quantile
 from test_prepared import read_date, read_number
 
@@ -83,3 +84,26 @@ def test_recipes_equal_replay(spark, sf0001, tmp_path):
     sections = log.read("history-sections").where("section LIKE 'recipe 1, step 3%'").collect()
     assert sum(r["key"].startswith("sample") for r in sections) == min(5, len(filled["samples"]))
     assert {"time", "columns", "method", "values_changed", "rows_affected"} <= {r["key"] for r in sections}
+
+
+def test_steps_write_no_copy_of_the_rows(spark, tmp_path):
+    """Steps on values leave statistics, not a table each; the statistics are those of the cleaned table."""
+    fields = {f.split()[0]: f.split()[1] for f in SCHEMAS["measurements"].split(", ")}
+    made_up = {"measurement_id": "id", "received_at": "timestamp_ntz'2024-01-01 00:00:00'", "result": "IF(id % 4 = 0, NULL, id / 3)", "depth_m": "id / 7",
+               "site_code": "concat('s', id % 5)"}
+    spark.range(40).selectExpr(*[f"CAST({made_up.get(n, 'NULL')} AS {t}) AS {n}" for n, t in fields.items()]).write.parquet(f"{tmp_path}/measurements.parquet")
+    steps = [(1, 1, "handle_missing", ["result"], "zero", None, None, None), (1, 2, "round", ["result", "depth_m"], None, None, None, 1)]
+    spark.createDataFrame(steps, SCHEMAS["cleaning_steps"]).write.parquet(f"{tmp_path}/cleaning_steps.parquet")
+    history = {r["step_no"]: r for r in jobs.apply_cleaning_recipe(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert [history[1][c] for c in ("values_changed", "rows_affected", "missing_left")] == [10, 10, 0]
+    assert [(s["measurement_id"], s["before"], s["after"]) for s in history[1]["samples"]] == [(0, None, "0.0"), (4, None, "0.0"), (8, None, "0.0")]
+    log = CommitLog(spark, f"{tmp_path}/out")
+    assert {u for u in log.units() if "stats" not in u} == {"recipe-000001-cleaned", "history", "history-sections"}
+    found, expected = ({r["column_name"]: r.asDict() for r in df.collect()} for df in (
+        log.read("recipe-000001-step-0002-stats"), profile.column_stats_snapshot(log.read("recipe-000001-cleaned"))))
+    assert found.keys() == expected.keys()
+    for column, row in expected.items():
+        for name, value in row.items():
+            # sums of floating-point numbers depend on their order
+            close = name in ("mean", "std_dev") and value is not None
+            assert math.isclose(found[column][name], value, rel_tol=1e-12) if close else found[column][name] == value
