@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLES = 3
@@ -14,11 +16,12 @@ def step_changes(df: DataFrame, steps: list[dict[str, tuple[Column, Column]]], k
 
     A step names its columns, each with the value before and after it, both as expressions
     over ``df``.  Samples are the first changed rows of every column in ``order``, by column
-    in the step's order, as (column_name, key, before, after).  Counting is one aggregate;
-    for the samples each task keeps only its first few rows per column, so a step that
-    changes every row costs no more memory than one that changes none.
+    in the step's order, as (column_name, key, before, after).  Counting is one aggregate.
+    The samples of a column are an ordered limit, for which a task holds only its first few
+    rows and sorts no others, so a step that changes every row costs no more memory than one
+    that changes none.
     """
-    counts, changes = [], []
+    counts, firsts = [], []
     for number, columns in enumerate(steps, start=1):
         moved = [~before.eqNullSafe(after) for before, after in columns.values()]
         changed = sum((m.cast("int") for m in moved), F.lit(0))
@@ -26,12 +29,10 @@ def step_changes(df: DataFrame, steps: list[dict[str, tuple[Column, Column]]], k
                                F.count_if(changed > 0).alias("rows_affected")))
         for place, (m, (name, (before, after))) in enumerate(zip(moved, columns.items())):
             sample = F.struct(F.lit(name).alias("column_name"), key.alias("key"), before.alias("before"), after.alias("after"))
-            changes.append(F.when(m, F.struct(F.lit(number).alias("step"), F.lit(place).alias("place"), F.struct(*order).alias("order"), sample.alias("sample"))))
+            changes = df.where(m).select(F.lit(number).alias("step"), F.lit(place).alias("place"), F.struct(*order).alias("order"), sample.alias("sample"))
+            firsts.append(changes.orderBy("order", "sample").limit(samples))
     totals = df.agg(F.array(*counts).alias("steps")).select(F.inline("steps"))
-    rows = df.select(F.explode(F.filter(F.array(*changes), lambda c: c.isNotNull())).alias("c")).select("c.*")
-    first = Window.partitionBy("step", "place").orderBy("order")
-    kept = (rows.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= samples)
-            .groupBy("step").agg(F.array_sort(F.collect_list(F.struct("place", "n", "sample"))).alias("samples")))
+    kept = reduce(DataFrame.union, firsts).groupBy("step").agg(F.array_sort(F.collect_list(F.struct("place", "order", "sample"))).alias("samples"))
     found = totals.join(kept, totals["step_no"] == kept["step"], "left")
     filled = F.coalesce(F.transform("samples", lambda s: s["sample"]), F.array())
     return found.select("step_no", "values_changed", "rows_affected", filled.alias("samples"))

@@ -22,6 +22,8 @@ from prepline.operators.common import side_by_side, with_stats
 from prepline.operators.quantiles import quantile_row
 
 TEXT_FILL = "N/A"
+# Hashes of repeated keys that every task may hold (about 16 bytes each).
+MOST_REPEATED = 2_000_000
 
 
 def _present(df: DataFrame, c: str) -> Column:
@@ -256,6 +258,10 @@ def keep_first(df: DataFrame, keys: list[str] | None, order_by: list[str]) -> Da
     """One row per group of rows equal on ``keys`` (all columns when None; NULL
     equals NULL): the first by ``order_by``.
 
+    Counting a hash of the keys finds the rows whose keys may occur again.  Only these are
+    grouped; the others stay where they are, neither shuffled nor sorted.  Different keys with
+    the same hash are just grouped too.  Above ``MOST_REPEATED`` such hashes all rows are.
+
     ``min_by`` over a struct is a partial aggregate: each map task keeps one row
     per key before the shuffle, so a hot key costs one row per task, not a
     sort of all its rows."""
@@ -264,8 +270,15 @@ def keep_first(df: DataFrame, keys: list[str] | None, order_by: list[str]) -> Da
     if not rest:
         return df.dropDuplicates(keys)
     order = F.struct(*[F.col(c) for c in order_by])
+    hashed = F.xxhash64(*keys)
+    repeated = df.groupBy(hashed.alias("__hash")).agg(F.count(F.lit(1)).alias("__n")).where("__n > 1").select("__hash")
+    single = None
+    if repeated.count() <= MOST_REPEATED:
+        single = df.join(F.broadcast(repeated), hashed == F.col("__hash"), "left_anti")
+        df = df.join(F.broadcast(repeated), hashed == F.col("__hash"), "left_semi")
     picked = df.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(c) for c in rest]), order).alias("__first"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"__first.{c}").alias(c) for c in df.columns])
+    first = picked.select(*[F.col(c) if c in keys else F.col(f"__first.{c}").alias(c) for c in df.columns])
+    return first if single is None else single.union(first)
 
 
 def round_half_even(df: DataFrame, columns: list[str], decimals: int) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import pandas as pd
+from pyspark.sql import functions as F
 
-from prepline.operators import profile
+from prepline.operators import clean, profile
+from prepline.operators.audit import step_changes
 from prepline.plans import jobs
 from prepline.plans.store import CommitLog
 from prepline.sources.tables import SCHEMAS, read_table
@@ -107,3 +109,26 @@ def test_steps_write_no_copy_of_the_rows(spark, tmp_path):
             # sums of floating-point numbers depend on their order
             close = name in ("mean", "std_dev") and value is not None
             assert math.isclose(found[column][name], value, rel_tol=1e-12) if close else found[column][name] == value
+
+
+def test_no_step_shuffles_or_sorts_all_rows(spark):
+    """Rows that repeat no other stay in place, samples are limits, and every column is counted by itself."""
+    made_up = [(1, None, "a", 0.0), (2, "a", None, 0.5), (3, None, "a", -0.0), (4, "b", "b", float("nan")), (5, "b", "b", float("nan")), (6, "b", "b", None)]
+    df = spark.createDataFrame(made_up, "id int, x string, y string, z double")
+    plan = lambda d: d._jdf.queryExecution().executedPlan().toString()
+    kept = clean.keep_first(df, ["x", "y", "z"], ["id"])
+    assert sorted(r["id"] for r in kept.collect()) == [1, 2, 4, 6]
+    assert "LeftAnti" in plan(kept)
+    changes = step_changes(df, [{"x": (F.col("x"), F.upper("x")), "y": (F.col("y"), F.lit("b"))}], F.col("id"), [F.col("id")], samples=2)
+    assert [(s["column_name"], s["key"], s["after"]) for s in changes.first()["samples"]] == [("x", 2, "A"), ("x", 4, "B"), ("y", 1, "b"), ("y", 2, "b")]
+    assert "TakeOrderedAndProject" in plan(changes) and "Window" not in plan(changes)
+    unique = profile.distinct_counts(df)
+    assert {r["column_name"]: r["unique"] for r in unique.collect()} == {"id": 6, "x": 2, "y": 2, "z": 2}
+    assert "Generate" not in plan(unique)
+
+
+def test_many_repeated_keys_are_grouped_with_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(clean, "MOST_REPEATED", 1)
+    df = spark.range(12).selectExpr("id", "id % 5 AS k")
+    kept = clean.keep_first(df, ["k"], ["id"])
+    assert sorted(r["id"] for r in kept.collect()) == [0, 1, 2, 3, 4]
