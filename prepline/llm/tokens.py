@@ -9,12 +9,18 @@ from __future__ import annotations
 
 import re
 import sys
-from itertools import chain
 
 import numpy as np
-
-# The characters with the Unicode White_Space property, as a character-class body.
-WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+import pyarrow as pa
+
+# Kinds of UTF-8 bytes.
+SPACE, MARK, WORD = 1, 2, 3
+KINDS = np.zeros(256, np.uint8)
+KINDS[list(b"\t\n\x0b\x0c\r ")] = SPACE
+KINDS[list(b".,;:!?")] = MARK
+KINDS[[i for i in range(128) if chr(i).isalnum()]] = WORD
+# White space outside ASCII, by its last two or three bytes.
+WIDE_SPACES = np.array([int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))])
 # Distinct stretches remembered by one Python worker (about 200 bytes each).
 REMEMBERED = 1 << 20
 # Stretches joined for one call of the tokenizer.
@@ -44,9 +50,8 @@ class Encoder:
         special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
         self.specials = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.separator = next(iter(special.items()), None)
-        spaced = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
-        word = f"(?:[^\\W_]++(?=[.,;:!?])|[^{WHITE_SPACE}]+)"
-        self.stretch = re.compile(f"[{WHITE_SPACE}]*+{word}|[{WHITE_SPACE}]+" if spaced else word)
+        self.spaced = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
+        self.marks = not any(re.search(r"\w[.,;:!?]", x) for x in special)
         self.forget()
 
     def forget(self) -> None:
@@ -54,6 +59,36 @@ class Encoder:
         self.ids = np.empty(0, np.uint32)
         self.starts = self.lengths = np.empty(0, np.int64)
 
+    def stretches(self, texts: list[str | None]) -> tuple[pa.Array, np.ndarray]:
+        """All stretches of the texts, and the number of each text's.  They are cut in the
+        UTF-8 bytes: before white space and, after letters or digits, before a mark."""
+        column = pa.array(texts, pa.large_string())
+        _, offsets, data = column.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[:len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+        if not offsets[-1]:
+            return pa.array([], pa.large_string()), np.zeros(len(texts), np.int64)
+        raw = np.frombuffer(data, np.uint8)[:offsets[-1]]
+        kinds = KINDS[raw]
+        space = kinds == SPACE
+        first = np.zeros(len(raw), bool)
+        first[1:] = space[1:] & ~space[:-1]
+        # A space that follows wide white space continues it.
+        wide = np.flatnonzero(first[1:] & (raw[:-1] >= 128)) + 1
+        pair = raw[wide - 2].astype(np.int64) << 8 | raw[wide - 1]
+        first[wide[np.isin(pair, WIDE_SPACES) | np.isin(raw[wide - 3].astype(np.int64) << 16 | pair, WIDE_SPACES)]] = False
+        if self.marks:
+            mark = np.flatnonzero(kinds[1:] == MARK) + 1
+            # The letters from U+00C0 to U+017F; two others there are signs.
+            latin = (raw[mark - 2] >= 0xC3) & (raw[mark - 2] <= 0xC5) & (raw[mark - 1] >= 128)
+            sign = (raw[mark - 2] == 0xC3) & ((raw[mark - 1] == 0x97) | (raw[mark - 1] == 0xB7))
+            first[mark[(kinds[mark - 1] == WORD) | latin & ~sign]] = True
+        if not self.spaced:
+            first[1:] |= space[:-1] & ~space[1:]
+        first[offsets[:-1][np.diff(offsets) > 0]] = True
+        starts = np.flatnonzero(first)
+        cut = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(raw))), data)
+        return cut, np.diff(np.searchsorted(starts, offsets))
+
     def encode_each(self, stretches: list[str]) -> list[np.ndarray]:
         """Ids per stretch.  Joining by a special token keeps neighbours apart and costs one
         call; stretches that hold such a token themselves are encoded alone."""
@@ -84,9 +119,10 @@ class Encoder:
         """All ids in one array, and the number of ids of each text (NULL: 0)."""
         if len(self.numbers) > REMEMBERED:
             self.forget()
-        found = [self.stretch.findall(x or "") for x in texts]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(found)), np.int64, int(counts.sum()))
+        found, counts = self.stretches(texts)
+        found = found.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
         self.learn()
         lengths = self.lengths[numbers]
         ends = np.concatenate(([0], np.cumsum(lengths)))

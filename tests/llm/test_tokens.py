@@ -30,6 +30,16 @@ def test_encoder_equals_whole_text_encoding(name):
     assert lengths.tolist() == [len(ids_of(name, t)) for t in TEXTS * 2]
 
 
+def test_stretches_are_cut_in_bytes():
+    """Made-up text with white space and letters of more than one byte."""
+    texts = ["a\xa0  b", None, "caf\xe9. 2\xd7. x\u2003 y", "", "it's,\n\nso"]
+    found, counts = Encoder(os.path.join(FOLDER, "byte_bpe_50k.json")).stretches(texts)
+    assert found.to_pylist() == ["a\xa0  b", "caf\xe9", ".", " 2\xd7.", " x\u2003 y", "it's", ",", "\n\nso"]
+    assert counts.tolist() == [1, 0, 4, 0, 3]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        assert Encoder(os.path.join(FOLDER, name)).encode(texts)[0].tolist() == [i for t in texts for i in ids_of(name, t)]
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("ab1'!s .\n\t  \x1ćÉ<|>")), max_size=30), max_size=5))
 def test_encoder_on_arbitrary_text(texts):
