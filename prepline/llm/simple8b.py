@@ -19,60 +19,59 @@ BLOCK = 1024
 
 def choose_selectors(values: np.ndarray) -> np.ndarray:
     """For every position the selector that packs most of the values from there on."""
-    bits = np.frexp(values.astype(np.float64))[1].astype(np.uint8)
-    bits[values >= np.uint64(1 << 60)] = 64
-    bits = np.concatenate((bits, np.zeros(60, np.uint8)))
-    best = np.full(len(values), ESCAPE, np.uint8)
+    bits = np.zeros(len(values) + 60, np.uint8)
+    bits[:len(values)] = np.frexp(values.astype(np.float64))[1]
+    if values.itemsize > 4:
+        bits[np.flatnonzero(values >= np.uint64(1 << 60))] = 64
+    # What does not fit one selector fits none that packs more.
+    best = np.zeros(len(values), np.uint8)
     widest, reach = bits, 1
     for s in range(len(COUNTS) - 1, -1, -1):
         while reach < COUNTS[s]:
             step = min(reach, int(COUNTS[s]) - reach)
             widest = np.maximum(widest[:-step], widest[step:])
             reach += step
-        best[widest[:len(values)] <= WIDTHS[s]] = s
+        best += widest[:len(values)] > int(WIDTHS[s])
+    best[best == len(COUNTS)] = ESCAPE
     return best
 
 
 def encode(values: np.ndarray, lengths: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Code consecutive lists of the given lengths.  Per list: its words, the word offset of
     each of its blocks, and its escaped values."""
-    values = values.astype(np.uint64)
     blocks = -(-lengths // BLOCK)
     first = np.cumsum(blocks) - blocks
     within = np.arange(blocks.sum()) - np.repeat(first, blocks)
-    begins = np.repeat(np.cumsum(lengths) - lengths, blocks) + within * BLOCK
     sizes = np.minimum(np.repeat(lengths, blocks) - within * BLOCK, BLOCK)
     # Every block in a row of its own, filled up with zeros, which take no extra word.
-    grid = np.zeros((len(begins), BLOCK + 60), np.uint64)
-    at = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    row = np.repeat(np.arange(len(begins)), sizes)
-    grid[row, at] = values
+    grid = np.zeros((len(sizes), BLOCK + 60), values.dtype)
+    grid[np.arange(BLOCK + 60) < sizes[:, None]] = values
     flat = grid.reshape(-1)
     selectors = choose_selectors(flat)
     counts = np.append(COUNTS, [0, 1])
-    position, live, steps = np.zeros(len(begins), np.int64), np.arange(len(begins)), []
+    position, live, steps = np.zeros(len(sizes), np.int64), np.arange(len(sizes)), []
     while len(live):
         here = live * grid.shape[1] + position[live]
-        steps.append((live, here))
+        steps.append(here)
         position[live] += counts[selectors[here]]
         live = live[position[live] < sizes[live]]
-    owner = np.concatenate([x for x, _ in steps]) if steps else np.empty(0, np.int64)
-    heads = np.concatenate([x for _, x in steps]) if steps else np.empty(0, np.int64)
-    heads = heads[np.argsort(owner, kind="stable")]
-    per_block = np.bincount(owner, minlength=len(begins))
+    heads = np.sort(np.concatenate(steps)) if steps else np.empty(0, np.int64)
+    per_block = np.bincount(heads // grid.shape[1], minlength=len(sizes))
     chosen = selectors[heads]
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s in np.unique(chosen[chosen != ESCAPE]):
         rows = np.flatnonzero(chosen == s)
+        at, payload = heads[rows], np.zeros(len(rows), np.uint64)
         for j in range(COUNTS[s]):
-            words[rows] |= flat[heads[rows] + j] << np.uint64(WIDTHS[s] * j)
+            payload |= flat[at + j].astype(np.uint64) << np.uint64(WIDTHS[s] * j)
+        words[rows] |= payload
     word_ends = np.concatenate(([0], np.cumsum(per_block)))
     out = []
     for a, n in zip(first.tolist(), blocks.tolist(), strict=True):
         lo, hi = word_ends[a], word_ends[a + n]
         escaped = np.flatnonzero(chosen[lo:hi] == ESCAPE) + lo
         words[escaped] |= np.arange(len(escaped), dtype=np.uint64)
-        out.append((words[lo:hi], (word_ends[a:a + n] - lo).astype(np.uint32), flat[heads[escaped]]))
+        out.append((words[lo:hi], (word_ends[a:a + n] - lo).astype(np.uint32), flat[heads[escaped]].astype(np.uint64)))
     return out
 
 

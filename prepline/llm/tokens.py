@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 import sys
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -21,23 +22,19 @@ KINDS[list(b".,;:!?")] = MARK
 KINDS[[i for i in range(128) if chr(i).isalnum()]] = WORD
 # White space outside ASCII, by its last two or three bytes.
 WIDE_SPACES = np.array([int.from_bytes(c.encode()) for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200b)))])
+# Letters that every tokenizer knows as such: ASCII and U+00C0 to U+017F without two signs.
+LETTERS = "".join(c for c in map(chr, (*range(128), *range(0xC0, 0x180))) if c.isalpha())
+PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 # Distinct stretches remembered by one Python worker (about 200 bytes each).
 REMEMBERED = 1 << 20
 # Stretches joined for one call of the tokenizer.
 PER_CALL = 1 << 14
 
 
-class Numbering(dict):
-    """Numbers new keys in order of appearance and lists them in ``new``."""
-
-    def __init__(self):
-        super().__init__()
-        self.new: list[str] = []
-
-    def __missing__(self, key: str) -> int:
-        self.new.append(key)
-        self[key] = number = len(self)
-        return number
+def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All ids of the lists, and where each list starts and how long it is."""
+    lengths = np.fromiter(map(len, lists), np.int64, len(lists))
+    return np.fromiter(chain.from_iterable(lists), np.uint32, lengths.sum()), np.cumsum(lengths) - lengths, lengths
 
 
 class Encoder:
@@ -47,15 +44,23 @@ class Encoder:
         import tokenizers
 
         self.tokenizer = tokenizers.Tokenizer.from_file(path)
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        added = self.tokenizer.get_added_tokens_decoder()
+        special = {t.content: i for i, t in added.items() if t.special}
         self.specials = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.separator = next(iter(special.items()), None)
         self.spaced = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.marks = not any(re.search(r"\w[.,;:!?]", x) for x in special)
+        # A byte-level tokenizer hands a plain word to its model as one piece, spelt in its own
+        # alphabet.  Such words can skip the search for pieces, which takes most of the time.
+        pieces = self.tokenizer.pre_tokenizer
+        self.spelling = None
+        if (isinstance(pieces, tokenizers.pre_tokenizers.ByteLevel) and not pieces.add_prefix_space
+                and self.tokenizer.normalizer is None and not any(PLAIN_WORD.fullmatch(t.content) for t in added.values())):
+            self.spelling = {ord(c): pieces.pre_tokenize_str(c)[0][0] for c in " " + LETTERS}
         self.forget()
 
     def forget(self) -> None:
-        self.numbers = Numbering()
+        self.numbers: dict[str, int] = {}
         self.ids = np.empty(0, np.uint32)
         self.starts = self.lengths = np.empty(0, np.int64)
 
@@ -89,31 +94,35 @@ class Encoder:
         cut = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(np.append(starts, len(raw))), data)
         return cut, np.diff(np.searchsorted(starts, offsets))
 
-    def encode_each(self, stretches: list[str]) -> list[np.ndarray]:
-        """Ids per stretch.  Joining by a special token keeps neighbours apart and costs one
-        call; stretches that hold such a token themselves are encoded alone."""
-        if self.separator is None or any(map(self.specials.search, stretches)):
-            return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(stretches, add_special_tokens=False)]
+    def encode_each(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array that holds the ids of every stretch, and where they start and how many they are."""
+        if self.separator is None or self.specials.search("".join(stretches)):
+            return flat([e.ids for e in self.tokenizer.encode_batch(stretches, add_special_tokens=False)])
+        # Joining by a special token keeps neighbours apart and costs one call.
         text, number = self.separator
         ids = np.array(self.tokenizer.encode_batch_fast([text.join(stretches)], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(ids == number)
-        return [ids[a:b] for a, b in zip([0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)], strict=True)]
-
-    def learn(self) -> None:
-        new, self.numbers.new = self.numbers.new, []
-        if not new:
-            return
-        held = [x for x in new if self.specials.search(x)]
-        plain = [x for x in new if not self.specials.search(x)] if held else new
-        found = {}
-        for part in (held, *(plain[i:i + PER_CALL] for i in range(0, len(plain), PER_CALL))):
-            if part:
-                found.update(zip(part, self.encode_each(part), strict=True))
-        ids = [found[x] for x in new]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.starts = np.concatenate((self.starts, len(self.ids) + np.cumsum(lengths) - lengths))
-        self.lengths = np.concatenate((self.lengths, lengths))
-        self.ids = np.concatenate((self.ids, *ids))
+        cuts = np.concatenate(([-1], np.flatnonzero(ids == number), [len(ids)]))
+        return ids, cuts[:-1] + 1, np.diff(cuts) - 1
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for plain words, from the tokenizer's model itself."""
+        split = self.tokenizer.model.tokenize
+        return flat([[t.id for t in split(x)] for x in "\n".join(words).translate(self.spelling).split("\n")])
+
+    def learn(self, new: list[str]) -> None:
+        words, others = [], new
+        if self.spelling:
+            others = []
+            for x in new:
+                (words if PLAIN_WORD.fullmatch(x) else others).append(x)
+        found, end = [(self.ids, self.starts, self.lengths)], len(self.ids)
+        for stretches, run in ((words, self.encode_words), (others, self.encode_each)):
+            for i in range(0, len(stretches), PER_CALL):
+                ids, starts, lengths = run(stretches[i:i + PER_CALL])
+                found.append((ids, starts + end, lengths))
+                end += len(ids)
+        self.ids, self.starts, self.lengths = map(np.concatenate, zip(*found, strict=True))
+        self.numbers.update(zip(words + others, range(len(self.numbers), len(self.starts)), strict=True))
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the number of ids of each text (NULL: 0)."""
@@ -121,9 +130,12 @@ class Encoder:
             self.forget()
         found, counts = self.stretches(texts)
         found = found.dictionary_encode()
-        distinct = found.dictionary.to_pylist()
-        numbers = np.fromiter(map(self.numbers.__getitem__, distinct), np.int64, len(distinct))[found.indices.to_numpy()]
-        self.learn()
+        distinct = found.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self.numbers.get, distinct, repeat(-1)), np.int64, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        self.learn(distinct[new].tolist())
+        numbers[new] = np.fromiter(map(self.numbers.get, distinct[new]), np.int64, len(new))
+        numbers = numbers[found.indices.to_numpy()]
         lengths = self.lengths[numbers]
         ends = np.concatenate(([0], np.cumsum(lengths)))
         ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[numbers] - ends[:-1], lengths)]

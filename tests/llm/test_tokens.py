@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from prepline.llm import packing, simple8b, token_files
 from prepline.llm.tokens import Encoder, encoder
@@ -40,6 +41,25 @@ def test_stretches_are_cut_in_bytes():
         assert Encoder(os.path.join(FOLDER, name)).encode(texts)[0].tolist() == [i for t in texts for i in ids_of(name, t)]
 
 
+def test_plain_words_skip_the_search_for_pieces(monkeypatch):
+    """That search takes most of the time of encoding a new word."""
+    encoder, searched = Encoder(os.path.join(FOLDER, "byte_bpe_50k.json")), []
+    run = encoder.encode_each
+    monkeypatch.setattr(encoder, "encode_each", lambda stretches: (searched.extend(stretches), run(stretches))[1])
+    text = "Words \xe9t\xe9, x2 and \xd1and\xfa it's\nnew words"
+    assert encoder.encode([text])[0].tolist() == ids_of("byte_bpe_50k.json", text)
+    assert searched == [",", " x2", " it's", "\nnew"]
+
+
+def test_a_word_that_is_a_token_of_its_own(tmp_path):
+    """A tokenizer made up for the test, which knows a plain word as a special token."""
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    tokenizer.add_special_tokens(["stop"])
+    tokenizer.save(str(tmp_path / "made_up.json"))
+    text = "go on and stop there, nonstop"
+    assert Encoder(str(tmp_path / "made_up.json")).encode([text])[0].tolist() == tokenizer.encode(text).ids
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.text(alphabet=st.sampled_from(list("ab1'!s .\n\t  \x1ćÉ<|>")), max_size=30), max_size=5))
 def test_encoder_on_arbitrary_text(texts):
