@@ -12,11 +12,13 @@ SAMPLES = 3
 
 def step_changes(df: DataFrame, steps: list[dict[str, tuple[Column, Column]]], key: Column, order: list[Column],
                  samples: int = SAMPLES) -> DataFrame:
-    """What each of ``steps`` changed: (step_no, values_changed, rows_affected, samples).
+    """What each of ``steps`` changed: (step_no, rows, values_changed, rows_affected, samples);
+    ``rows`` is the number of all rows.
 
     A step names its columns, each with the value before and after it, both as expressions
     over ``df``.  Samples are the first changed rows of every column in ``order``, by column
-    in the step's order, as (column_name, key, before, after).  Counting is one aggregate.
+    in the step's order, as (column_name, key, before, after).  Counting is one aggregate, run
+    first: only columns with changes are read again for samples.
     The samples of a column are an ordered limit, for which a task holds only its first few
     rows and sorts no others, so a step that changes every row costs no more memory than one
     that changes none.
@@ -25,17 +27,19 @@ def step_changes(df: DataFrame, steps: list[dict[str, tuple[Column, Column]]], k
     for number, columns in enumerate(steps, start=1):
         moved = [~before.eqNullSafe(after) for before, after in columns.values()]
         changed = sum((m.cast("int") for m in moved), F.lit(0))
-        counts.append(F.struct(F.lit(number).alias("step_no"), F.coalesce(F.sum(changed), F.lit(0)).alias("values_changed"),
-                               F.count_if(changed > 0).alias("rows_affected")))
+        counts.append(F.struct(F.array(*map(F.count_if, moved)).alias("by_column"), F.count_if(changed > 0).alias("rows_affected")))
         for place, (m, (name, (before, after))) in enumerate(zip(moved, columns.items())):
             sample = F.struct(F.lit(name).alias("column_name"), key.alias("key"), before.alias("before"), after.alias("after"))
             changes = df.where(m).select(F.lit(number).alias("step"), F.lit(place).alias("place"), F.struct(*order).alias("order"), sample.alias("sample"))
             firsts.append(changes.orderBy("order", "sample").limit(samples))
-    totals = df.agg(F.array(*counts).alias("steps")).select(F.inline("steps"))
-    kept = reduce(DataFrame.union, firsts).groupBy("step").agg(F.array_sort(F.collect_list(F.struct("place", "order", "sample"))).alias("samples"))
-    found = totals.join(kept, totals["step_no"] == kept["step"], "left")
+    found = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*counts).alias("steps")).first()
+    totals = df.sparkSession.createDataFrame([(number, found["rows"], sum(s["by_column"]), s["rows_affected"]) for number, s in enumerate(found["steps"], start=1)],
+                                             "step_no int, rows bigint, values_changed bigint, rows_affected bigint")
+    with_changes = [first for first, n in zip(firsts, (n for s in found["steps"] for n in s["by_column"])) if n]
+    kept = reduce(DataFrame.union, with_changes or [first.limit(0) for first in firsts[:1]]).groupBy("step").agg(F.array_sort(F.collect_list(F.struct("place", "order", "sample"))).alias("samples"))
+    sampled = totals.join(kept, totals["step_no"] == kept["step"], "left")
     filled = F.coalesce(F.transform("samples", lambda s: s["sample"]), F.array())
-    return found.select("step_no", "values_changed", "rows_affected", filled.alias("samples"))
+    return sampled.select("step_no", "rows", "values_changed", "rows_affected", filled.alias("samples"))
 
 
 def history_sections(history: DataFrame, samples: int = 5) -> DataFrame:

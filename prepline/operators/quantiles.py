@@ -102,25 +102,26 @@ def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str,
     return found
 
 
-def exact_quantiles(df: DataFrame, values: dict[str, Column], probs: list[float], **kw) -> dict[str, list]:
+def exact_quantiles(df: DataFrame, values: dict[str, Column], probs: list[float], bounds: dict[str, tuple] | None = None, **kw) -> dict[str, list]:
     """{name: [quantile per p]} by linear interpolation; None for a column
-    without values."""
+    without values.  ``bounds[name] = (count, min, max)`` saves a scan where they are known."""
     names = list(values)
-    counts = df.agg(*[e for i, n in enumerate(names) for e in (
-        F.count(values[n]).alias(f"c{i}"), F.min(values[n].cast("double")).alias(f"mn{i}"),
-        F.max(values[n].cast("double")).alias(f"mx{i}"))]).first()
-    bounds = {n: (counts[f"c{i}"], counts[f"mn{i}"], counts[f"mx{i}"]) for i, n in enumerate(names)}
+    if bounds is None:
+        counts = df.agg(*[e for i, n in enumerate(names) for e in (
+            F.count(values[n]).alias(f"c{i}"), F.min(values[n].cast("double")).alias(f"mn{i}"),
+            F.max(values[n].cast("double")).alias(f"mx{i}"))]).first()
+        bounds = {n: (counts[f"c{i}"], counts[f"mn{i}"], counts[f"mx{i}"]) for i, n in enumerate(names)}
     ranks: dict[str, set[int]] = {}
-    for i, n in enumerate(names):
-        cnt = counts[f"c{i}"]
+    for n in names:
+        cnt = bounds[n][0]
         if cnt:
             for p in probs:
                 pos = p * (cnt - 1)
                 ranks.setdefault(n, set()).update({math.floor(pos) + 1, math.ceil(pos) + 1})
     stats = order_statistics(df, {n: values[n] for n in ranks}, ranks, bounds, **kw) if ranks else {}
     out = {}
-    for i, n in enumerate(names):
-        cnt = counts[f"c{i}"]
+    for n in names:
+        cnt = bounds[n][0]
         row = []
         for p in probs:
             if not cnt:

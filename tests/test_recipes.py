@@ -111,6 +111,37 @@ def test_steps_write_no_copy_of_the_rows(spark, tmp_path):
             assert math.isclose(found[column][name], value, rel_tol=1e-12) if close else found[column][name] == value
 
 
+def test_dropped_rows_leave_exact_statistics(spark, tmp_path):
+    """Repeated ids, missing values and a step whose column does not exist; all figures are those of the cleaned table."""
+    fields = {f.split()[0]: f.split()[1] for f in SCHEMAS["measurements"].split(", ")}
+    made_up = {"measurement_id": "id DIV 2", "received_at": "timestamp_ntz'2024-01-01 00:00:00' + make_interval(0, 0, 0, id)", "result": "IF(id % 4 = 0, 'NaN', id / 3)",
+               "depth_m": "IF(id % 5 = 0, NULL, id % 7)", "site_code": "concat('s', id % 5)", "unit": "IF(id = 4, 'seen once', 'mg')"}
+    spark.range(40).selectExpr(*[f"CAST({made_up.get(n, 'NULL')} AS {t}) AS {n}" for n, t in fields.items()]).write.parquet(f"{tmp_path}/measurements.parquet")
+    steps = [(1, 1, "round", ["no_such_column"], None, None, None, 1), (1, 2, "handle_missing", ["result"], "drop", None, None, None)]
+    spark.createDataFrame(steps, SCHEMAS["cleaning_steps"]).write.parquet(f"{tmp_path}/cleaning_steps.parquet")
+    history = {r["step_no"]: r for r in jobs.apply_cleaning_recipe(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    assert [(history[n]["status"], history[n]["rows_after"], history[n]["missing_left"]) for n in (1, 2)] == [("skipped", 40, 0), ("applied", 30, 0)]
+    log = CommitLog(spark, f"{tmp_path}/out")
+    cleaned = log.read("recipe-000001-cleaned").toPandas()
+    assert math.isclose(history[2]["result_mean"], cleaned["result"].mean()) and math.isclose(history[2]["depth_mean"], cleaned["depth_m"].mean())
+    assert {r["column_name"]: r["unique_count"] for r in log.read("recipe-000001-step-0002-stats").collect()} == {c: cleaned[c].nunique() for c in cleaned}
+
+
+def test_a_step_reads_no_column_again_without_need(spark):
+    """Samples are taken of changed columns only, and columns of few values are counted in one scan."""
+    df = spark.createDataFrame([(1, None, "a", 0.0), (2, "a", None, -0.0), (3, "a", "b", float("nan"))], "id int, x string, y string, z double")
+    plan = lambda d: d._jdf.queryExecution().optimizedPlan().toString()
+    changes = step_changes(df, [{c: (F.col(c), F.upper(c) if c == "x" else F.col(c)) for c in ("x", "y", "z")}], F.col("id"), [F.col("id")])
+    assert plan(changes).count("GlobalLimit") == 1
+    found = changes.first()
+    assert (found["rows"], found["values_changed"], [s["key"] for s in found["samples"]]) == (3, 2, [2, 3])
+    none = step_changes(df, [{"x": (F.col("x"), F.col("x"))}], F.col("id"), [F.col("id")])
+    assert "GlobalLimit" not in plan(none) and none.first()["samples"] == []
+    unique = profile.distinct_counts(df, few=["x", "y", "z"])
+    assert plan(unique).count("LogicalRDD") + plan(unique).count("LocalRelation") == 2
+    assert {r["column_name"]: r["unique"] for r in unique.collect()} == {"id": 3, "x": 1, "y": 2, "z": 1}
+
+
 def test_no_step_shuffles_or_sorts_all_rows(spark):
     """Rows that repeat no other stay in place, samples are limits, and every column is counted by itself."""
     made_up = [(1, None, "a", 0.0), (2, "a", None, 0.5), (3, None, "a", -0.0), (4, "b", "b", float("nan")), (5, "b", "b", float("nan")), (6, "b", "b", None)]
