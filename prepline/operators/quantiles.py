exact_quantile_report: levels of a column share one pass over its values

Symptom: exact quantiles took CPU time in proportion to the number of levels asked for.
Evidence: the search for order statistics copied every value once per level before counting or sorting it, 55 copies of a row for eleven levels of five columns. On 46,158 rows the profiler shows 2,258,696 rows and 13 MB shuffled for sorting; on 1,846,320 rows the event log shows 253 CPU seconds.
Fix: levels that fall into the same range of values share its histogram and its rows. The ranges of a column never overlap, so a pass takes every value at most once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 670 -> 191 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 35 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 3523 -> 284 s, shuffle 0.02 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 83 -> 3 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 1 GB of input CPU 743 -> 193 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 3 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -5,10 +5,10 @@ into one task, which does not survive a high-cardinality column on a large
 table.  Here an order statistic is found by distributed selection:
 
 1. one aggregate gives n, min and max per column;
-2. each refinement pass histograms, per needed rank, the values inside its
-   current bracket into ``buckets`` equal-width buckets (one scan, a
-   ``groupBy`` of (rank, bucket) - the driver only reads the bucket counts) and
-   narrows the bracket to the bucket holding the rank;
+2. each refinement pass histograms, per bracket that holds needed ranks, the values
+   inside it into ``buckets`` equal-width buckets (one scan, a ``groupBy`` of
+   (bracket, bucket) - the driver only reads the bucket counts) and narrows
+   every rank's bracket to the bucket holding it;
 3. once a bracket holds at most ``max_rows`` values (or a single distinct
    value), the rank is read exactly from a window over that bracket alone.
 
@@ -42,63 +42,57 @@ def order_statistics(df: DataFrame, values: dict[str, Column], ranks: dict[str,
     ``bounds[name] = (count, min, max)``."""
     names = list(values)
     base = df.select(*[values[n].cast("double").alias(f"v{i}") for i, n in enumerate(names)])
-    # target -> [column index, rank, lo, hi, below]
-    state = {}
+
+    def inside(brackets: list[tuple]) -> DataFrame:
+        """(t, v): the values in each bracket ``t``.  Brackets of a column never overlap, so a
+        value is in one at most."""
+        parts: dict[int, Column] = {}
+        for t, (i, lo, hi, _) in enumerate(brackets):
+            when = parts[i].when if i in parts else F.when
+            parts[i] = when(F.col(f"v{i}").between(F.lit(lo), F.lit(hi)), F.lit(t))
+        pairs = F.array(*[F.struct(t.alias("t"), F.col(f"v{i}").alias("v")) for i, t in parts.items()])
+        return base.select(F.inline(pairs)).where(F.col("t").isNotNull())
+
+    # Ranks with the same bracket (column index, lo, hi, values below) share its histogram and its rows.
+    active: dict[tuple[str, int], tuple] = {}
     found: dict[tuple[str, int], float] = {}
-    final: dict[tuple[str, int], list] = {}
+    final: dict[tuple[str, int], tuple] = {}
+
+    def sort_in(key: tuple[str, int], bracket: tuple, rows: int) -> None:
+        if bracket[1] == bracket[2]:
+            found[key] = bracket[1]
+        else:
+            (final if rows <= max_rows else active)[key] = bracket
+
     for i, n in enumerate(names):
         cnt, lo, hi = bounds[n]
         for r in sorted(ranks.get(n, ())):
-            state[(n, r)] = [i, r, lo, hi, 0]
-            if lo == hi:
-                found[(n, r)] = lo
-            elif cnt <= max_rows:
-                final[(n, r)] = state[(n, r)]
-    while True:
-        active = {k: s for k, s in state.items() if k not in found and k not in final}
-        if not active:
-            break
-        keys = list(active)
-        parts = []
-        for t, k in enumerate(keys):
-            i, _, lo, hi, _ = active[k]
-            v = F.col(f"v{i}")
-            b = bucket_of(v, F.lit(lo), F.lit(hi), buckets)
-            parts.append(F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(F.lit(t).alias("t"), b.alias("b"), v.alias("v"))))
-        hist = (base.select(F.explode(F.array(*parts)).alias("x")).where(F.col("x").isNotNull())
-                .groupBy("x.t", "x.b").agg(F.count(F.lit(1)).alias("n"), F.min("x.v").alias("lo"), F.max("x.v").alias("hi"))
-                .collect())
-        per: dict[int, list] = {}
-        for h in hist:
-            per.setdefault(h["t"], []).append(h)
-        for t, k in enumerate(keys):
-            s = state[k]
-            cum = s[4]
-            for h in sorted(per.get(t, []), key=lambda x: x["b"]):
-                if cum + h["n"] >= s[1]:
-                    s[2], s[3], s[4] = h["lo"], h["hi"], cum
-                    if h["lo"] == h["hi"]:
-                        found[k] = h["lo"]
-                    elif h["n"] <= max_rows:
-                        final[k] = s
+            sort_in((n, r), (i, lo, hi, 0), cnt)
+    while active:
+        brackets = list(dict.fromkeys(active.values()))
+        lo, hi = (F.array(*[F.lit(s[k]) for s in brackets])[F.col("t")] for k in (1, 2))
+        hist = (inside(brackets).groupBy("t", bucket_of(F.col("v"), lo, hi, buckets).alias("b"))
+                .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect())
+        per: dict[tuple, list] = {}
+        for h in sorted(hist, key=lambda h: h["b"]):
+            per.setdefault(brackets[h["t"]], []).append(h)
+        wide, active = active, {}
+        for key, bracket in wide.items():
+            below = bracket[3]
+            for h in per[bracket]:
+                if below + h["n"] >= key[1]:
+                    sort_in(key, (bracket[0], h["lo"], h["hi"], below), h["n"])
                     break
-                cum += h["n"]
-    pending = {k: s for k, s in state.items() if k not in found}
-    if pending:
-        keys = list(pending)
-        parts = []
-        for t, k in enumerate(keys):
-            i, _, lo, hi, _ = pending[k]
-            v = F.col(f"v{i}")
-            parts.append(F.when(v.between(F.lit(lo), F.lit(hi)), F.struct(F.lit(t).alias("t"), v.alias("v"))))
-        inside = base.select(F.explode(F.array(*parts)).alias("x")).where(F.col("x").isNotNull()).select("x.t", "x.v")
-        want = inside.sparkSession.createDataFrame(
-            [(t, pending[k][1] - pending[k][4]) for t, k in enumerate(keys)], "t int, k bigint")
+                below += h["n"]
+    if final:
+        brackets = list(dict.fromkeys(final.values()))
+        keys = {(brackets.index(s), key[1] - s[3]): key for key, s in final.items()}
+        want = df.sparkSession.createDataFrame(list(keys), "t int, k bigint")
         # each window partition is one bracket of at most max_rows values
         w = Window.partitionBy("t").orderBy("v")
-        picked = (inside.withColumn("k", F.row_number().over(w)).join(F.broadcast(want), ["t", "k"]).collect())
-        for p in picked:
-            found[keys[p["t"]]] = p["v"]
+        ranked = inside(brackets).withColumn("k", F.row_number().over(w))
+        for p in ranked.join(F.broadcast(want), ["t", "k"]).collect():
+            found[keys[p["t"], p["k"]]] = p["v"]
     return found
 
 

@@ -3,11 +3,14 @@ brackets are forced through several refinement passes."""
 
 from __future__ import annotations
 
+import math
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
+from prepline.operators import quantiles
 from prepline.operators.quantiles import exact_quantiles
 from prepline.sources.tables import read_table
 
@@ -57,3 +60,16 @@ def test_grouped_matches_percentile(spark, sf001, max_rows):
     assert set(got) == set(ref)
     for k in ref:
         assert got[k] == pytest.approx(ref[k], rel=1e-12, abs=1e-12), k
+
+
+def test_ranks_share_a_pass_over_the_values(spark, monkeypatch):
+    """However many levels are asked for, a pass puts every value into one bucket."""
+    calls, bucket_of = [], quantiles.bucket_of
+    monkeypatch.setattr(quantiles, "bucket_of", lambda *a: calls.append(a) or bucket_of(*a))
+    made_up = [None, float("nan"), math.inf, -math.inf, 0.0, -0.0] + [float(x % 40) for x in range(80)]
+    df = spark.createDataFrame([(x,) for x in made_up], "x double")
+    values = sorted(x for x in made_up if x is not None and not math.isnan(x))
+    levels = [k / 20 for k in range(1, 20)]
+    found = {r["p"]: r["value"] for r in quantiles.quantile_report(df, ["x"], levels, buckets=4, max_rows=30).collect()}
+    assert found == {p: values[math.ceil(Fraction(str(p)) * len(values)) - 1] for p in levels}
+    assert len(calls) <= 3
