op6_neighbours: rule out most vectors before the exact cosine

Symptom: the search spent nearly all its time on exact cosines of vectors that are not among the nearest.
Evidence: for every leaf of the tree that a query opens, the full vectors were copied and multiplied in double precision, and all of them were ranked anew. With 20,520 vectors the profiler shows 2281 task seconds and 1840 Python CPU seconds a GB.
Fix: a cosine in single precision, with a bound on its error, rules out vectors that cannot reach the current nearest. Only the others get the exact cosine and a new ranking. Leaves are opened in the same order and results are the same to the last bit. Half as many queries are searched at a time, so that memory does not rise.
Effect: at 0.6 GB of input CPU 219 -> 164 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 6539 -> 1333 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 451 -> 80 s, peak JVM execution memory of a task 187 -> 187 MB; with hot keys, at 0.6 GB of input CPU 186 -> 154 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -25,7 +25,7 @@ MISSED = 0.01
 LEAF = 64
 # Rows and queries that meet in one task.
 ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 1 << 14, 1 << 12
-QUERIES_PER_STEP = 128
+QUERIES_PER_STEP = 64
 QUERY_STRIDE = 50
 
 
@@ -68,6 +68,12 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
     width = max(map(len, leaves))
     rows = np.stack([np.pad(x, (0, width - len(x)), mode="edge") for x in leaves])
     real = np.arange(width) < np.array([len(x) for x in leaves])[:, None]
+    # Cosines in single precision, wrong by less than ``error``, rule out most vectors of a leaf.
+    rough = np.empty((*rows.shape, vectors.shape[1]), np.float32)
+    for place, x in zip(rough, rows):
+        place[:] = vectors[x] / lengths[x, None]
+    rough_queries = (queries / query_lengths[:, None]).astype(np.float32)[:, :, None]
+    error = 4 * (vectors.shape[1] + 1) * np.finfo(np.float32).eps
     floor = np.stack([low_points[x].min(axis=0) for x in leaves])
     ceiling = np.stack([low_points[x].max(axis=0) for x in leaves])
     limit = chi_square_limit(missed)
@@ -87,10 +93,16 @@ def search(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries:
             live, leaf = live[go], leaf[go]
             if not len(live):
                 break
-            found = rows[leaf]
             at = lo + live
-            score = (vectors[found] * queries[at][:, None]).sum(axis=2) / (lengths[found] * query_lengths[at][:, None])
-            score[~real[leaf] | (ids[found] == query_ids[at][:, None])] = -np.inf
+            able = ~((rough[leaf] @ rough_queries[at])[:, :, 0] < best[at, -1:] - error)
+            able &= real[leaf] & (ids[rows[leaf]] != query_ids[at][:, None])
+            some = able.any(axis=1)
+            found, at, able = rows[leaf[some]], at[some], able[some]
+            score = np.full(found.shape, -np.inf)
+            row, asked = found[able], at[np.nonzero(able)[0]]
+            product = vectors[row]
+            product *= queries[asked]
+            score[able] = product.sum(axis=1) / (lengths[row] * query_lengths[asked])
             scores = np.concatenate((best[at], score), axis=1)
             names = np.concatenate((best_ids[at], ids[found]), axis=1)
             top = np.lexsort((names, -scores), axis=1)[:, :k]
